@@ -51,7 +51,7 @@ def course_changes_by_year(enrollment: DataFrame) -> DataFrame:
     dated = without_nulls(enrollment, "subject", "number", "crn", "sec").where(
         F.col("term_id").rlike(r"\A[0-9]{6}\z")
     )
-    a_year_on = "format_string('%06d', try_cast(term_id AS int) + 10000)"
+    a_year_on = "format_string('%06d', try_cast(term_id AS int) + 100)"
     roles = f"""inline(array(
         named_struct('term_id', term_id, 'is_prior', false),
         named_struct('term_id', {a_year_on}, 'is_prior', true)))"""

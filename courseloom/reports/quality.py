@@ -42,7 +42,8 @@ def catalog_defects(enrollment: DataFrame) -> DataFrame:
     split = listings.where("count > 1").selectExpr(*listing, "'split' AS split")
     owners = listings.groupBy(*REGISTRATION).agg(F.count("count").alias("n_courses"))
     shared = owners.where("n_courses > 1").selectExpr(*REGISTRATION, "'shared_crn' AS shared")
-    marked = lookup_join(lookup_join(sections, split, listing, "left"), shared, REGISTRATION, "left")
+    marked = lookup_join(sections, split, listing, "left", null_safe=True)
+    marked = lookup_join(marked, shared, REGISTRATION, "left")
     defects = f"""explode(array(
         if({HAS_COURSE_KEY}, NULL, 'omitted'), if({HAS_REGISTRATION}, NULL, 'no_meetings'),
         split, shared)) AS defect"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courseloom.operators.skew import lookup_join
-from courseloom.workspace import find_paths
+from courseloom.paths import find_paths
 
 COMPACT_AFTER = 32
 

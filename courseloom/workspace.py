@@ -1,6 +1,5 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -70,21 +69,6 @@ class GrowingTable:
         return self._spark.read.schema(self._schema).parquet(*self._parts)
 
 
-def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted paths under ``folder`` that match a glob, on any file system Spark can reach."""
-    literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
-    glob = spark._jvm.org.apache.hadoop.fs.Path(f"{literal}/{pattern}")
-    found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
-    return sorted(status.getPath().toString() for status in found or [])
-
-
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """``path`` from the root of its file system, without scheme or host."""
-    given = spark._jvm.org.apache.hadoop.fs.Path(path)
-    qualified = given.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(given)
-    return qualified.toUri().getPath()
-
-
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(len(steps)) as pool:
