@@ -7,15 +7,19 @@ file has its own header and a broken quote must be reported, so lines are split
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A double quote with something other than a comma on both sides, which cannot delimit a field.
-STRAY_QUOTE = '([^,])"([^,])'
-
+# A quote with something other than a comma on both sides cannot delimit a field. The pattern
+# starts at the quote, which is several times faster than trying every character before one.
+_STRAY_QUOTE = r"""(?x) "
+    (?<= [^,]" )                  # after something other than a comma
+    (?<! \G" )                    # that is not the right neighbour of the last stray quote
+    ( [^,] )
+"""
 _FIELD = r"""(?x) \G
-    (?: " (?= [^"]*+ ", ) )?+     # skip the opening quote of a cleanly quoted field
-    (   (?<= " ) [^"]*+           # the inside of that field
-      | " [^"]*+ " [^,]*+         # text goes on after the closing quote: kept with its quotes
-      | " [^"]*+ \z               # the quote never closes
-      | [^,]*+                    # no quotes
+    (?: " (?= [^"]* ", ) )?+      # skip the opening quote of a cleanly quoted field
+    (   (?<= " ) [^"]*            # the inside of that field
+      | " [^"]* " [^,]*           # text goes on after the closing quote: kept with its quotes
+      | " [^"]* \z                # the quote never closes
+      | [^,]*                     # no quotes
     )
     (?: "?, | (?<! \G ) \z )
 """
@@ -28,7 +32,7 @@ def repair_csv_quotes(line: Column) -> Column:
     Matches do not overlap and the pass is not repeated, so a quote can survive:
     ``"Plan "B" Lab"`` becomes ``"Plan B" Lab"``.
     """
-    return F.regexp_replace(line, STRAY_QUOTE, "$1$2")
+    return F.regexp_replace(line, _STRAY_QUOTE, "$1")
 
 
 def split_csv_line(line: Column) -> Column:

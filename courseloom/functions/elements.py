@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Collection
+from html.entities import html5
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -41,20 +42,31 @@ def html_elements(
 
     @F.arrow_udf(_ELEMENTS)
     def elements(pages: pa.Array) -> pa.Array:
-        found = [find_elements(page.as_py() or "", wanted, container, revisit) for page in pages]
+        texts = (page.as_py() for page in pages)
+        found = [find_elements(text, wanted, container, revisit) if text else [] for text in texts]
         return pa.array(found, _ARROW_ELEMENTS)
 
     return elements(html)
 
 
-def may_contain(html: Column, within: str) -> Column:
+def may_hold(html: Column, within: str) -> Column:
     """A cheap test that is false only for pages that cannot hold the container ``within``.
 
-    The name is either in the page verbatim or spelled with an entity inside its attribute.
+    Its name is either in the page verbatim, or has a character spelled as an entity.
     """
-    _, attribute, name = _container(within)
-    with_entity = rf"""(?i){attribute}\s*+=\s*+(?:"[^"&]*+|'[^'&]*+|[^\s>&"']*+)&"""
-    return html.contains(name) | html.rlike(with_entity)
+    _, _, name = _container(within)
+    return html.contains(name) | html.rlike(_entity_pattern(name))
+
+
+def may_say(html: Column, phrase: str) -> Column:
+    """A cheap test that is false only for pages in which no element's text contains ``phrase``.
+
+    The phrase either starts with an entity, or is spelled out up to a tag, an entity or its end.
+    """
+    rest = ""
+    for character in reversed(phrase[1:]):
+        rest = rf"(?:[<&]|\Q{character}\E{rest})"
+    return html.rlike(rf"\Q{phrase[0]}\E{rest}") | html.rlike(_entity_pattern(phrase[0]))
 
 
 def attribute(attrs: Column, name: str) -> Column:
@@ -64,7 +76,7 @@ def attribute(attrs: Column, name: str) -> Column:
 
 def has_class(attrs: Column, name: str) -> Column:
     """Whether ``name`` is a whole word of the element's class list."""
-    return F.array_contains(F.split(attribute(attrs, "class"), r"[ \t\n\f\r]"), name)
+    return attribute(attrs, "class").rlike(rf"(?<![^ \t\n\f\r])\Q{name}\E(?![^ \t\n\f\r])")
 
 
 def _container(selector: str) -> tuple[str, str, str]:
@@ -72,3 +84,13 @@ def _container(selector: str) -> tuple[str, str, str]:
     if not parts:
         raise ValueError(f"expected '#id' or 'tag.class', got {selector!r}")
     return parts[1].lower(), "id" if parts[2] == "#" else "class", parts[3]
+
+
+def _entity_pattern(characters: str) -> str:
+    """Matches at least the entities that stand for one of ``characters``."""
+    codes = sorted({ord(character) for character in characters})
+    decimal = "|".join(f"{code}" for code in codes)
+    hexadecimal = "|".join(f"{code:x}" for code in codes)
+    names = [name for name, text in html5.items() if set(text) & set(characters)]
+    numbers = [f"#0*(?:{decimal})(?![0-9])", f"(?i:#x0*(?:{hexadecimal})(?![0-9a-f]))"]
+    return f"&(?:{'|'.join([*numbers, *names])})"

@@ -11,6 +11,8 @@ from html.entities import html5
 
 # Groups of tags from the HTML standard's parsing rules.
 _VOID = {*"area base br col embed hr img input link meta param source track wbr".split()}
+_CHILDLESS = _VOID | {""}
+_NEVER_ENDED = ("/body", "/html")
 _RAW_TEXT = "script|style|title|textarea|xmp|iframe|noembed|noframes|noscript"
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _BLOCKS = _HEADINGS | {
@@ -40,9 +42,9 @@ _ENDS = {
     **{f"/{tag}": ({tag}, {"table"}) for tag in [*_TABLE_PARENTS, "table"]},
     **{f"/{tag}": (_HEADINGS, _SCOPES) for tag in _HEADINGS},
     "/li": ({"li"}, _SCOPES | {"ol", "ul"}),
-    **dict.fromkeys(["/body", "/html"], (set(), set())),
 }
 _INLINE_SCOPES = _SCOPES | _BLOCKS
+_HAS_RULES = {*_ENDS, *_TABLE_PARENTS, *_BLOCKS}
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
 _TOKEN = re.compile(
@@ -61,20 +63,33 @@ class _Outline:
     """A page as flat lists. Element ``i`` holds a run of later elements and a run of texts."""
 
     def __init__(self, html: str):
-        self.texts: list[str] = []
-        self.starts: list[tuple[str, str, int]] = []
-        self.ends: dict[int, tuple[int, int]] = {}
-        self._open: list[int] = []
-        self._open_tags: list[str] = []
+        texts = self.texts = []
+        starts = self.starts = []
+        ends = self.ends = {}
+        opened = self._opened = [("root", -1)]
         tokens = _TOKEN.findall(html.replace("\r\n", "\n").replace("\r", "\n"))
         for text, raw_tag, raw_attributes, raw_text, tag, attributes in tokens:
             if text:
-                self.texts.append(unescape(text) if "&" in text else text)
-            self._take((tag or raw_tag).lower(), attributes or raw_attributes)
-            if raw_text:
-                escaped = raw_tag.lower() in ("title", "textarea")
-                self.texts.append(unescape(raw_text) if escaped else raw_text)
-        self._close(0)
+                texts.append(unescape(text) if "&" in text else text)
+            tag = (tag or raw_tag).lower()
+            if tag[:1] != "/":
+                if tag in _HAS_RULES and not self._make_room(tag):
+                    continue
+                index = len(starts)
+                starts.append((tag, attributes or raw_attributes, len(texts)))
+                if tag in _CHILDLESS:
+                    ends[index] = (index + 1, len(texts))
+                else:
+                    opened.append((tag, index))
+                if raw_text:
+                    texts.append(unescape(raw_text) if tag in ("title", "textarea") else raw_text)
+            elif tag in _NEVER_ENDED:
+                continue
+            elif tag[1:] == opened[-1][0]:
+                ends[opened.pop()[1]] = (len(starts), len(texts))
+            else:
+                self._end(tag)
+        self._close(1)
 
     def text(self, index: int) -> str:
         return "".join(self.texts[self.starts[index][2] : self.ends[index][1]])
@@ -85,49 +100,55 @@ class _Outline:
         leading = self.texts[self.starts[index][2] : self.starts[index + 1][2]]
         return "".join(leading) if leading else self.text(index + 1)
 
-    def _take(self, tag: str, attributes: str) -> None:
-        """Apply a start tag, an end tag ("/td") or a comment ("")."""
-        open_tags = self._open_tags
+    def _make_room(self, tag: str) -> bool:
+        """Imply the tags that were omitted before a start tag. False if it is to be ignored."""
+        if tag in _TABLE_PARENTS:
+            parents = _TABLE_PARENTS[tag]
+            return bool(parents) and self._opened[-1][0] in parents[-1] or self._enter(parents)
         if tag in _ENDS:
-            closed = self._close_nearest(*_ENDS[tag])
-            if tag == "/p" and not closed:
-                self._add("p", "", empty=True)
-            if tag[0] == "/":
-                return
-        elif tag in _TABLE_PARENTS:
-            if "table" not in open_tags:
-                return
-            self._return_to_table(_TABLE_PARENTS[tag])
-        elif tag == "/br":
-            tag = "br"
-        elif tag[:1] == "/":
-            self._close_nearest({tag[1:]}, _INLINE_SCOPES)
-            return
+            self._close_nearest(*_ENDS[tag])
         if tag in _BLOCKS:
             self._close_nearest({"p"}, _SCOPES)
-            if tag in _HEADINGS and open_tags and open_tags[-1] in _HEADINGS:
-                self._close(len(open_tags) - 1)
+            if tag in _HEADINGS and self._opened[-1][0] in _HEADINGS:
+                self._close(len(self._opened) - 1)
         elif tag == "optgroup":
             self._close_nearest({tag}, _SCOPES)
-        self._add(tag, attributes, empty=not tag or tag in _VOID)
+        return True
+
+    def _end(self, tag: str) -> None:
+        """Apply an end tag that is not that of the innermost open element."""
+        closed = self._close_nearest(*_ENDS.get(tag, ({tag[1:]}, _INLINE_SCOPES)))
+        if not closed and tag in ("/p", "/br"):
+            self._imply(tag[1:])
+            self._close(len(self._opened) - 1)
+
+    def _enter(self, parents: tuple[tuple[str, ...], ...]) -> bool:
+        """Go back to the innermost table and down through ``parents``. False outside tables."""
+        opened = self._opened
+        depth = len(opened)
+        while depth and opened[depth - 1][0] != "table":
+            depth -= 1
+        if not depth:
+            return False
+        for allowed in parents:
+            if depth == len(opened) or opened[depth][0] not in allowed:
+                self._close(depth)
+                self._imply(allowed[0])
+            depth += 1
+        self._close(depth)
+        return True
 
-    def _add(self, tag: str, attributes: str, empty: bool = False) -> None:
-        index = len(self.starts)
-        self.starts.append((tag, attributes, len(self.texts)))
-        if empty:
-            self.ends[index] = (index + 1, len(self.texts))
-        else:
-            self._open.append(index)
-            self._open_tags.append(tag)
+    def _imply(self, tag: str) -> None:
+        self._opened.append((tag, len(self.starts)))
+        self.starts.append((tag, "", len(self.texts)))
 
     def _close(self, depth: int) -> None:
-        while len(self._open) > depth:
-            self.ends[self._open.pop()] = (len(self.starts), len(self.texts))
-            self._open_tags.pop()
+        while len(self._opened) > depth:
+            self.ends[self._opened.pop()[1]] = (len(self.starts), len(self.texts))
 
     def _close_nearest(self, tags: set[str], scopes: set[str]) -> bool:
-        depth = len(self._open_tags)
-        for tag in reversed(self._open_tags):
+        depth = len(self._opened)
+        for tag, _ in reversed(self._opened):
             depth -= 1
             if tag in tags:
                 self._close(depth)
@@ -136,37 +157,21 @@ class _Outline:
                 break
         return False
 
-    def _return_to_table(self, parents: tuple[tuple[str, ...], ...]) -> None:
-        depth = len(self._open_tags)
-        while self._open_tags[depth - 1] != "table":
-            depth -= 1
-        for allowed in parents:
-            if depth == len(self._open_tags) or self._open_tags[depth] not in allowed:
-                self._close(depth)
-                self._add(allowed[0], "")
-            depth += 1
-        self._close(depth)
-
 
 def _decode_in_attribute(entity: re.Match) -> str:
     """Only whole entities count in a value, so that ``?a=1&copy=2`` stays a URL."""
     return unescape(entity[0]) if entity[1][0] == "#" or entity[1] in html5 else entity[0]
 
 
-def _attributes(source: str) -> dict[str, str]:
-    found: dict[str, str] = {}
-    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(source):
-        value = double_quoted or single_quoted or bare
-        found.setdefault(name.lower(), _ENTITY.sub(_decode_in_attribute, value))
-    return found
-
+class _Attributes(dict):
+    """The attributes of start tags by their source text, which a page repeats many times."""
 
-def _is_container(tag: str, source: str, container: tuple[str, str, str]) -> bool:
-    wanted_tag, attribute, name = container
-    if not source or wanted_tag not in ("", tag):
-        return False
-    value = _attributes(source).get(attribute, "")
-    return name in re.split(r"[ \t\n\f\r]", value) if attribute == "class" else name == value
+    def __missing__(self, source: str) -> dict[str, str]:
+        found = self[source] = {}
+        for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(source):
+            value = double_quoted or single_quoted or bare
+            found.setdefault(name.lower(), _ENTITY.sub(_decode_in_attribute, value))
+        return found
 
 
 def find_elements(
@@ -177,13 +182,18 @@ def find_elements(
     ``container`` is ``(tag or "", "id" or "class", name)``. With ``revisit``, an element inside
     several nested containers is listed once for each.
     """
-    page = _Outline(html)
-    spans = [] if container else [range(len(page.starts))]
-    for index, (tag, source, _) in enumerate(page.starts if container else ()):
-        if _is_container(tag, source, container) and (revisit or not spans or index not in spans[-1]):
-            spans.append(range(index + 1, page.ends[index][0]))
+    page, attributes = _Outline(html), _Attributes()
+    spans = [range(len(page.starts))]
+    if container:
+        spans, (container_tag, attribute, name) = [], container
+        for index, (tag, source, _) in enumerate(page.starts):
+            if source and container_tag in ("", tag):
+                value = attributes[source].get(attribute, "")
+                names = re.split(r"[ \t\n\f\r]", value) if attribute == "class" else [value]
+                if name in names and (revisit or not spans or index not in spans[-1]):
+                    spans.append(range(index + 1, page.ends[index][0]))
     return [
-        (tag, _attributes(source), page.text(index), page.first_child_text(index))
+        (tag, attributes[source], page.text(index), page.first_child_text(index))
         for span in spans
         for index, (tag, source, _) in zip(span, page.starts[span.start : span.stop])
         if tag in tags

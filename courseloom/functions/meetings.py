@@ -21,20 +21,28 @@ def is_meeting_time(text: Column) -> Column:
 def parse_meeting_time(text: Column) -> Column:
     """A time as ``HH:mm:ss``. Anything unreadable, such as "TBA", becomes midnight."""
     clock = F.trim(text)
-    padded = F.when(clock.like("_:%"), F.concat(F.lit("0"), clock)).otherwise(clock)
-    return F.when(text.rlike(_CLOCK_TIME), F.rpad(padded, 8, ":00")).otherwise(UNKNOWN_TIME)
+    whole = F.when(_has_seconds(clock), clock).otherwise(F.concat(clock, F.lit(":00")))
+    return F.when(text.rlike(_CLOCK_TIME), F.lpad(whole, 8, "0")).otherwise(UNKNOWN_TIME)
 
 
-def seconds_of_day(clock: Column) -> Column:
-    """Seconds since midnight of an ``HH:mm:ss`` time."""
-    hours, minutes, seconds = (clock.substr(start, 2).cast("int") for start in (1, 4, 7))
-    return hours * 3600 + minutes * 60 + seconds
+def clock_digits(text: Column) -> Column:
+    """The time that ``parse_meeting_time`` reads, as the number HHmmss: "8:30" gives 83000."""
+    clock = F.trim(text)
+    digits = F.replace(clock, F.lit(":")).cast("int")
+    scale = F.when(_has_seconds(clock), 1).otherwise(100)
+    return F.when(text.rlike(_CLOCK_TIME), digits * scale).otherwise(0)
+
+
+def seconds_of_day(digits: Column) -> Column:
+    """Seconds since midnight of the number HHmmss."""
+    hours, minutes = F.floor(digits / 10_000), F.floor(digits / 100) % 100
+    return hours * 3600 + minutes * 60 + digits % 100
 
 
 def clock_time(seconds: Column) -> Column:
     """The ``HH:mm:ss`` text of a number of seconds since midnight."""
     parts = F.floor(seconds / 3600), F.floor(seconds % 3600 / 60), seconds % 60
-    return F.format_string("%02d:%02d:%02d", *parts)
+    return F.concat_ws(":", *[F.lpad(part.cast("string"), 2, "0") for part in parts])
 
 
 def clean_days(days: Column) -> Column:
@@ -57,3 +65,7 @@ def mask_letters(mask: Column) -> Column:
     """The letters of a day mask, in the order of the week."""
     days = [F.when(mask.bitwiseAND(1 << bit) != 0, day) for bit, day in enumerate(WEEK)]
     return F.concat_ws("", *days)
+
+
+def _has_seconds(clock: Column) -> Column:
+    return F.octet_length(clock) > len("HH:mm")

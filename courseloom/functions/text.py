@@ -39,7 +39,7 @@ def parse_course_heading(text: Column) -> Column:
 
 
 def is_named_instructor(name: Column) -> Column:
-    """Whether ``name`` is a person's: registrars leave it blank or enter "Staff" until they know."""
+    """Whether ``name`` is a person's, not the blank or "Staff" that registrars enter at first."""
     return ~name.rlike(r"(?i)\A *+(?:staff)? *\z")
 
 
@@ -48,12 +48,17 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def distinct_words(text: Column, letters: str = r"\p{L}\p{Nd}") -> Column:
-    """The distinct maximal runs of the character class ``letters``, lower-cased.
+def words_of(text: Column, letters: str = r"\p{L}\p{Nd}") -> Column:
+    """The maximal runs of the character class ``letters``, as written."""
+    return F.regexp_extract_all(text, F.lit(f"[{letters}]+"), 0)
+
+
+def distinct_words(text: Column, letters: str) -> Column:
+    """The distinct ``words_of`` a text, lower-cased.
 
     Words are cut first: lower-casing can turn a letter into something that is not one.
     """
-    spaced = F.lower(F.array_join(F.regexp_extract_all(text, F.lit(f"[{letters}]+"), 0), " "))
+    spaced = F.lower(F.array_join(words_of(text, letters), " "))
     return F.array_remove(F.array_distinct(F.split(spaced, " ")), "")
 
 

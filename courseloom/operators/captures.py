@@ -1,14 +1,10 @@
 """Choosing among repeated fetches of a URL, and looking up the captures that a run needs."""
 
-from collections.abc import Callable
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courseloom.operators.skew import lookup_join, with_previous
 from courseloom.schemas import SITE_URL
-from courseloom.workspace import materialize
 
 FAILED = "http_status IS DISTINCT FROM 200"
 
@@ -18,15 +14,18 @@ def successful(captures: DataFrame) -> DataFrame:
     return captures.where("http_status = 200")
 
 
-def newest_per_url(captures: DataFrame, id_column: str) -> DataFrame:
-    """Per site and URL, ``fetched_at`` and id of the latest capture; the highest id wins ties."""
-    newest = F.max(F.struct("fetched_at", id_column)).alias("newest")
+def newest_per_url(captures: DataFrame, id_column: str, *carried: str) -> DataFrame:
+    """Per site and URL, ``fetched_at``, id and ``carried`` columns of the latest capture.
+
+    The highest id wins ties. Each task sends on one capture per URL, however often it was fetched.
+    """
+    newest = F.max(F.struct("fetched_at", id_column, *carried)).alias("newest")
     return captures.groupBy(*SITE_URL).agg(newest).select(*SITE_URL, "newest.*")
 
 
-def current_captures(captures: DataFrame, id_column: str) -> DataFrame:
-    """Per site and URL, the id of its latest success. A later failure does not displace it."""
-    return newest_per_url(successful(captures), id_column).drop("fetched_at")
+def current_captures(captures: DataFrame, id_column: str, *carried: str) -> DataFrame:
+    """Per site and URL, its latest success. A later failure does not displace it."""
+    return newest_per_url(successful(captures), id_column, *carried).drop("fetched_at")
 
 
 def capture_report(page_captures: DataFrame, csv_downloads: DataFrame) -> DataFrame:
@@ -51,31 +50,5 @@ def with_previous_capture(captures: DataFrame, id_column: str, *carried: str) ->
 
 
 def resolve_manifest(manifest: DataFrame, current: DataFrame) -> DataFrame:
-    """Add the id of the current capture to each wanted URL; null marks a missing input."""
+    """Add the columns of its current capture to each wanted URL; nulls mark a missing input."""
     return lookup_join(manifest, current, SITE_URL, "left")
-
-
-class CapturedPages:
-    """A table of page captures, visited by URL in place of the live site."""
-
-    def __init__(self, page_captures: DataFrame):
-        self._captures = page_captures
-
-    @cached_property
-    def current(self) -> DataFrame:
-        """The ``page_id`` that serves each URL, found without reading any HTML."""
-        return materialize(current_captures(self._captures, "page_id"))
-
-    def resolve(self, manifest: DataFrame) -> DataFrame:
-        """Add ``page_id`` to each wanted ``site_id`` and ``url``; null if the page is missing."""
-        return resolve_manifest(manifest, self.current)
-
-    def html_of(self, wanted: DataFrame) -> DataFrame:
-        """``page_id`` and ``html`` of the wanted pages, once each however often they are named."""
-        pages = successful(self._captures).select("page_id", "html")
-        return pages.join(wanted.select("page_id").distinct(), "page_id", "left_semi")
-
-    def visit(self, manifest: DataFrame, extract: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Add to each wanted URL what ``extract`` makes of its page; nulls if it makes nothing."""
-        resolved = self.resolve(manifest)
-        return lookup_join(resolved, extract(self.html_of(resolved)), ["page_id"], "left")

@@ -17,3 +17,13 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     values = F.struct(*[column.alias(name) for name, column in columns.items()])
     return rows.select("*", F.inline(F.array(values)))
+
+
+def explode_numbered(rows: DataFrame, column: str, outer: bool = False) -> DataFrame:
+    """Replace an array of structs by one row per item: ``pos`` from 1, then the item's fields.
+
+    With ``outer``, an empty array leaves a row of nulls.
+    """
+    others = [name for name in rows.columns if name != column]
+    listed = rows.select(*others, (F.posexplode_outer if outer else F.posexplode)(column))
+    return listed.select(*others, (F.col("pos") + 1).alias("pos"), "col.*")

@@ -137,8 +137,14 @@ def _timetable(patterns: Column) -> Column:
         distinct = F.filter(blocks, lambda block, i: ~block.eqNullSafe(F.get(blocks, i - 1)))
         return day.withField("blocks", distinct)
 
+    def on_any_day(day: Column) -> Column:
+        return F.struct(day.alias("day"), patterns["block"].alias("blocks"))
+
     letters = F.sort_array(F.array_distinct(F.split(F.array_join(patterns["days"], ""), "")))
-    days = F.transform(F.transform(letters, on_day), without_repeats)
+    # Most sections have a single pattern, and then there is nothing to choose or to merge.
+    days = F.when(F.size(patterns) == 1, F.transform(letters, on_any_day)).otherwise(
+        F.transform(F.transform(letters, on_day), without_repeats)
+    )
     return F.coalesce(days, _placeholder("day", blocks=_placeholder(*BLOCK_FIELDS)))
 
 

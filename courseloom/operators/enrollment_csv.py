@@ -3,7 +3,7 @@
 Lines are rows of ``file_id, line_no, line``. A file's header is its lowest-numbered line.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courseloom.functions.csv_text import (
@@ -14,7 +14,7 @@ from courseloom.functions.csv_text import (
     split_csv_line,
 )
 from courseloom.operators.columns import compute_once
-from courseloom.operators.skew import lookup_join
+from courseloom.operators.skew import lookup_join, shuffle_width
 
 # The header names that the registration software writes, lower-cased, and our columns for them.
 COLUMN_OF_HEADER = {
@@ -36,19 +36,19 @@ REQUIRED_HEADERS = list(COLUMN_OF_HEADER)
 RECORD_COLUMNS = list(COLUMN_OF_HEADER.values())
 INTEGER_COLUMNS = ["crn", "max_enrollment", "current_enrollment"]
 
-LINES_PER_STRIPE = 16384
+# A file is parsed in stripes of consecutive line numbers, so that many tasks share a giant file
+# and a small one stays whole.
+LINES_PER_STRIPE = 1024
 STRIPES_PER_FILE = 65536
 
 
-def lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The lines of the files whose ``file_id`` occurs in ``files``."""
-    return lookup_join(lines, files.select("file_id").distinct(), ["file_id"], "left_semi")
-
-
-def file_headers(lines: DataFrame) -> DataFrame:
-    """Per file with lines, the ``names`` in its header."""
-    first = lines.groupBy("file_id").agg(F.min_by("line", "line_no").alias("line"))
-    return _with_fields(first).select("file_id", header_names(F.col("fields")).alias("names"))
+def file_headers(lines: DataFrame, *measures: Column) -> DataFrame:
+    """Per file with lines, its header's ``header_no`` and ``names``, and further ``measures``."""
+    first = lines.groupBy("file_id").agg(
+        F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("line"), *measures
+    )
+    named = compute_once(_with_fields(first), names=header_names(F.col("fields")))
+    return named.drop("line", "fields")
 
 
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
@@ -63,24 +63,24 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def bind_enrollment_columns(lines: DataFrame) -> DataFrame:
+def bind_enrollment_columns(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Type every line as an enrollment record, or give the ``reason`` that it is none.
 
-    Headers stay in the result, marked ``is_header``, so that a file of just a header is seen. A
-    file whose header lacks a required name gives only that line, with reason 'bad_header'.
+    Given ``files``, only lines with one of their ``file_id``s are read. Headers stay in the result,
+    marked ``is_header``, so that a file of just a header is seen. A file whose header lacks a
+    required name gives only that line, with reason 'bad_header'.
     """
     places = F.transform(
         F.lit(REQUIRED_HEADERS), lambda name: F.array_position("names", name).cast("int") - 1
     )
     complete = ~F.array_contains("header", -1)
-    split = _split_under_header(lines, places).where(complete | F.col("is_header"))
+    split = _split_under_header(lines, places, files).where(complete | F.col("is_header"))
+    in_order = F.expr("transform(header, place -> nullif(get(fields, place), ''))")
+    ordered = split.withColumn("texts", in_order)
 
-    texts = {
-        name: F.expr(f"nullif(get(fields, header[{index}]), '')")
-        for index, name in enumerate(RECORD_COLUMNS)
-    }
+    texts = {name: F.expr(f"texts[{index}]") for index, name in enumerate(RECORD_COLUMNS)}
     integers = {name: parse_integer(texts[name]) for name in INTEGER_COLUMNS}
-    typed = compute_once(split, **integers)
+    typed = compute_once(ordered, **integers)
     unreadable = [texts[name].isNotNull() & F.isnull(name) for name in INTEGER_COLUMNS]
     reason = (
         F.when(F.col("is_header"), F.when(~complete, "bad_header"))
@@ -117,28 +117,23 @@ def records_of(files: DataFrame, bound: DataFrame) -> DataFrame:
     return joined.select(*files.columns, "line_no", *RECORD_COLUMNS)
 
 
-def _split_under_header(lines: DataFrame, header: Column) -> DataFrame:
+def _split_under_header(
+    lines: DataFrame, header: Column, files: DataFrame | None = None
+) -> DataFrame:
     """Headers and non-empty lines with ``fields``, ``damage`` and their file's ``header``.
 
-    ``header`` is computed from the header's ``names``. It reaches the lines in stripes of
-    consecutive line numbers, so that many tasks share a giant file and a small one stays whole.
+    ``header`` is computed once per file from its ``names``, and copied to each of its stripes.
     """
     stripe = F.expr(f"pmod(line_no div {LINES_PER_STRIPE}, {STRIPES_PER_FILE})")
     striped = lines.withColumn("stripe", stripe)
-    tops = striped.groupBy("file_id", "stripe").agg(F.expr("min(struct(line_no, line)) AS top"))
-    firsts = tops.withColumn("top", F.min("top").over(Window.partitionBy("file_id")))
-    headers = (
-        _with_fields(firsts.select("file_id", "stripe", "top.*"))
-        .withColumn("names", header_names(F.col("fields")))
-        .select(
-            "file_id",
-            "stripe",
-            F.col("line_no").alias("header_no"),
-            F.size("names").alias("width"),
-            header.alias("header"),
-        )
+    headers = file_headers(striped, F.collect_set("stripe").alias("stripes"))
+    if files is not None:
+        headers = headers.join(files.select("file_id").distinct(), "file_id")
+    copies = headers.withColumns({"width": F.size("names"), "header": header}).select(
+        "file_id", F.explode("stripes").alias("stripe"), "header_no", "width", "header"
     )
-    joined = striped.join(headers, ["file_id", "stripe"], "left")
+    dealt = striped.repartition(shuffle_width(lines), "file_id", "stripe")
+    joined = dealt.hint("merge").join(copies, ["file_id", "stripe"])
     marked = joined.withColumn("is_header", F.expr("line_no = header_no"))
     damage = F.when(has_unclosed_quote(F.col("fields")), "unclosed_quote").when(
         F.expr("size(fields) != width"), "field_count"

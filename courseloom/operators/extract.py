@@ -1,21 +1,21 @@
 """What the registration software's pages say: terms, subjects, CSV links and descriptions.
 
-Every function takes a table of pages with a unique ``page_id`` and ``html``, and passes all
-columns but ``html`` through.
+A table of pages has ``html`` and key columns, which tell its rows apart and are passed through.
 """
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courseloom.functions.elements import attribute, has_class, html_elements, may_contain
+from courseloom.functions.elements import attribute, has_class, html_elements, may_hold, may_say
 from courseloom.functions.text import (
     ENROLLMENT_HEADING,
     clean_description,
     clean_term_label,
     parse_course_heading,
 )
+from courseloom.operators.columns import explode_numbered
 
 # Names, ids, classes and wording by which the registration software marks the parts of its pages.
 TERM_PARAMETER = "term_in"
@@ -35,55 +35,47 @@ def select_elements(
 
     ``within`` and ``revisit`` are as in ``html_elements``.
     """
-    html = F.col("html")
-    candidates = pages.where(may_contain(html, within) if within else html != "")
-    found = candidates.select(
-        *_page_keys(pages), F.posexplode(html_elements(html, tag, within, revisit))
-    )
-    return found.select(*_page_keys(pages), (F.col("pos") + 1).alias("pos"), "col.*")
-
+    return _list_found(pages, within, html_elements(F.col("html"), tag, within, revisit))
 
-def term_menus(pages: DataFrame) -> DataFrame:
-    """Per page, its term ``options`` in page order, without the entry that picks no term."""
-    menus = _menus(pages, TERM_MENU)
-    return menus.withColumn("options", F.filter("options", lambda term: term["id"] != NO_TERM))
 
+def term_options(html: Column) -> Column:
+    """A page's terms as ``id, label`` in page order, without the entry that picks no term."""
+    return F.filter(_options(html, TERM_MENU), lambda term: term["id"] != NO_TERM)
 
-def subject_menus(pages: DataFrame) -> DataFrame:
-    """Per page, all its subject ``options`` in page order."""
-    return _menus(pages, SUBJECT_MENU)
 
-
-def list_options(menus: DataFrame, column: str = "options") -> DataFrame:
-    """One row per option of a menu: ``pos`` from 1, ``id`` and ``label``."""
-    keys = [name for name in menus.columns if name != column]
-    listed = menus.select(*keys, F.posexplode(column))
-    return listed.select(*keys, (F.col("pos") + 1).alias("pos"), "col.*")
+def subject_options(html: Column) -> Column:
+    """A page's subjects as ``id, label`` in page order."""
+    return _options(html, SUBJECT_MENU)
 
 
 def extract_terms(pages: DataFrame) -> DataFrame:
-    """One row per listed term. Nothing is trimmed or deduplicated."""
-    return list_options(term_menus(pages))
+    """One row per listed term: ``pos, id, label``. Nothing is trimmed or deduplicated."""
+    return _list_found(pages, TERM_MENU, term_options(F.col("html")))
 
 
 def extract_subjects(pages: DataFrame) -> DataFrame:
-    """One row per listed subject. Nothing is trimmed or deduplicated."""
-    return list_options(subject_menus(pages))
+    """One row per listed subject: ``pos, id, label``. Nothing is trimmed or deduplicated."""
+    return _list_found(pages, SUBJECT_MENU, subject_options(F.col("html")))
+
+
+def may_be_index_page(html: Column) -> Column:
+    """A cheap test that is false only for pages on which ``enrollment_link`` finds nothing."""
+    return may_say(html, ENROLLMENT_HEADING) | may_say(html, CSV_LINK_TEXT)
 
 
-def extract_enrollment_links(pages: DataFrame) -> DataFrame:
-    """Per index page, the term ``label`` and ``csv_url`` of its last such heading and link.
+def enrollment_link(html: Column) -> Column:
+    """The term ``label`` and ``csv_url`` of an index page's last such heading and link.
 
     The link is returned as written, not resolved against the page. What is absent is ''.
     """
+    elements = html_elements(html, ["h2", "a"])
 
     def last(tag: str, phrase: str) -> Column:
-        fits = F.filter("elements", lambda it: (it["tag"] == tag) & it["text"].contains(phrase))
+        fits = F.filter(elements, lambda it: (it["tag"] == tag) & it["text"].contains(phrase))
         return F.try_element_at(fits, F.lit(-1))
 
     heading = F.coalesce(last("h2", ENROLLMENT_HEADING)["text"], F.lit(""))
-    return pages.withColumn("elements", html_elements(F.col("html"), ["h2", "a"])).select(
-        *_page_keys(pages),
+    return F.struct(
         clean_term_label(heading).alias("label"),
         attribute(last("a", CSV_LINK_TEXT)["attrs"], "href").alias("csv_url"),
     )
@@ -107,9 +99,10 @@ def classify_cells(pages: DataFrame) -> DataFrame:
     )
 
 
-def carry_heading(cells: DataFrame) -> DataFrame:
+def carry_heading(cells: DataFrame, page_keys: list[str]) -> DataFrame:
     """The description cells, each with the nearest earlier ``heading`` of its page, or null."""
-    so_far = _page_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_order = Window.partitionBy(*page_keys).orderBy("pos")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     carried = cells.withColumn("heading", F.last("heading", ignorenulls=True).over(so_far))
     return carried.where("kind = 'description'").drop("kind")
 
@@ -120,29 +113,32 @@ def extract_course_descriptions(pages: DataFrame) -> DataFrame:
     An invalid heading suppresses the descriptions under it. One that precedes every heading is
     kept, with '' for subject, number and title.
     """
-    described = carry_heading(classify_cells(pages)).where("heading IS NULL OR heading.valid")
+    keys = _page_keys(pages)
+    described = carry_heading(classify_cells(pages), keys).where("heading IS NULL OR heading.valid")
     parts = [f"coalesce(heading.{name}, '') AS {name}" for name in ("subject", "number", "title")]
-    return renumber(described).selectExpr(*_page_keys(pages), "pos", *parts, "description")
+    return renumber(described, keys).selectExpr(*keys, "pos", *parts, "description")
 
 
-def renumber(rows: DataFrame) -> DataFrame:
+def renumber(rows: DataFrame, page_keys: list[str]) -> DataFrame:
     """Close the gaps in ``pos`` that a filter left within each page."""
-    return rows.withColumn("pos", F.row_number().over(_page_order()))
+    in_order = Window.partitionBy(*page_keys).orderBy("pos")
+    return rows.withColumn("pos", F.row_number().over(in_order))
 
 
-def _menus(pages: DataFrame, menu: str) -> DataFrame:
+def _options(html: Column, menu: str) -> Column:
     def option(element: Column) -> Column:
         value = attribute(element["attrs"], "value")
         return F.struct(value.alias("id"), element["text"].alias("label"))
 
+    return F.transform(html_elements(html, "option", menu), option)
+
+
+def _list_found(pages: DataFrame, within: str | None, found: Column) -> DataFrame:
+    """One row per item of ``found``. Pages that cannot hold ``within`` never reach Python."""
     html = F.col("html")
-    options = F.transform(html_elements(html, "option", menu), option)
-    return pages.where(may_contain(html, menu)).select(*_page_keys(pages), options.alias("options"))
+    candidates = pages.where(may_hold(html, within) if within else html != "")
+    return explode_numbered(candidates.select(*_page_keys(pages), found.alias("found")), "found")
 
 
 def _page_keys(pages: DataFrame) -> list[str]:
     return [name for name in pages.columns if name != "html"]
-
-
-def _page_order() -> WindowSpec:
-    return Window.partitionBy("page_id").orderBy("pos")

@@ -20,6 +20,8 @@ from courseloom.workspace import GrowingTable, materialize, stage
 cloudpickle.register_pickle_by_value(small_graphs)
 
 EDGES_PER_TASK = 200_000
+# Lower where paths are listed, since they can far outnumber the edges.
+PATH_EDGES_PER_TASK = 20_000
 
 
 def connected_components(
@@ -30,7 +32,7 @@ def connected_components(
     def by_joins(large: DataFrame) -> DataFrame:
         return _smallest_reachable(large.unionByName(_reversed(large)), graph, symmetric=True)
 
-    results = ["src AS label"]
+    results = ["src AS node", "src AS label"]
     return _solve(edges, graph, edges_per_task, small_graphs.component_labels, by_joins, results)
 
 
@@ -56,38 +58,20 @@ def chain_depths(
             F.expr("count(on_cycle) > 0 AS on_cycle"),
         )
 
-    results = ["int(NULL) AS depth", "boolean(NULL) AS on_cycle"]
+    results = ["src AS node", "int(NULL) AS depth", "boolean(NULL) AS on_cycle"]
     return _solve(edges, graph, edges_per_task, small_graphs.chain_depths, by_joins, results)
 
 
-def shortest_paths(edges: DataFrame, graph: list[str]) -> DataFrame:
-    """Every ``src`` with each other ``dst`` that it reaches, and the fewest ``hops`` there.
+def shortest_paths(
+    edges: DataFrame, graph: list[str], edges_per_task: int = PATH_EDGES_PER_TASK
+) -> DataFrame:
+    """Every ``src`` with each other ``dst`` that it reaches, and the fewest ``hops`` there."""
 
-    Each pass extends the longest paths found so far. While those are no more than the edges,
-    they are extended by all known paths, which doubles the reach: a chain of a thousand takes
-    ten passes. Where they are more, single edges keep the join as small as its result.
-    """
-    steps = edges.where("src != dst").selectExpr(*graph, "src", "dst", "1 AS hops").distinct()
-    paths = GrowingTable(steps)
-    frontier = paths.add(steps)
-    n_edges = n_longest = frontier.count()
-    reach = 1
-    while n_longest:
-        stride = reach if n_longest <= n_edges else 1
-        known = paths.read()
-        heads = frontier.selectExpr(*graph, "src", "dst AS via")
-        tails = known.where(F.col("hops") <= stride).withColumnRenamed("src", "via")
-        longer = (
-            fan_out_join(heads, tails, [*graph, "via"])
-            .where("src != dst")
-            .groupBy(*graph, "src", "dst")
-            .agg((F.min("hops") + reach).alias("hops"))
-            .join(known, [*graph, "src", "dst"], "left_anti")
-        )
-        reach += stride
-        frontier = paths.add(longer).where(F.col("hops") == reach)
-        n_longest = frontier.count()
-    return paths.read()
+    def by_joins(large: DataFrame) -> DataFrame:
+        return _extend_paths(large, graph)
+
+    results = ["src", "dst", "int(NULL) AS hops"]
+    return _solve(edges, graph, edges_per_task, small_graphs.shortest_paths, by_joins, results)
 
 
 def star_edges(
@@ -97,6 +81,7 @@ def star_edges(
 
     ``having`` is an aggregate condition that a group must meet to be connected.
     """
+    members = materialize(members)
     plural = F.min("node") != F.max("node")
     hub = F.when(plural if having is None else plural & having, F.min("node"))
     hubs = members.groupBy(*graph, *group).agg(hub.alias("dst")).where("dst IS NOT NULL")
@@ -113,11 +98,13 @@ def _solve(
     results: list[str],
 ) -> DataFrame:
     edges = materialize(edges.select(*graph, "src", "dst"))
-    small, large = split_heavy_keys(edges, graph, F.lit(1), edges_per_task)
-    schema = edges.selectExpr(*graph, "src AS node", *results).schema
-    walk = small_graphs.on_arrow_table(in_task, to_arrow_schema(schema))
-    grouped = small.repartition(shuffle_width(small), *graph).groupBy(*graph)
-    solved = grouped.applyInArrow(walk, schema)
+    small, large = split_heavy_keys(edges, graph, edges_per_task)
+    key = F.struct(*graph).alias("graph")
+    schema = edges.select(key, *map(F.expr, results)).schema
+    walk = small_graphs.over_sorted_batches(in_task, to_arrow_schema(schema))
+    in_order = small.repartition(shuffle_width(small), *graph).sortWithinPartitions(*graph)
+    walked = in_order.select(key, "src", "dst").mapInArrow(walk, schema)
+    solved = walked.select("graph.*", *schema.names[1:])
     return solved if large is None else solved.unionByName(by_joins(stage(large)))
 
 
@@ -129,6 +116,36 @@ def _reversed(edges: DataFrame) -> DataFrame:
     return edges.withColumns({"src": F.col("dst"), "dst": F.col("src")})
 
 
+def _extend_paths(edges: DataFrame, graph: list[str]) -> DataFrame:
+    """Shortest paths, by extending the longest ones found so far until none grows.
+
+    While those are no more than the edges, they are extended by all known paths, which doubles
+    the reach: a chain of a thousand takes ten passes. Where they are more, single edges keep the
+    join as small as its result.
+    """
+    steps = edges.where("src != dst").selectExpr(*graph, "src", "dst", "1 AS hops").distinct()
+    paths = GrowingTable(steps)
+    frontier = paths.add(steps)
+    n_edges = n_longest = frontier.count()
+    reach = 1
+    while n_longest:
+        stride = reach if n_longest <= n_edges else 1
+        known = paths.read()
+        heads = frontier.selectExpr(*graph, "src", "dst AS via")
+        tails = known.where(F.col("hops") <= stride).withColumnRenamed("src", "via")
+        longer = (
+            fan_out_join(heads, tails, [*graph, "via"])
+            .where("src != dst")
+            .groupBy(*graph, "src", "dst")
+            .agg((F.min("hops") + reach).alias("hops"))
+            .join(known, [*graph, "src", "dst"], "left_anti")
+        )
+        reach += stride
+        frontier = paths.add(longer).where(F.col("hops") == reach)
+        n_longest = frontier.count()
+    return paths.read()
+
+
 def _smallest_reachable(edges: DataFrame, graph: list[str], symmetric: bool = False) -> DataFrame:
     """Each ``node`` with ``label``, the smallest node that it reaches, itself included.
 

@@ -1,17 +1,44 @@
-"""Following a site's pages: terms, their CSV links, their subjects and the subjects' listings."""
+"""Following a site's pages: terms, their CSV links, their subjects and the subjects' listings.
+
+A scraper would fetch these pages one after another. Here the captures are read once into a site
+map, and each step from one page to the next is a join with it, for all sites together.
+"""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courseloom.functions.elements import may_hold
 from courseloom.functions.urls import catalog_page_url
 from courseloom.operators import extract
-from courseloom.operators.captures import CapturedPages, current_captures, resolve_manifest
-from courseloom.schemas import TERM
+from courseloom.operators.captures import current_captures, resolve_manifest, successful
+from courseloom.operators.columns import explode_numbered
+from courseloom.operators.skew import shuffle_width
+from courseloom.schemas import SITE_URL, TERM
 from courseloom.workspace import materialize
 
 
+def map_sites(page_captures: DataFrame) -> DataFrame:
+    """The site map: each URL's current ``page_id``, with its ``terms``, ``subjects`` and ``link``.
+
+    Listings are the bulk of a crawl and have none of these. Their HTML stays behind in the scan:
+    it is neither shuffled nor parsed.
+    """
+    html = F.col("html")
+    has_terms = may_hold(html, extract.TERM_MENU)
+    has_subjects = may_hold(html, extract.SUBJECT_MENU)
+    has_link = extract.may_be_index_page(html)
+    lean = page_captures.withColumn("html", F.when(has_terms | has_subjects | has_link, html))
+    return current_captures(lean, "page_id", "html").select(
+        *SITE_URL,
+        "page_id",
+        extract.term_options(F.when(has_terms, html)).alias("terms"),
+        extract.subject_options(F.when(has_subjects, html)).alias("subjects"),
+        extract.enrollment_link(F.when(has_link, html)).alias("link"),
+    )
+
+
 def page_manifest(keys: DataFrame) -> DataFrame:
     """Add the ``url`` of the catalog page that each row names with its ``catalog_url``.
 
@@ -30,10 +57,10 @@ def index_manifest(sites: DataFrame) -> DataFrame:
     return listed.selectExpr("site_id", "pos + 1 AS index_pos", "col AS url")
 
 
-def term_lists(sites: DataFrame, pages: CapturedPages) -> DataFrame:
+def term_lists(sites: DataFrame, site_map: DataFrame) -> DataFrame:
     """Per site, the ``terms`` of its term page in page order; empty if that page is missing."""
-    visited = pages.visit(page_manifest(sites.select("site_id", "catalog_url")), extract.term_menus)
-    return visited.selectExpr("site_id", "coalesce(options, array()) AS terms")
+    visited = resolve_manifest(page_manifest(sites), site_map.select(*SITE_URL, "terms"))
+    return visited.selectExpr("site_id", "coalesce(terms, array()) AS terms")
 
 
 def latest_term(terms: DataFrame) -> DataFrame:
@@ -46,10 +73,10 @@ def latest_term(terms: DataFrame) -> DataFrame:
     )
 
 
-def enrollment_links(sites: DataFrame, pages: CapturedPages) -> DataFrame:
+def enrollment_links(sites: DataFrame, site_map: DataFrame) -> DataFrame:
     """The term ``label`` and ``csv_url`` on each index page; '' if the page is missing."""
-    visited = pages.visit(index_manifest(sites), extract.extract_enrollment_links)
-    return visited.select("site_id", "index_pos", "label", "csv_url").fillna("")
+    visited = resolve_manifest(index_manifest(sites), site_map.select(*SITE_URL, "link"))
+    return visited.select("site_id", "index_pos", "link.*").fillna("")
 
 
 def last_link_per_label(links: DataFrame) -> DataFrame:
@@ -59,14 +86,14 @@ def last_link_per_label(links: DataFrame) -> DataFrame:
 
 def match_terms(links: DataFrame, terms: DataFrame) -> DataFrame:
     """Pair listed terms with CSV links whose label is exactly theirs."""
-    listed = extract.list_options(terms, "terms").withColumnRenamed("id", "term_id")
+    listed = explode_numbered(terms, "terms").withColumnRenamed("id", "term_id")
     matched = listed.join(last_link_per_label(links), ["site_id", "label"])
     return matched.select("site_id", "pos", "term_id", "label", "csv_url")
 
 
-def term_matches(sites: DataFrame, pages: CapturedPages) -> DataFrame:
+def term_matches(sites: DataFrame, site_map: DataFrame) -> DataFrame:
     """``match_terms`` on each site's own term page and index pages."""
-    return match_terms(enrollment_links(sites, pages), term_lists(sites, pages))
+    return match_terms(enrollment_links(sites, site_map), term_lists(sites, site_map))
 
 
 def distinct_terms(matches: DataFrame) -> DataFrame:
@@ -74,72 +101,78 @@ def distinct_terms(matches: DataFrame) -> DataFrame:
     return matches.groupBy(*TERM).agg(F.max_by("csv_url", "pos").alias("csv_url"))
 
 
-def subject_lists(terms: DataFrame, sites: DataFrame, pages: CapturedPages) -> DataFrame:
+def subject_lists(terms: DataFrame, sites: DataFrame, site_map: DataFrame) -> DataFrame:
     """Add each term's ``subjects`` in page order, and the ``subject_page_id`` they came from.
 
     A missing subject page gives an empty list.
     """
     located = terms.join(sites.select("site_id", "catalog_url"), "site_id", "left")
-    return pages.visit(page_manifest(located), extract.subject_menus).selectExpr(
-        *located.columns, "page_id AS subject_page_id", "coalesce(options, array()) AS subjects"
+    pages = site_map.select(*SITE_URL, "page_id", "subjects")
+    return resolve_manifest(page_manifest(located), pages).selectExpr(
+        *located.columns, "page_id AS subject_page_id", "coalesce(subjects, array()) AS subjects"
     )
 
 
 def listing_manifest(subjects: DataFrame) -> DataFrame:
-    """The listing ``url`` for each entry of ``subject_lists``, with ``subject_pos`` from 1."""
-    listed = extract.list_options(subjects.select(*TERM, "catalog_url", "subjects"), "subjects")
-    named = listed.withColumnsRenamed({"pos": "subject_pos", "id": "subject_id"})
-    return page_manifest(named).select(*TERM, "subject_pos", "url")
+    """One row per entry of ``subject_lists``: ``pos``, ``subject_id``, ``label`` and its ``url``.
+
+    A term without subjects keeps one row, in which these are null.
+    """
+    listed = explode_numbered(subjects, "subjects", outer=True)
+    wanted = page_manifest(listed.withColumnRenamed("id", "subject_id"))
+    return wanted.withColumn("url", F.when(F.isnotnull("pos"), F.col("url")))
 
 
-def resolve_pages(terms: DataFrame, sites: DataFrame, pages: CapturedPages) -> DataFrame:
+def resolve_pages(terms: DataFrame, sites: DataFrame, site_map: DataFrame) -> DataFrame:
     """``subject_lists`` with ``listing_page_ids``, one per subject and null where it is missing.
 
-    ``missing_listings`` counts those nulls.
+    ``missing_listings`` counts those nulls. A term's list is as long as the menu of one page.
     """
-    subjects = materialize(subject_lists(terms, sites, pages))
-    in_order = F.expr("sort_array(collect_list(struct(subject_pos, page_id))).page_id AS page_ids")
-    listings = pages.resolve(listing_manifest(subjects)).groupBy(*TERM).agg(
-        in_order, F.count_if(F.isnull("page_id")).alias("missing")
-    )
-    return subjects.join(listings, TERM, "left").selectExpr(
-        *subjects.columns,
-        "coalesce(page_ids, array()) AS listing_page_ids",
-        "coalesce(missing, 0) AS missing_listings",
+    wanted = listing_manifest(subject_lists(terms, sites, site_map))
+    listings = resolve_manifest(wanted, site_map.select(*SITE_URL, "page_id"))
+    subject = F.struct(F.col("subject_id").alias("id"), "label").alias("subject")
+    entry = F.when(F.isnotnull("pos"), F.struct("pos", subject, "page_id"))
+    per_term = listings.groupBy(*terms.columns, "subject_page_id")
+    return per_term.agg(F.sort_array(F.collect_set(entry)).alias("entries")).selectExpr(
+        *terms.columns,
+        "subject_page_id",
+        "entries.subject AS subjects",
+        "entries.page_id AS listing_page_ids",
+        "bigint(size(filter(entries, entry -> entry.page_id IS NULL))) AS missing_listings",
     )
 
 
-def term_descriptions(resolved: DataFrame, pages: CapturedPages) -> DataFrame:
+def term_descriptions(resolved: DataFrame, page_captures: DataFrame) -> DataFrame:
     """The descriptions on the listing pages of ``resolve_pages``, by ``subject_pos`` and ``pos``.
 
-    A page is parsed once, but a subject that is listed twice gets its descriptions twice.
+    A subject that is listed twice gets its descriptions twice.
     """
     listed = resolved.select(*TERM, F.posexplode("listing_page_ids"))
     visits = listed.selectExpr(*TERM, "pos + 1 AS subject_pos", "col AS page_id")
-    found = extract.extract_course_descriptions(pages.html_of(visits))
-    return visits.join(found, "page_id").drop("page_id")
+    pages = successful(page_captures).select("page_id", "html")
+    # HTML is far larger than its files, so it is dealt to all tasks and never broadcast.
+    dealt = pages.repartition(shuffle_width(pages), "page_id").hint("merge")
+    return extract.extract_course_descriptions(dealt.join(visits, "page_id")).drop("page_id")
 
 
-def run_manifest(sites: DataFrame, pages: CapturedPages, csv_downloads: DataFrame) -> DataFrame:
+def run_manifest(sites: DataFrame, site_map: DataFrame, csv_downloads: DataFrame) -> DataFrame:
     """Every page and CSV that a run wants, by ``kind``, with the ``capture_id`` that serves it.
 
     A missing listing or CSV is ``fatal`` to its term. Other missing pages only list nothing.
     """
-    matches = materialize(term_matches(sites, pages))
-    subjects = materialize(subject_lists(distinct_terms(matches), sites, pages))
-    page_kinds = {
+    matches = term_matches(sites, site_map).select(*TERM, "csv_url").distinct()
+    terms = materialize(subject_lists(matches, sites, site_map))
+    kinds = {
         "terms": page_manifest(sites),
-        "index": index_manifest(sites).where("url IS NOT NULL"),
-        "subjects": page_manifest(subjects),
-        "listing": listing_manifest(subjects),
+        "index": index_manifest(sites),
+        "csv": terms.withColumnRenamed("csv_url", "url"),
+        "subjects": page_manifest(terms),
+        "listing": listing_manifest(terms),
     }
-    named = [
-        urls.select("site_id", F.lit(kind).alias("kind"), "url") for kind, urls in page_kinds.items()
-    ]
-    wanted_pages = pages.resolve(reduce(DataFrame.unionByName, named).distinct())
-    csv_urls = matches.selectExpr("site_id", "'csv' AS kind", "csv_url AS url").distinct()
-    wanted_files = resolve_manifest(csv_urls, current_captures(csv_downloads, "file_id"))
-    wanted = wanted_pages.withColumnRenamed("page_id", "capture_id").unionByName(
-        wanted_files.withColumnRenamed("file_id", "capture_id")
-    )
-    return wanted.withColumn("fatal", F.expr("kind IN ('listing', 'csv') AND capture_id IS NULL"))
+    named = [urls.selectExpr("site_id", f"'{kind}' AS kind", "url") for kind, urls in kinds.items()]
+    wanted = reduce(DataFrame.unionByName, named).where("url IS NOT NULL").distinct()
+    with_pages = resolve_manifest(wanted, site_map.select(*SITE_URL, "page_id"))
+    resolved = resolve_manifest(with_pages, current_captures(csv_downloads, "file_id"))
+    return resolved.selectExpr(
+        *wanted.columns, "if(kind = 'csv', file_id, page_id) AS capture_id"
+    ).withColumn("fatal", F.expr("kind IN ('listing', 'csv') AND capture_id IS NULL"))

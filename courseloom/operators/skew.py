@@ -7,6 +7,8 @@ from courseloom.workspace import stage
 
 ROWS_PER_SHARD = 1000
 SLOT_SECONDS = 300
+# Heavy keys are listed by hash and weight, 16 bytes each. A longer list is not broadcast.
+MAX_BROADCAST_KEYS = 100_000
 
 
 def lookup_join(
@@ -37,18 +39,16 @@ def fan_out_join(
     the left rows are counted first, a crowded key's rows are salted into as many shards as it
     needs, and its right rows are copied to each. ``left`` is read twice: keep it cheap.
     """
-    shards = F.ceil(F.count("*") / rows_per_shard).alias("_shards")
-    crowded = left.groupBy(*keys).agg(shards).where("_shards > 1")
-    if crowded.isEmpty():
+    crowded = _heavy_keys(left, keys, F.lit(1), rows_per_shard)
+    if crowded is None:
         return lookup_join(right, left, keys)
 
-    crowded = stage(crowded)
-    n_shards = F.coalesce("_shards", F.lit(1))
+    n_shards = F.coalesce(F.ceil(F.col("_weight") / rows_per_shard), F.lit(1))
     tasks = shuffle_width(left)
 
     def salted(rows: DataFrame, shard: Column) -> DataFrame:
-        sharded = lookup_join(rows, crowded, keys, "left").withColumn("_shard", shard)
-        return sharded.drop("_shards").repartition(tasks, *keys, "_shard")
+        sharded = _with_weight(rows, keys, crowded).withColumn("_shard", shard)
+        return sharded.drop("_weight").repartition(tasks, *keys, "_shard")
 
     dealt = salted(left, F.pmod(F.xxhash64(*left.columns), n_shards))
     copied = salted(right, F.explode(F.sequence(F.lit(0), n_shards - 1)))
@@ -56,21 +56,29 @@ def fan_out_join(
 
 
 def split_heavy_keys(
-    rows: DataFrame, keys: list[str], weight: Column, limit: int
+    rows: DataFrame, keys: list[str], limit: int, weight: Column | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """Separate the rows whose key weighs at most ``limit`` in total from the rest, if any.
 
-    A light key is then safe to handle in one task. ``rows`` is read repeatedly: keep it cheap.
+    A row weighs 1 unless ``weight`` is given. A light key is then safe to handle in one task.
+    ``rows`` is read repeatedly: keep it cheap.
     """
-    totals = rows.groupBy(*keys).agg(F.sum(weight).alias("_weight"))
-    heavy = totals.where(F.col("_weight") > limit).drop("_weight")
-    if heavy.isEmpty():
+    heavy = _heavy_keys(rows, keys, F.lit(1) if weight is None else weight, limit)
+    if heavy is None:
         return rows, None
-    heavy = stage(heavy)
-    return (
-        lookup_join(rows, heavy, keys, "left_anti", null_safe=True),
-        lookup_join(rows, heavy, keys, "left_semi", null_safe=True),
-    )
+    weighed = _with_weight(rows, keys, heavy)
+    is_light = F.isnull("_weight")
+    return weighed.where(is_light).drop("_weight"), weighed.where(~is_light).drop("_weight")
+
+
+def sharing_a_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """At least those rows whose key another row has too, found by counting hashes.
+
+    Where few rows do, this spares the others a costlier comparison. ``rows`` is read twice.
+    """
+    hashed = rows.withColumn("_key", F.xxhash64(*keys))
+    repeated = stage(hashed.groupBy("_key").count().where("count > 1").select("_key"))
+    return lookup_join(hashed, repeated, ["_key"], "left_semi").drop("_key")
 
 
 def with_previous(
@@ -79,20 +87,19 @@ def with_previous(
     """Add ``previous``: the ``carried`` columns of the key's row before, null for its first.
 
     This is ``lag``, without one task sorting a key's whole history. Rows look back within their
-    own few minutes; only the row that opens such a slot looks further, to the slot before.
+    own few minutes; only the rows that open such a slot meet, to look at the slot before.
     """
     value = F.struct(*carried)
-    slot = F.floor(F.unix_seconds(time) / SLOT_SECONDS)
-    in_slot = Window.partitionBy(*keys, slot).orderBy(time, tiebreak)
+    slotted = rows.withColumn("_slot", F.floor(F.unix_seconds(time) / SLOT_SECONDS))
+    in_slot = Window.partitionBy(*keys, "_slot").orderBy(time, tiebreak)
     whole_slot = in_slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    linked = rows.select(
-        "*",
-        F.lag(value).over(in_slot).alias("previous"),
-        F.last(value).over(whole_slot).alias("_closing"),
+    linked = slotted.withColumns(
+        {"previous": F.lag(value).over(in_slot), "_closing": F.last(value).over(whole_slot)}
     )
-    across_slots = F.lag("_closing").over(Window.partitionBy(*keys).orderBy(time))
-    openers = linked.where("previous IS NULL").withColumn("previous", across_slots)
-    return linked.where("previous IS NOT NULL").unionByName(openers).drop("_closing")
+    unless_opening = F.when(F.isnotnull("previous"), F.col("_slot"))
+    across_slots = F.lag("_closing").over(Window.partitionBy(*keys, unless_opening).orderBy(time))
+    completed = linked.withColumn("previous", F.coalesce("previous", across_slots))
+    return completed.drop("_slot", "_closing")
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -100,3 +107,18 @@ def shuffle_width(rows: DataFrame) -> int:
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def _heavy_keys(rows: DataFrame, keys: list[str], weight: Column, limit: int) -> DataFrame | None:
+    """Hash and total weight of the keys above ``limit``. Keys that share a hash look heavier."""
+    totals = rows.groupBy(F.xxhash64(*keys).alias("_key")).agg(F.sum(weight).alias("_weight"))
+    heavy = totals.where(F.col("_weight") > limit)
+    listed = heavy.limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    if listed.num_rows > MAX_BROADCAST_KEYS:
+        return stage(heavy)
+    return F.broadcast(rows.sparkSession.createDataFrame(listed)) if listed.num_rows else None
+
+
+def _with_weight(rows: DataFrame, keys: list[str], heavy: DataFrame) -> DataFrame:
+    """Add the ``_weight`` of each row's key; null if it is light."""
+    return rows.withColumn("_key", F.xxhash64(*keys)).join(heavy, "_key", "left").drop("_key")

@@ -2,10 +2,12 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import groupby, islice
 
 import pyarrow as pa
 
 Edges = list[tuple[tuple, tuple]]
+ROWS_PER_BATCH = 10_000
 
 
 def component_labels(edges: Edges) -> Iterator[tuple]:
@@ -26,18 +28,41 @@ def chain_depths(edges: Edges) -> Iterator[tuple]:
         yield node, depth[node], any(component[it] == component[node] for it in successors[node])
 
 
-def on_arrow_table(walk: Callable[[Edges], Iterator[tuple]], schema: pa.Schema) -> Callable:
-    """Wrap a walk for ``applyInArrow``; ``schema`` is the group key followed by its results."""
-
-    def apply(key: tuple[pa.Scalar, ...], edges: pa.Table) -> pa.Table:
-        ends = [zip(*(part.to_pylist() for part in edges[end].flatten())) for end in ("src", "dst")]
-        graph = [value.as_py() for value in key]
-        rows = [(*graph, *row) for row in walk(list(zip(*ends)))]
-        return pa.table([list(column) for column in zip(*rows)], schema=schema)
+def shortest_paths(edges: Edges) -> Iterator[tuple]:
+    """``(node, another that it reaches, the fewest edges there)``."""
+    successors = _adjacency(edges)
+    for source in list(successors):
+        frontier, seen, hops = {source}, set(), 0
+        while frontier:
+            seen |= frontier
+            frontier = {other for node in frontier for other in successors[node]} - seen
+            hops += 1
+            yield from ((source, node, hops) for node in sorted(frontier))
+
+
+def over_sorted_batches(walk: Callable[[Edges], Iterator[tuple]], schema: pa.Schema) -> Callable:
+    """Wrap a walk for ``mapInArrow`` over the structs ``graph, src, dst``, sorted by ``graph``.
+
+    ``schema`` is ``graph`` followed by the walk's results. One graph is in memory at a time.
+    """
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges = (edge for batch in batches for edge in zip(*map(_tuples, batch.columns)))
+        found = (
+            (graph, *result)
+            for graph, own in groupby(edges, key=lambda edge: edge[0])
+            for result in walk([edge[1:] for edge in own])
+        )
+        while rows := list(islice(found, ROWS_PER_BATCH)):
+            yield pa.record_batch([list(column) for column in zip(*rows)], schema=schema)
 
     return apply
 
 
+def _tuples(structs: pa.StructArray) -> Iterator[tuple]:
+    return zip(*(field.to_numpy(zero_copy_only=False).tolist() for field in structs.flatten()))
+
+
 def _adjacency(edges: Edges) -> dict[tuple, list[tuple]]:
     successors = defaultdict(list)
     for src, dst in edges:

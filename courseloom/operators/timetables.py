@@ -4,15 +4,10 @@ A meeting has a ``day_mask`` and runs from ``starts`` to ``ends``, in seconds si
 Keeping its days in one mask saves a row per day in every shuffle.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courseloom.functions.meetings import (
-    day_mask,
-    mask_letters,
-    parse_meeting_time,
-    seconds_of_day,
-)
+from courseloom.functions.meetings import clock_digits, day_mask, mask_letters, seconds_of_day
 from courseloom.operators.columns import compute_once
 from courseloom.operators.normalize import HAS_REGISTRATION
 from courseloom.operators.skew import fan_out_join
@@ -20,7 +15,7 @@ from courseloom.workspace import materialize
 
 INTERVAL = ["starts", "ends", "day_mask"]
 IS_MEETING = "day_mask > 0 AND 0 < starts AND starts < ends"
-BUCKET_SECONDS = 1800
+BUCKET_SECONDS = 3600
 
 # The columns that name two sections in a report, and where a pair holds their values.
 SECTION_PAIR = {"crn_a": "a.crn", "sec_a": "a.sec", "crn_b": "b.crn", "sec_b": "b.sec"}
@@ -28,12 +23,13 @@ SECTION_PAIR = {"crn_a": "a.crn", "sec_a": "a.sec", "crn_b": "b.crn", "sec_b": "
 
 def with_intervals(records: DataFrame) -> DataFrame:
     """Add ``starts``, ``ends`` and ``day_mask`` to records, whether or not they really meet."""
-    return compute_once(
+    read = compute_once(
         records,
-        starts=seconds_of_day(parse_meeting_time(F.col("start_time"))),
-        ends=seconds_of_day(parse_meeting_time(F.col("end_time"))),
+        starts=clock_digits(F.col("start_time")),
+        ends=clock_digits(F.col("end_time")),
         day_mask=day_mask(F.col("days")),
     )
+    return read.withColumns({name: seconds_of_day(F.col(name)) for name in ("starts", "ends")})
 
 
 def section_meetings(enrollment: DataFrame) -> DataFrame:
@@ -46,25 +42,12 @@ def each_day(mask: Column) -> Column:
     return F.explode(F.split(mask_letters(mask), ""))
 
 
-def sweep_days(meetings: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key and ``day``, its meetings with ``covered_until``, the latest end of those before.
+def weekly_times() -> Column:
+    """An aggregate of meetings: their distinct times, as ``functions.intervals`` takes them.
 
-    Meetings that start together are merged first, so the rows that one task sorts for a key are
-    bounded by the clock, however many sections share it.
+    It grows with the different times on the clock, not with the sections that share them.
     """
-    merged = meetings.groupBy(*keys, "day_mask", "starts").agg(F.max("ends").alias("ends"))
-    daily = merged.repartition(*keys).withColumn("day", each_day(F.col("day_mask")))
-    in_order = Window.partitionBy(*keys, "day").orderBy("starts")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    return daily.select(
-        *keys, "day", "starts", "ends", F.max("ends").over(earlier).alias("covered_until")
-    )
-
-
-def busy_stretches(meetings: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key and ``day``, disjoint intervals that cover exactly what its meetings cover."""
-    swept = sweep_days(meetings, keys).withColumn("starts", F.greatest("starts", "covered_until"))
-    return swept.where("starts < ends").drop("covered_until")
+    return F.sort_array(F.collect_set(F.struct(*INTERVAL)))
 
 
 def overlapping_pairs(meetings: DataFrame, keys: list[str], owner: list[str]) -> DataFrame:
@@ -74,7 +57,7 @@ def overlapping_pairs(meetings: DataFrame, keys: list[str], owner: list[str]) ->
     structs ``a`` and ``b``, where ``a`` has the smaller owner. Touching is not overlapping.
 
     Two intervals overlap exactly if one starts while the other runs. So a meeting is only
-    compared with those that start in one of the half hours it occupies.
+    compared with those that start in one of the hours it occupies.
     """
     details = [name for name in meetings.columns if name not in [*keys, *owner]]
     meeting = F.struct(*owner, *details)

@@ -31,7 +31,7 @@ def merge_terms_into_archive(crawl: Crawl, archive: StoredTable) -> DataFrame:
     'inserted' or 'kept'.
     """
     archived = archive.read().selectExpr(*TERM, "true AS archived").distinct()
-    terms = LoadedTerms(crawl, crawl.inputs_of(crawl.matched_terms()))
+    terms = LoadedTerms(crawl, crawl.inputs())
     archive.replace(terms.enrollment(), keys=terms.sound)
 
     sizes = archive.read().groupBy(*TERM).agg(

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courseloom.operators import enrollment_csv, navigation
-from courseloom.operators.captures import CapturedPages, current_captures, resolve_manifest
+from courseloom.operators.captures import current_captures, resolve_manifest
 from courseloom.schemas import TERM
-from courseloom.sources.tables import read_table, read_text_table
-from courseloom.workspace import materialize
+from courseloom.sources.tables import read_table
+from courseloom.workspace import materialize, stage
 
 
 @dataclass(frozen=True)
@@ -26,12 +26,8 @@ class Crawl:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Crawl":
         """The crawl held by the tables under ``data_dir``."""
-        return cls(
-            read_table(spark, data_dir, "sites"),
-            read_text_table(spark, data_dir, "page_captures"),
-            read_table(spark, data_dir, "csv_downloads"),
-            read_text_table(spark, data_dir, "csv_lines"),
-        )
+        names = ["sites", "page_captures", "csv_downloads", "csv_lines"]
+        return cls(*[read_table(spark, data_dir, name) for name in names])
 
     def fetched_before(self, instant: datetime) -> "Crawl":
         """The crawl as it stood at ``instant``, to reproduce an earlier run."""
@@ -42,42 +38,52 @@ class Crawl:
             csv_downloads=self.csv_downloads.where(earlier),
         )
 
-    @cached_property
-    def pages(self) -> CapturedPages:
-        """The page captures, ready to be visited by URL."""
-        return CapturedPages(self.page_captures)
+    def of_sites(self, site_ids: list[int]) -> "Crawl":
+        """The part of the crawl that belongs to some sites. The filter reaches the scans."""
+        chosen = F.col("site_id").isin(site_ids)
+        return replace(
+            self,
+            sites=self.sites.where(chosen),
+            page_captures=self.page_captures.where(chosen),
+            csv_downloads=self.csv_downloads.where(chosen),
+        )
 
     @cached_property
+    def site_map(self) -> DataFrame:
+        """``navigation.map_sites`` of the captures, computed once."""
+        return stage(navigation.map_sites(self.page_captures))
+
     def term_lists(self) -> DataFrame:
         """Each site's listed terms."""
-        return materialize(navigation.term_lists(self.sites, self.pages))
+        return navigation.term_lists(self.sites, self.site_map)
 
     def matched_terms(self) -> DataFrame:
         """The terms that have an enrollment file: ``site_id, term_id, csv_url``."""
-        links = navigation.enrollment_links(self.sites, self.pages)
-        return navigation.distinct_terms(navigation.match_terms(links, self.term_lists))
+        return navigation.distinct_terms(navigation.term_matches(self.sites, self.site_map))
 
-    def inputs_of(self, terms: DataFrame) -> DataFrame:
-        """The captures that serve each of ``terms``: ``resolve_pages`` plus the CSV's ``file_id``.
+    def inputs(self, terms: DataFrame | None = None) -> DataFrame:
+        """The captures that serve each term: ``resolve_pages`` plus the CSV's ``file_id``.
 
-        No listing or CSV is read for this, so it is a cheap way to see what has changed.
+        ``terms`` are the matched ones unless given. No listing or CSV is parsed for this, so it is
+        a cheap way to see what has changed.
         """
-        with_pages = navigation.resolve_pages(terms.select(*TERM, "csv_url"), self.sites, self.pages)
+        terms = self.matched_terms() if terms is None else terms.select(*TERM, "csv_url")
+        with_pages = navigation.resolve_pages(terms, self.sites, self.site_map)
         wanted = with_pages.withColumn("url", F.col("csv_url"))
         resolved = resolve_manifest(wanted, current_captures(self.csv_downloads, "file_id"))
-        return materialize(resolved.drop("url"))
+        return stage(resolved.drop("url"))
 
 
 class LoadedTerms:
-    """Terms whose listings and enrollment file have been checked, given ``Crawl.inputs_of``.
+    """Terms whose listings and enrollment file have been checked, given ``Crawl.inputs``.
 
     ``checked`` holds every term with its ``status``, and ``sound`` those that are 'ok'.
     """
 
     def __init__(self, crawl: Crawl, inputs: DataFrame):
-        self._pages = crawl.pages
+        self._page_captures = crawl.page_captures
         self._lines = materialize(_typed_lines(crawl, inputs).drop("line"))
-        self.checked = materialize(_with_status(inputs, self._lines))
+        self.checked = stage(_with_status(inputs, self._lines))
         self.sound = self.checked.where("status = 'ok'")
 
     def enrollment(self) -> DataFrame:
@@ -87,12 +93,12 @@ class LoadedTerms:
 
     def descriptions(self) -> DataFrame:
         """The descriptions on the sound terms' listing pages, with titles and places."""
-        return navigation.term_descriptions(self.sound, self._pages)
+        return navigation.term_descriptions(self.sound, self._page_captures)
 
 
 def validate_terms(crawl: Crawl) -> DataFrame:
     """The ``status_report`` of all matched terms, without keeping what was loaded."""
-    inputs = crawl.inputs_of(crawl.matched_terms())
+    inputs = crawl.inputs()
     return status_report(_with_status(inputs, _typed_lines(crawl, inputs)))
 
 
@@ -109,8 +115,8 @@ def status_report(checked: DataFrame) -> DataFrame:
 
 
 def _typed_lines(crawl: Crawl, inputs: DataFrame) -> DataFrame:
-    wanted = enrollment_csv.lines_of(crawl.csv_lines, inputs.where("missing_listings = 0"))
-    return enrollment_csv.bind_enrollment_columns(wanted)
+    wanted = inputs.where("missing_listings = 0")
+    return enrollment_csv.bind_enrollment_columns(crawl.csv_lines, wanted)
 
 
 def _with_status(inputs: DataFrame, lines: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from courseloom.models import similarity, subjects, topics
 from courseloom.reports import history, identity, prerequisites, search
-from courseloom.sources.tables import read_table, read_text_table
+from courseloom.sources.tables import read_spread_table, read_table
 
 
 def description_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def course_offering_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 def course_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyword index of each term's titles and descriptions."""
     return search.course_search_index(
-        read_table(spark, data_dir, "enrollment"), read_text_table(spark, data_dir, "course_desc")
+        read_table(spark, data_dir, "enrollment"), read_spread_table(spark, data_dir, "course_desc")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from courseloom.functions import csv_text
 from courseloom.operators import enrollment_csv
 from courseloom.plans import load
-from courseloom.sources.tables import read_table, read_text_table
+from courseloom.sources.tables import read_table
 from courseloom.workspace import new_folder
 
 
@@ -20,12 +20,12 @@ def repair_csv_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record line's fields under its file's own header, or a flag that it is corrupt."""
-    return enrollment_csv.parse_csv_lines(read_text_table(spark, data_dir, "csv_lines"))
+    return enrollment_csv.parse_csv_lines(read_table(spark, data_dir, "csv_lines"))
 
 
 def bind_enrollment_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sound record line as typed columns, also in files that other lines make unloadable."""
-    typed = enrollment_csv.bind_enrollment_columns(read_text_table(spark, data_dir, "csv_lines"))
+    typed = enrollment_csv.bind_enrollment_columns(read_table(spark, data_dir, "csv_lines"))
     sound = typed.where("NOT is_header AND reason IS NULL")
     return sound.select("file_id", "line_no", *enrollment_csv.RECORD_COLUMNS)
 
@@ -34,12 +34,12 @@ def load_enrollment_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the records of each URL's current download, and read the table back."""
     return load.load_enrollment_csv(
         read_table(spark, data_dir, "csv_downloads"),
-        read_text_table(spark, data_dir, "csv_lines"),
+        read_table(spark, data_dir, "csv_lines"),
         new_folder(spark, "load-enrollment"),
     )
 
 
 def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every line that makes a download unloadable, and read the table back."""
-    lines = read_text_table(spark, data_dir, "csv_lines")
+    lines = read_table(spark, data_dir, "csv_lines")
     return load.quarantine_csv_lines(lines, new_folder(spark, "quarantine"))

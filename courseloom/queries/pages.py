@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from courseloom.functions.urls import query_parameter
 from courseloom.operators import captures, extract, navigation
-from courseloom.operators.captures import CapturedPages
 from courseloom.plans import load
+from courseloom.plans.crawl import Crawl
 from courseloom.sinks.json_files import write_subjects, write_terms
 from courseloom.sources.published import read_subjects, read_terms
-from courseloom.sources.tables import read_table, read_text_table
+from courseloom.sources.tables import read_spread_table, read_table
 from courseloom.workspace import new_folder
 
 
@@ -22,37 +22,37 @@ def current_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_page_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link of the ``pages`` table, with its attributes sorted by name and its text."""
-    links = extract.select_elements(read_text_table(spark, data_dir, "pages"), "a")
+    links = extract.select_elements(read_spread_table(spark, data_dir, "pages"), "a")
     attrs = F.sort_array(F.map_entries("attrs")).cast("array<struct<name:string,value:string>>")
     return links.select("page_id", "pos", attrs.alias("attrs"), "text", "first_child_text")
 
 
 def extract_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The term options of every successful capture."""
-    return extract.extract_terms(_successful_pages(spark, data_dir)).drop("url")
+    return extract.extract_terms(_successful_pages(spark, data_dir).drop("url"))
 
 
 def extract_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subject options of every successful capture, with the term it was requested for."""
     pages = _successful_pages(spark, data_dir)
     requested = pages.withColumn("term_id", query_parameter(F.col("url"), extract.TERM_PARAMETER))
-    return extract.extract_subjects(requested).drop("url")
+    return extract.extract_subjects(requested.drop("url"))
 
 
 def classify_listing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heading and description cells of every successful capture, with headings split up."""
-    cells = extract.renumber(extract.classify_cells(_successful_pages(spark, data_dir)))
-    return cells.select("page_id", "pos", "kind", "heading.*")
+    cells = extract.classify_cells(_successful_pages(spark, data_dir))
+    return extract.renumber(cells, ["page_id"]).select("page_id", "pos", "kind", "heading.*")
 
 
 def extract_course_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The course descriptions of every successful capture."""
-    return extract.extract_course_descriptions(_successful_pages(spark, data_dir)).drop("url")
+    return extract.extract_course_descriptions(_successful_pages(spark, data_dir).drop("url"))
 
 
 def extract_enrollment_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The term label and CSV link on each site's enrollment index pages."""
-    return navigation.enrollment_links(*_sites_and_pages(spark, data_dir))
+    return navigation.enrollment_links(*_sites_and_map(spark, data_dir))
 
 
 def last_link_per_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,47 +62,49 @@ def last_link_per_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_term(spark: SparkSession, data_dir: str) -> DataFrame:
     """The term that each site lists first, or an error if it lists none."""
-    return navigation.latest_term(navigation.term_lists(*_sites_and_pages(spark, data_dir)))
+    return navigation.latest_term(navigation.term_lists(*_sites_and_map(spark, data_dir)))
 
 
 def match_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed terms that have a CSV link, which are the ones to process."""
-    return navigation.term_matches(*_sites_and_pages(spark, data_dir))
+    crawl = Crawl.read(spark, data_dir)
+    return navigation.term_matches(crawl.sites, crawl.site_map)
 
 
 def resolve_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page and CSV that a run needs with its capture, so that missing ones can be fetched."""
-    downloads = read_table(spark, data_dir, "csv_downloads")
-    return navigation.run_manifest(*_sites_and_pages(spark, data_dir), downloads)
+    crawl = Crawl.read(spark, data_dir)
+    return navigation.run_manifest(crawl.sites, crawl.site_map, crawl.csv_downloads)
 
 
 def export_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each site's term list, and read the lists back."""
     destination = new_folder(spark, "export-terms")
-    write_terms(navigation.term_lists(*_sites_and_pages(spark, data_dir)), destination)
+    write_terms(navigation.term_lists(*_sites_and_map(spark, data_dir)), destination)
     return read_terms(spark, destination)
 
 
 def export_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each matched term's subject list, and read the lists back."""
     destination = new_folder(spark, "export-subjects")
-    sites, pages = _sites_and_pages(spark, data_dir)
-    terms = navigation.distinct_terms(navigation.term_matches(sites, pages))
-    write_subjects(navigation.subject_lists(terms, sites, pages), destination)
+    crawl = Crawl.read(spark, data_dir)
+    lists = navigation.subject_lists(crawl.matched_terms(), crawl.sites, crawl.site_map)
+    write_subjects(lists, destination)
     return read_subjects(spark, destination)
 
 
 def load_course_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the descriptions on each matched term's listing pages, and read the table back."""
     destination = new_folder(spark, "load-descriptions")
-    return load.load_course_descriptions(*_sites_and_pages(spark, data_dir), destination)
+    return load.load_course_descriptions(Crawl.read(spark, data_dir), destination)
 
 
 def _successful_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    pages = captures.successful(read_text_table(spark, data_dir, "page_captures"))
+    pages = captures.successful(read_spread_table(spark, data_dir, "page_captures"))
     return pages.select("site_id", "page_id", "url", "html")
 
 
-def _sites_and_pages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, CapturedPages]:
-    pages = CapturedPages(read_text_table(spark, data_dir, "page_captures"))
-    return read_table(spark, data_dir, "sites"), pages
+def _sites_and_map(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """For a query that looks at the site map only once, and so need not store it."""
+    site_map = navigation.map_sites(read_table(spark, data_dir, "page_captures"))
+    return read_table(spark, data_dir, "sites"), site_map

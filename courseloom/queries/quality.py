@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courseloom.plans.crawl import Crawl, LoadedTerms
 from courseloom.reports import changes, quality
-from courseloom.sources.tables import read_table, read_text_table
+from courseloom.sources.tables import read_spread_table, read_table
 
 
 def enrollment_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def description_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV titles of the crawl's sound terms against the full titles on listing pages."""
     crawl = Crawl.read(spark, data_dir)
-    terms = LoadedTerms(crawl, crawl.inputs_of(crawl.matched_terms()))
+    terms = LoadedTerms(crawl, crawl.inputs())
     return quality.reconcile_titles(terms.enrollment(), terms.descriptions())
 
 
@@ -41,10 +41,10 @@ def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_download_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sections added, dropped, refilled or moved between downloads."""
     return changes.csv_download_diff(
-        read_table(spark, data_dir, "csv_downloads"), read_text_table(spark, data_dir, "csv_lines")
+        read_table(spark, data_dir, "csv_downloads"), read_table(spark, data_dir, "csv_lines")
     )
 
 
 def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The courses added, removed or reworded between captures of a listing page."""
-    return changes.listing_changes(read_text_table(spark, data_dir, "page_captures"))
+    return changes.listing_changes(read_spread_table(spark, data_dir, "page_captures"))

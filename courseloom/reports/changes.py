@@ -9,7 +9,7 @@ from courseloom.operators.extract import extract_course_descriptions
 from courseloom.operators.normalize import HAS_REGISTRATION, expand_blocks
 from courseloom.operators.skew import lookup_join
 from courseloom.schemas import SITE_URL
-from courseloom.workspace import materialize
+from courseloom.workspace import materialize, stage
 
 
 def csv_header_drift(csv_downloads: DataFrame, csv_lines: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def csv_download_diff(csv_downloads: DataFrame, csv_lines: DataFrame) -> DataFra
     accepted = enrollment_csv.check_files(successful(csv_downloads), lines).where("reason IS NULL")
     steps = _steps(with_previous_capture(accepted, "file_id"), "file_id")
 
-    compared = enrollment_csv.lines_of(lines, steps.selectExpr("capture AS file_id"))
+    compared = lookup_join(lines, steps.selectExpr("capture AS file_id"), ["file_id"], "left_semi")
     block = F.struct("day", "building", "room", "instructor", "start_time", "end_time")
     blocks = expand_blocks(compared.where(HAS_REGISTRATION))
     sections = blocks.groupBy(F.col("file_id").alias("capture"), "crn", "sec").agg(
@@ -81,7 +81,7 @@ def _steps(linked: DataFrame, id_column: str) -> DataFrame:
     steps = linked.where("previous IS NOT NULL").selectExpr(
         *SITE_URL, id_column, f"previous.{id_column} AS previous_{id_column}", sides
     )
-    return materialize(steps)
+    return stage(steps)
 
 
 def _differences(states: DataFrame, steps: DataFrame, item: list[str], gone: str) -> DataFrame:

@@ -11,15 +11,20 @@ from pyspark.sql import functions as F
 
 from courseloom.operators.columns import without_nulls
 from courseloom.operators.skew import fan_out_join, lookup_join
-from courseloom.operators.timetables import INTERVAL, overlapping_pairs, section_meetings
+from courseloom.operators.timetables import (
+    INTERVAL,
+    overlapping_pairs,
+    section_meetings,
+    weekly_times,
+)
 from courseloom.schemas import COURSE_CODE, REGISTRATION, TERM
-from courseloom.workspace import materialize
+from courseloom.workspace import stage
 
 
 def course_time_clashes(enrollment: DataFrame) -> DataFrame:
     """Per two courses of a subject that clash: their pairs of sections, and how many collide."""
     subject = [*TERM, "subject"]
-    sections = _course_sections(enrollment)
+    sections = _section_records(enrollment).distinct()
     sized = lookup_join(sections, _course_sizes(sections), COURSE_CODE)
     clashes = _clashing_offers(sized, enrollment, subject, "number")
     pairs = clashes.groupBy(
@@ -38,14 +43,14 @@ def conflict_free_schedules(enrollment: DataFrame) -> DataFrame:
     Schedules are not listed but counted by inclusion and exclusion: all of them, less those with
     a given clash, plus those with two clashes, less those with all three.
     """
-    sections = _course_sections(enrollment)
+    sections = _section_records(enrollment).distinct()
     widest_first = Window.partitionBy(*TERM).orderBy(F.desc("n_sections"), "subject", "number")
     ranked = _course_sizes(sections).withColumn("place", F.row_number().over(widest_first))
-    picked = materialize(ranked.where("place <= 3"))
-    in_order = "sort_array(collect_list(struct(place, subject || ' ' || number AS code, n_sections)))"
+    picked = stage(ranked.where("place <= 3"))
+    pick = "struct(place, subject || ' ' || number AS code, n_sections)"
     baskets = (
         picked.groupBy(*TERM)
-        .agg(F.expr(in_order).alias("picks"))
+        .agg(F.expr(f"sort_array(collect_list({pick})) AS picks"))
         .where("size(picks) = 3")
         .selectExpr(
             *TERM,
@@ -54,8 +59,8 @@ def conflict_free_schedules(enrollment: DataFrame) -> DataFrame:
         )
     )
 
-    chosen = lookup_join(sections, picked, COURSE_CODE)
-    clashes = materialize(_clashing_offers(chosen, enrollment, TERM, "place"))
+    chosen = lookup_join(_section_records(enrollment), picked, COURSE_CODE).distinct()
+    clashes = stage(_clashing_offers(chosen, enrollment, TERM, "place"))
     free = F.expr("n_schedules + coalesce(correction, 0) AS n_conflict_free")
     counted = baskets.join(_clash_corrections(clashes, baskets), TERM, "left")
     return counted.select(*baskets.columns, free)
@@ -86,9 +91,9 @@ def _clash_corrections(clashes: DataFrame, baskets: DataFrame) -> DataFrame:
     return signed.groupBy(*TERM).agg(F.sum("ways").alias("correction"))
 
 
-def _course_sections(enrollment: DataFrame) -> DataFrame:
+def _section_records(enrollment: DataFrame) -> DataFrame:
     key = [*COURSE_CODE, "crn", "sec"]
-    return without_nulls(enrollment, *key).select(*key).distinct()
+    return without_nulls(enrollment, *key).select(*key)
 
 
 def _course_sizes(sections: DataFrame) -> DataFrame:
@@ -99,11 +104,12 @@ def _clashing_offers(
     sections: DataFrame, enrollment: DataFrame, keys: list[str], course: str
 ) -> DataFrame:
     """Within ``keys``, the offers ``a`` and ``b`` of two different courses that clash, once."""
-    week = F.sort_array(F.collect_set(F.struct(*INTERVAL))).alias("week")
-    weeks = section_meetings(enrollment).groupBy(*REGISTRATION).agg(week)
+    weeks = section_meetings(enrollment).groupBy(*REGISTRATION).agg(weekly_times().alias("week"))
     alike = lookup_join(sections, weeks, REGISTRATION).groupBy(*keys, course, "n_sections", "week")
     meetings = alike.agg(F.count("*").alias("weight")).selectExpr(
-        *keys, course, "n_sections", "weight", "sha2(string(week), 256) AS timetable", "inline(week)"
+        *[*keys, course, "n_sections", "weight"],
+        "unhex(md5(string(week))) AS timetable",
+        "inline(week)",
     )
     offers = [F.col(side).dropFields(*INTERVAL).alias(side) for side in ("a", "b")]
     return overlapping_pairs(meetings, keys, [course]).select(*keys, *offers).distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from courseloom.operators import graphs
 from courseloom.operators.columns import without_nulls
 from courseloom.operators.normalize import HAS_CODE
-from courseloom.operators.skew import lookup_join
+from courseloom.operators.skew import lookup_join, sharing_a_key
 from courseloom.operators.timetables import IS_MEETING, each_day, with_intervals
 from courseloom.reports.history import site_calendar
 from courseloom.schemas import SITE_COURSE, TERM
@@ -22,13 +22,14 @@ def cross_listing_groups(enrollment: DataFrame) -> DataFrame:
     """
     booking = ["term_id", "building", "room", "instructor", "starts", "ends"]
     placed = without_nulls(enrollment, "subject", "number", "building", "room", "instructor")
-    members = with_intervals(placed).where(IS_MEETING).select(
+    meetings = with_intervals(placed).where(IS_MEETING)
+    shared = sharing_a_key(meetings, [*_SITE, *booking]).select(
         *_SITE,
         *booking,
         each_day(F.col("day_mask")).alias("day"),
         F.struct("subject", "number").alias("node"),
     )
-    groups = _sized_components(graphs.star_edges(members, _SITE, [*booking, "day"]))
+    groups = _sized_components(graphs.star_edges(shared.distinct(), _SITE, [*booking, "day"]))
     return groups.selectExpr(
         *_SITE,
         "node.*",
@@ -59,9 +60,7 @@ def course_lineage(course_desc: DataFrame) -> DataFrame:
     inner_ends = ends.where("term_no BETWEEN 2 AND site_terms")
     members = lookup_join(coded.where("description != ''"), inner_ends, [*SITE_COURSE, "term_id"])
     two_sided = F.expr("min(ending) != max(ending)")
-    edges = graphs.star_edges(
-        materialize(members), _SITE, ["subject", "term_no", "description"], having=two_sided
-    )
+    edges = graphs.star_edges(members, _SITE, ["subject", "term_no", "description"], two_sided)
     return courses.join(_sized_components(edges), [*_SITE, "node"], "left").selectExpr(
         *SITE_COURSE,
         "first_term",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courseloom.functions.intervals import covered_seconds
 from courseloom.functions.meetings import mask_letters
 from courseloom.functions.text import is_named_instructor
 from courseloom.operators.columns import without_nulls
@@ -11,12 +12,12 @@ from courseloom.operators.skew import fan_out_join, lookup_join
 from courseloom.operators.timetables import (
     INTERVAL,
     SECTION_PAIR,
-    busy_stretches,
     overlapping_pairs,
     section_meetings,
+    weekly_times,
 )
 from courseloom.schemas import REGISTRATION, TERM
-from courseloom.workspace import materialize
+from courseloom.workspace import materialize, stage
 
 INSTRUCTOR = [*TERM, "instructor"]
 
@@ -31,12 +32,15 @@ def instructor_conflicts(enrollment: DataFrame) -> DataFrame:
     taught = enrollment.where(is_named_instructor(F.col("instructor")))
     placed = section_meetings(without_nulls(taught, *place))
     bookings = placed.select(*INSTRUCTOR, *place, *INTERVAL).distinct()
-    collisions = materialize(overlapping_pairs(bookings, INSTRUCTOR, place))
+    collisions = stage(overlapping_pairs(bookings, INSTRUCTOR, place))
+
+    booking, section = F.struct(*place, *INTERVAL), F.struct("crn", "sec")
+    held = placed.select(*INSTRUCTOR, booking.alias("booking"), section.alias("section"))
+    colliding = collisions.selectExpr(*INSTRUCTOR, "explode(array(a, b)) AS booking").distinct()
+    involved = materialize(lookup_join(held, colliding, [*INSTRUCTOR, "booking"]).distinct())
 
     def sections_of(side: str) -> DataFrame:
-        booking, section = F.struct(*place, *INTERVAL), F.struct("crn", "sec")
-        held = placed.select(*INSTRUCTOR, booking.alias(side), section.alias(f"section_{side}"))
-        return held.distinct()
+        return involved.withColumnsRenamed({"booking": side, "section": f"section_{side}"})
 
     halves = materialize(lookup_join(sections_of("a"), collisions, [*INSTRUCTOR, "a"]))
     pairs = fan_out_join(halves, sections_of("b"), [*INSTRUCTOR, "b"])
@@ -68,9 +72,11 @@ def instructor_load(enrollment: DataFrame) -> DataFrame:
     courses = taught.groupBy(*INSTRUCTOR).agg(
         F.count_distinct("subject", "number").alias("n_courses")
     )
-    hours = busy_stretches(section_meetings(taught), INSTRUCTOR).groupBy(*INSTRUCTOR).agg(
-        F.expr("sum(ends - starts) AS weekly_seconds"),
-        F.count_distinct("day").alias("teaching_days"),
+    weeks = section_meetings(taught).groupBy(*INSTRUCTOR)
+    hours = weeks.agg(weekly_times().alias("times"), F.bit_or("day_mask").alias("days")).select(
+        *INSTRUCTOR,
+        covered_seconds(F.col("times")).alias("weekly_seconds"),
+        F.bit_count("days").cast("bigint").alias("teaching_days"),
     )
     measures = ["n_sections", "n_courses", "students", "weekly_seconds", "teaching_days"]
     load = sections.join(courses, INSTRUCTOR).join(hours, INSTRUCTOR, "left")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from courseloom.functions.meetings import WEEK, is_meeting_time
 from courseloom.functions.text import lower_ascii
 from courseloom.operators.normalize import HAS_CODE, HAS_COURSE_KEY, HAS_REGISTRATION
-from courseloom.operators.skew import lookup_join
+from courseloom.operators.skew import lookup_join, sharing_a_key
 from courseloom.schemas import COURSE, COURSE_CODE, REGISTRATION, SECTION, TERM
 from courseloom.workspace import materialize
 
@@ -36,18 +36,21 @@ def catalog_defects(enrollment: DataFrame) -> DataFrame:
     'omitted' sections have a null course key, and those with 'no_meetings' a null crn or label.
     'split' ones appear again with other counts, and a 'shared_crn' is also used by another course.
     """
-    sections = materialize(enrollment.groupBy(*SECTION).agg(F.count("*").alias("n_rows")))
+    counted = materialize(enrollment.groupBy(*SECTION).agg(F.count("*").alias("n_rows")))
+    keyless = f"""explode(array(
+        if({HAS_COURSE_KEY}, NULL, 'omitted'), if({HAS_REGISTRATION}, NULL, 'no_meetings')))"""
+    alone = counted.selectExpr(*SECTION, f"{keyless} AS defect", "n_rows")
+
+    sections = materialize(sharing_a_key(counted.where(HAS_REGISTRATION), REGISTRATION))
     listing = [*COURSE, "crn", "sec"]
-    listings = sections.where(HAS_REGISTRATION).groupBy(*listing).count()
+    listings = sections.groupBy(*listing).count()
     split = listings.where("count > 1").selectExpr(*listing, "'split' AS split")
     owners = listings.groupBy(*REGISTRATION).agg(F.count("count").alias("n_courses"))
     shared = owners.where("n_courses > 1").selectExpr(*REGISTRATION, "'shared_crn' AS shared")
     marked = lookup_join(sections, split, listing, "left", null_safe=True)
     marked = lookup_join(marked, shared, REGISTRATION, "left")
-    defects = f"""explode(array(
-        if({HAS_COURSE_KEY}, NULL, 'omitted'), if({HAS_REGISTRATION}, NULL, 'no_meetings'),
-        split, shared)) AS defect"""
-    return marked.selectExpr(*SECTION, defects, "n_rows").where("defect IS NOT NULL")
+    doubled = marked.selectExpr(*SECTION, "explode(array(split, shared)) AS defect", "n_rows")
+    return alone.unionByName(doubled).where("defect IS NOT NULL")
 
 
 def description_coverage(enrollment: DataFrame, course_desc: DataFrame) -> DataFrame:
@@ -56,7 +59,8 @@ def description_coverage(enrollment: DataFrame, course_desc: DataFrame) -> DataF
     described = course_desc.where(HAS_CODE).groupBy(*COURSE_CODE)
     titles = scheduled.agg(F.count_distinct("title").alias("n_titles"))
     texts = described.agg(
-        F.count("*").alias("n_descriptions"), F.count_distinct("description").alias("n_texts"),
+        F.count("*").alias("n_descriptions"),
+        F.count_distinct("description").alias("n_texts"),
         F.max(F.octet_length("description")).alias("longest"),
     )
     status = """CASE

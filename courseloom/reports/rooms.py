@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courseloom.functions.meetings import WEEK, clock_time, day_mask
+from courseloom.functions.intervals import covered_seconds, free_stretches
+from courseloom.functions.meetings import WEEK, clock_time
 from courseloom.operators.normalize import HAS_REGISTRATION
 from courseloom.operators.timetables import (
     INTERVAL,
     IS_MEETING,
     SECTION_PAIR,
-    busy_stretches,
     each_day,
     overlapping_pairs,
     section_meetings,
-    sweep_days,
+    weekly_times,
     with_intervals,
 )
 from courseloom.schemas import REGISTRATION, ROOM, TERM
@@ -37,7 +37,7 @@ def room_conflicts(enrollment: DataFrame) -> DataFrame:
         *ROOM,
         "day_mask",
         *[f"{source} AS {name}" for name, source in SECTION_PAIR.items()],
-        "bigint(least(a.ends, b.ends) - greatest(a.starts, b.starts)) AS seconds",
+        "least(a.ends, b.ends) - greatest(a.starts, b.starts) AS seconds",
         """a.starts = b.starts AND a.ends = b.ends
             AND arrays_overlap(a.instructors, b.instructors) AS same""",
     )
@@ -51,34 +51,26 @@ def room_utilization(enrollment: DataFrame) -> DataFrame:
     """Per room, its sections, its busy seconds per week and its busy share of the teaching week."""
     meetings = _room_meetings(enrollment)
     sections = meetings.groupBy(*ROOM).agg(F.count_distinct("crn", "sec").alias("n_sections"))
-    in_hours = F.expr(f"greatest(least(ends, {CLOSES}) - greatest(starts, {OPENS}), 0)")
-    daytime = F.when(F.col("day").isin(*TEACHING_DAYS), in_hours).otherwise(0)
-    busy = busy_stretches(meetings, ROOM).groupBy(*ROOM).agg(
-        F.expr("sum(ends - starts) AS busy_seconds"),
-        (F.sum(daytime) / (len(TEACHING_DAYS) * (CLOSES - OPENS))).alias("daytime_share"),
+    daytime = covered_seconds(F.col("times"), TEACHING_DAYS, OPENS, CLOSES)
+    busy = _room_times(meetings).select(
+        *ROOM,
+        covered_seconds(F.col("times")).alias("busy_seconds"),
+        (daytime / (len(TEACHING_DAYS) * (CLOSES - OPENS))).alias("daytime_share"),
     )
     return sections.join(busy, ROOM)
 
 
 def free_room_slots(enrollment: DataFrame, shortest: int = SHORTEST_CLASS) -> DataFrame:
     """The stretches of the teaching week, of ``shortest`` seconds or more, when a room is free."""
-    # An empty meeting at closing time ends each day's last gap, also on days without classes.
-    closing = F.struct(
-        F.lit(CLOSES).alias("starts"),
-        F.lit(CLOSES).alias("ends"),
-        day_mask(F.lit(TEACHING_DAYS)).alias("day_mask"),
-    )
-    meetings = _room_meetings(enrollment).select(
-        *ROOM, F.inline(F.array(F.struct(*INTERVAL), closing))
-    )
-    swept = sweep_days(meetings, ROOM).where(F.col("day").isin(*TEACHING_DAYS))
-    since, until = F.greatest("covered_until", F.lit(OPENS)), F.least("starts", F.lit(CLOSES))
-    return swept.where(until - since >= max(shortest, 1)).select(
+    weekdays = F.posexplode(F.lit(list(TEACHING_DAYS))).alias("day_index", "day")
+    days = _room_times(_room_meetings(enrollment)).select("*", weekdays)
+    free = free_stretches(F.col("times"), F.col("day_index"), OPENS, CLOSES, shortest)
+    return days.select(*ROOM, "day", F.inline(free)).select(
         *ROOM,
         "day",
-        clock_time(since).alias("free_from"),
-        clock_time(until).alias("free_until"),
-        (until - since).cast("bigint").alias("free_seconds"),
+        clock_time(F.col("starts")).alias("free_from"),
+        clock_time(F.col("ends")).alias("free_until"),
+        F.expr("ends - starts AS free_seconds"),
     )
 
 
@@ -88,9 +80,9 @@ def campus_hourly_load(enrollment: DataFrame) -> DataFrame:
     hours = "shiftleft(2, int((ends - 1) div 3600)) - shiftleft(1, int(starts div 3600))"
     records = with_intervals(enrollment.where(HAS_REGISTRATION))
     timed = records.withColumn("hours", F.expr(f"if({IS_MEETING}, {hours}, 0)"))
+    week = [f"bit_or(hours * getbit(day_mask, {bit})) AS {day}" for bit, day in enumerate(WEEK)]
     sections = timed.groupBy(*REGISTRATION).agg(
-        F.expr("coalesce(max(current_enrollment), 0) AS students"),
-        *[F.expr(f"bit_or(hours * getbit(day_mask, {bit})) AS {day}") for bit, day in enumerate(WEEK)],
+        F.expr("coalesce(max(current_enrollment), 0) AS students"), *map(F.expr, week)
     )
     days = sections.unpivot([*TERM, "students"], list(WEEK), "day", "hours").where("hours != 0")
     alike = days.groupBy(*TERM, "day", "hours").agg(
@@ -108,3 +100,7 @@ def campus_hourly_load(enrollment: DataFrame) -> DataFrame:
 
 def _room_meetings(enrollment: DataFrame) -> DataFrame:
     return section_meetings(enrollment.where("building IS NOT NULL AND room IS NOT NULL"))
+
+
+def _room_times(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy(*ROOM).agg(weekly_times().alias("times"))

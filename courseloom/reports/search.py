@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courseloom.functions.text import distinct_words
+from courseloom.functions.text import words_of
 from courseloom.operators.columns import without_nulls
 from courseloom.operators.skew import lookup_join
 from courseloom.schemas import COURSE, COURSE_CODE, TERM
@@ -14,16 +14,16 @@ def course_search_index(enrollment: DataFrame, course_desc: DataFrame) -> DataFr
 
     Words are runs of letters and digits, lower-cased, without stemming or a stop list.
     """
-    scheduled = without_nulls(enrollment, "subject", "number").select(*COURSE).distinct()
-    described = lookup_join(course_desc, scheduled, COURSE_CODE, "left_semi")
-    texts = scheduled.selectExpr(*COURSE_CODE, "title AS text", "true AS is_title").unionByName(
+    titles = without_nulls(enrollment, "subject", "number").select(*COURSE).distinct()
+    described = lookup_join(course_desc, titles, COURSE_CODE, "left_semi")
+    texts = titles.selectExpr(*COURSE_CODE, "title AS text", "true AS is_title").unionByName(
         described.selectExpr(*COURSE_CODE, "description AS text", "false AS is_title")
     )
-    postings = texts.withColumn("word", F.explode(distinct_words(F.col("text"))))
-    course = F.struct("subject", "number")
+    words = texts.withColumn("word", F.explode(words_of(F.col("text"))))
+    postings = words.withColumns({"word": F.lower("word"), "course": F.struct("subject", "number")})
     lists = postings.groupBy(*TERM, "word").agg(
-        F.sort_array(F.collect_set(course)).alias("courses"),
-        F.collect_set(F.when(F.col("is_title"), course)).alias("titled"),
+        F.sort_array(F.collect_set("course")).alias("courses"),
+        F.expr("collect_set(if(is_title, course, NULL)) AS titled"),
     )
     return lists.selectExpr(
         *TERM,

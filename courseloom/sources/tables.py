@@ -1,10 +1,12 @@
 """The input tables: one Parquet file or folder ``<name>.parquet`` each, under one folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courseloom.schemas import TABLES
 
 BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
+ROWS_PER_RUN = 256
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -12,15 +14,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table whose text is about to be parsed, using every core.
+def read_spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan a table whose rows take much work each, using every core.
 
-    Markup and CSV compress so well that hours of parsing can fit in a few file splits. Such a
-    table is dealt out first; one with enough splits is not shuffled.
+    Markup and text compress so well that hours of parsing can fit in a few file splits. Such a
+    table is dealt out first; one with enough splits is not shuffled. Records go in runs, since
+    neighbours tend to share their keys and can then be combined before the next shuffle.
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
+    if table.rdd.getNumPartitions() >= cores:
+        return table
+    run = "page_id" if "html" in table.columns else f"_metadata.row_index div {ROWS_PER_RUN}"
+    return table.withColumn("_run", F.expr(run)).repartition(cores, "_run").drop("_run")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
