@@ -2,7 +2,9 @@
 
 import re
 from collections.abc import Collection
+from functools import reduce
 from html.entities import html5
+from operator import or_
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -49,24 +51,17 @@ def html_elements(
     return elements(html)
 
 
-def may_hold(html: Column, within: str) -> Column:
-    """A cheap test that is false only for pages that cannot hold the container ``within``.
+def may_hold(html: Column, *containers: str, phrases: Collection[str] = ()) -> Column:
+    """A cheap test: false only for a page with none of the containers, and no phrase in its text.
 
-    Its name is either in the page verbatim, or has a character spelled as an entity.
+    A container's name is in the page verbatim, or has a character spelled as an entity. A phrase
+    starts with an entity, or is spelled out up to a tag, an entity or its end.
     """
-    _, _, name = _container(within)
-    return html.contains(name) | html.rlike(_entity_pattern(name))
-
-
-def may_say(html: Column, phrase: str) -> Column:
-    """A cheap test that is false only for pages in which no element's text contains ``phrase``.
-
-    The phrase either starts with an entity, or is spelled out up to a tag, an entity or its end.
-    """
-    rest = ""
-    for character in reversed(phrase[1:]):
-        rest = rf"(?:[<&]|\Q{character}\E{rest})"
-    return html.rlike(rf"\Q{phrase[0]}\E{rest}") | html.rlike(_entity_pattern(phrase[0]))
+    names = [_container(selector)[2] for selector in containers]
+    initials = "".join(phrase[0] for phrase in phrases)
+    signs = [_after_ampersand("".join(names) + initials), *map(_after_initial, phrases)]
+    broken_up = html.rlike(rf"[\Q&{initials}\E](?:{'|'.join(signs)})")
+    return reduce(or_, [*map(html.contains, names), broken_up])
 
 
 def attribute(attrs: Column, name: str) -> Column:
@@ -86,11 +81,19 @@ def _container(selector: str) -> tuple[str, str, str]:
     return parts[1].lower(), "id" if parts[2] == "#" else "class", parts[3]
 
 
-def _entity_pattern(characters: str) -> str:
-    """Matches at least the entities that stand for one of ``characters``."""
+def _after_ampersand(characters: str) -> str:
+    """A pattern for the rest of any entity that stands for one of ``characters``."""
     codes = sorted({ord(character) for character in characters})
     decimal = "|".join(f"{code}" for code in codes)
     hexadecimal = "|".join(f"{code:x}" for code in codes)
-    names = [name for name, text in html5.items() if set(text) & set(characters)]
     numbers = [f"#0*(?:{decimal})(?![0-9])", f"(?i:#x0*(?:{hexadecimal})(?![0-9a-f]))"]
-    return f"&(?:{'|'.join([*numbers, *names])})"
+    names = [name for name, text in html5.items() if set(text) & set(characters)]
+    return f"(?<=&)(?:{'|'.join([*numbers, *names])})"
+
+
+def _after_initial(phrase: str) -> str:
+    """A pattern for the rest of a phrase, which a tag or an entity may interrupt at any point."""
+    rest = ""
+    for character in reversed(phrase[1:]):
+        rest = rf"(?:[<&]|\Q{character}\E{rest})"
+    return rf"(?<=\Q{phrase[0]}\E){rest}"

@@ -19,11 +19,15 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
-def explode_numbered(rows: DataFrame, column: str, outer: bool = False) -> DataFrame:
-    """Replace an array of structs by one row per item: ``pos`` from 1, then the item's fields.
+def explode_numbered(
+    rows: DataFrame, column: str, items: Column | None = None, outer: bool = False
+) -> DataFrame:
+    """Replace ``column`` by one row per struct in it: ``pos`` from 1, then the struct's fields.
 
-    With ``outer``, an empty array leaves a row of nulls.
+    ``items`` derives the array where the column is not one itself. With ``outer``, an empty array
+    leaves a row of nulls.
     """
     others = [name for name in rows.columns if name != column]
-    listed = rows.select(*others, (F.posexplode_outer if outer else F.posexplode)(column))
+    explode = F.posexplode_outer if outer else F.posexplode
+    listed = rows.select(*others, explode(column if items is None else items))
     return listed.select(*others, (F.col("pos") + 1).alias("pos"), "col.*")

@@ -12,7 +12,6 @@ from courseloom.functions.meetings import clean_days
 from courseloom.operators.normalize import (
     HAS_COURSE_KEY,
     HAS_REGISTRATION,
-    attach_descriptions,
     course_id,
     distinct_sections,
     with_clean_times,
@@ -84,7 +83,8 @@ def describe_courses(courses: DataFrame, course_desc: DataFrame) -> DataFrame:
         *["subject", "number", "title", "description"],
         sections.otherwise(_placeholder("id", "crn", "sec", days=F.array())).alias("sections"),
     )
-    return attach_descriptions(courses, texts).select(*TERM, course.alias("course"))
+    described = lookup_join(courses, texts, COURSE_CODE, "left").fillna({"description": ""})
+    return described.select(*TERM, course.alias("course"))
 
 
 def order_catalog(catalog: DataFrame) -> DataFrame:

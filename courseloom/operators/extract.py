@@ -8,7 +8,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courseloom.functions.elements import attribute, has_class, html_elements, may_hold, may_say
+from courseloom.functions.elements import attribute, has_class, html_elements, may_hold
 from courseloom.functions.text import (
     ENROLLMENT_HEADING,
     clean_description,
@@ -23,6 +23,7 @@ TERM_MENU = "#term_input_id"
 NO_TERM = "None"
 SUBJECT_MENU = "#subj_id"
 CSV_LINK_TEXT = "Click here to view in comma-delimited format"
+INDEX_PHRASES = [ENROLLMENT_HEADING, CSV_LINK_TEXT]
 LISTING_TABLE = "table.datadisplaytable"
 HEADING_CLASS = "nttitle"
 DESCRIPTION_CLASS = "ntdefault"
@@ -58,11 +59,6 @@ def extract_subjects(pages: DataFrame) -> DataFrame:
     return _list_found(pages, SUBJECT_MENU, subject_options(F.col("html")))
 
 
-def may_be_index_page(html: Column) -> Column:
-    """A cheap test that is false only for pages on which ``enrollment_link`` finds nothing."""
-    return may_say(html, ENROLLMENT_HEADING) | may_say(html, CSV_LINK_TEXT)
-
-
 def enrollment_link(html: Column) -> Column:
     """The term ``label`` and ``csv_url`` of an index page's last such heading and link.
 
@@ -137,7 +133,7 @@ def _list_found(pages: DataFrame, within: str | None, found: Column) -> DataFram
     """One row per item of ``found``. Pages that cannot hold ``within`` never reach Python."""
     html = F.col("html")
     candidates = pages.where(may_hold(html, within) if within else html != "")
-    return explode_numbered(candidates.select(*_page_keys(pages), found.alias("found")), "found")
+    return explode_numbered(candidates, "html", found)
 
 
 def _page_keys(pages: DataFrame) -> list[str]:

@@ -4,9 +4,10 @@ A scraper would fetch these pages one after another. Here the captures are read
 map, and each step from one page to the next is a join with it, for all sites together.
 """
 
+from collections.abc import Collection
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courseloom.functions.elements import may_hold
@@ -14,6 +15,7 @@ from courseloom.functions.urls import catalog_page_url
 from courseloom.operators import extract
 from courseloom.operators.captures import current_captures, resolve_manifest, successful
 from courseloom.operators.columns import explode_numbered
+from courseloom.operators.extract import INDEX_PHRASES, SUBJECT_MENU, TERM_MENU
 from courseloom.operators.skew import shuffle_width
 from courseloom.schemas import SITE_URL, TERM
 from courseloom.workspace import materialize
@@ -25,17 +27,18 @@ def map_sites(page_captures: DataFrame) -> DataFrame:
     Listings are the bulk of a crawl and have none of these. Their HTML stays behind in the scan:
     it is neither shuffled nor parsed.
     """
-    html = F.col("html")
-    has_terms = may_hold(html, extract.TERM_MENU)
-    has_subjects = may_hold(html, extract.SUBJECT_MENU)
-    has_link = extract.may_be_index_page(html)
-    lean = page_captures.withColumn("html", F.when(has_terms | has_subjects | has_link, html))
-    return current_captures(lean, "page_id", "html").select(
+
+    def html_with(*menus: str, phrases: Collection[str] = ()) -> Column:
+        return F.when(may_hold(F.col("html"), *menus, phrases=phrases), F.col("html"))
+
+    navigational = html_with(TERM_MENU, SUBJECT_MENU, phrases=INDEX_PHRASES)
+    current = current_captures(page_captures.withColumn("html", navigational), "page_id", "html")
+    return current.select(
         *SITE_URL,
         "page_id",
-        extract.term_options(F.when(has_terms, html)).alias("terms"),
-        extract.subject_options(F.when(has_subjects, html)).alias("subjects"),
-        extract.enrollment_link(F.when(has_link, html)).alias("link"),
+        extract.term_options(html_with(TERM_MENU)).alias("terms"),
+        extract.subject_options(html_with(SUBJECT_MENU)).alias("subjects"),
+        extract.enrollment_link(html_with(phrases=INDEX_PHRASES)).alias("link"),
     )
 
 

@@ -79,8 +79,14 @@ def link_blocks(blocks: DataFrame, sections: DataFrame) -> DataFrame:
 
 
 def attach_descriptions(courses: DataFrame, course_desc: DataFrame) -> DataFrame:
-    """One row per course and description row of its subject and number; '' if it has none."""
-    return lookup_join(courses, course_desc, COURSE_CODE, "left").fillna({"description": ""})
+    """One row per course and description row of its subject and number; '' if it has none.
+
+    Not a left join: that could not split a description which was scraped over and over.
+    """
+    described = lookup_join(courses, course_desc, COURSE_CODE)
+    codes = course_desc.select(*COURSE_CODE).distinct()
+    others = lookup_join(courses, codes, COURSE_CODE, "left_anti")
+    return described.unionByName(others.withColumn("description", F.lit("")))
 
 
 def section_counts(enrollment: DataFrame, *measures: Column) -> DataFrame:

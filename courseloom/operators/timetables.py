@@ -4,18 +4,21 @@ A meeting has a ``day_mask`` and runs from ``starts`` to ``ends``, in seconds si
 Keeping its days in one mask saves a row per day in every shuffle.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courseloom.functions.meetings import clock_digits, day_mask, mask_letters, seconds_of_day
 from courseloom.operators.columns import compute_once
 from courseloom.operators.normalize import HAS_REGISTRATION
-from courseloom.operators.skew import fan_out_join
+from courseloom.operators.skew import fan_out_join, split_heavy_keys
 from courseloom.workspace import materialize
 
 INTERVAL = ["starts", "ends", "day_mask"]
 IS_MEETING = "day_mask > 0 AND 0 < starts AND starts < ends"
 BUCKET_SECONDS = 3600
+MEETINGS_PER_TASK = 5000
 
 # The columns that name two sections in a report, and where a pair holds their values.
 SECTION_PAIR = {"crn_a": "a.crn", "sec_a": "a.sec", "crn_b": "b.crn", "sec_b": "b.sec"}
@@ -50,25 +53,48 @@ def weekly_times() -> Column:
     return F.sort_array(F.collect_set(F.struct(*INTERVAL)))
 
 
-def overlapping_pairs(meetings: DataFrame, keys: list[str], owner: list[str]) -> DataFrame:
-    """Each two meetings of a key that overlap and belong to different owners, once.
+def overlapping_pairs(
+    meetings: DataFrame,
+    keys: list[str],
+    owner: list[str],
+    meetings_per_task: int = MEETINGS_PER_TASK,
+) -> DataFrame:
+    """Each two distinct meetings of a key that overlap and belong to different owners, once.
 
     The result has ``keys``, the shared days as ``day_mask``, and the meetings' other columns in
     structs ``a`` and ``b``, where ``a`` has the smaller owner. Touching is not overlapping.
 
-    Two intervals overlap exactly if one starts while the other runs. So a meeting is only
-    compared with those that start in one of the hours it occupies.
+    A key with more than ``meetings_per_task`` is spread over tasks. There, an owner's meetings at
+    one time are compared as one, and only times that collide are expanded to meetings again.
+    """
+    light, heavy = split_heavy_keys(materialize(meetings), keys, meetings_per_task)
+    pairs = _compare(light, keys, owner, DataFrame.join)
+    if heavy is None:
+        return pairs
+
+    times = materialize(heavy.select(*keys, *owner, *INTERVAL).distinct())
+    collisions = _compare(times, keys, owner, fan_out_join)
+    meeting = _as_struct(heavy, keys, owner).alias("meeting")
+    for side in ("a", "b"):
+        held = heavy.select(*keys, _as_struct(times, keys, owner).alias(side), meeting)
+        expanded = fan_out_join(held, collisions, [*keys, side])
+        collisions = expanded.drop(side).withColumnRenamed("meeting", side)
+    return pairs.unionByName(collisions)
+
+
+def _compare(meetings: DataFrame, keys: list[str], owner: list[str], join: Callable) -> DataFrame:
+    """Two intervals overlap exactly if one starts while the other runs.
+
+    So a meeting is only compared with those that start in one of the hours it occupies.
     """
-    details = [name for name in meetings.columns if name not in [*keys, *owner]]
-    meeting = F.struct(*owner, *details)
-    meetings = materialize(meetings)
+    meeting = _as_struct(meetings, keys, owner)
     first, last = (F.expr(f"{second} div {BUCKET_SECONDS}") for second in ("starts", "(ends - 1)"))
     starting = meetings.select(*keys, first.alias("bucket"), meeting.alias("late"))
     running = meetings.select(
         *keys, F.explode(F.sequence(first, last)).alias("bucket"), meeting.alias("early")
     )
     pairs = (
-        fan_out_join(starting, running, [*keys, "bucket"])
+        join(starting, running, [*keys, "bucket"])
         .withColumn("day_mask", F.expr("early.day_mask & late.day_mask"))
         .where("day_mask > 0 AND late.starts < early.ends")
         .where("early.starts < late.starts OR early.starts = late.starts AND early < late")
@@ -77,3 +103,7 @@ def overlapping_pairs(meetings: DataFrame, keys: list[str], owner: list[str]) ->
     return pairs.selectExpr(
         *keys, "day_mask", "least(early, late) AS a", "greatest(early, late) AS b"
     )
+
+
+def _as_struct(meetings: DataFrame, keys: list[str], owner: list[str]) -> Column:
+    return F.struct(*owner, *[name for name in meetings.columns if name not in [*keys, *owner]])

@@ -1,27 +1,22 @@
 """Keeping the stored enrollment archive and its seat counts up to date."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courseloom.operators.normalize import HAS_REGISTRATION
 from courseloom.operators.polls import COUNTS, latest_polls, usable_polls
 from courseloom.plans.crawl import Crawl, LoadedTerms
-from courseloom.schemas import REGISTRATION, TABLES, TERM
+from courseloom.schemas import POLL, REGISTRATION, TABLES, TERM
 from courseloom.sinks.stored_table import StoredTable
 
 
-def archive_table(spark: SparkSession, destination: str) -> StoredTable:
-    """The enrollment records of all terms ever loaded."""
-    return StoredTable(spark, f"{destination}/archive", TABLES["enrollment"], TERM)
-
-
-def seat_counts_table(spark: SparkSession, destination: str) -> StoredTable:
-    """Each section's counts, with the poll they came from; null if they came from a CSV."""
-    schema = (
-        "site_id bigint, term_id string, crn bigint, sec string, max_enrollment bigint, "
-        "current_enrollment bigint, polled_at timestamp, poll_id bigint"
-    )
-    return StoredTable(spark, f"{destination}/seat_counts", schema, REGISTRATION)
+def open_archive(enrollment: DataFrame, destination: str) -> StoredTable:
+    """The stored records of all terms ever loaded. A new table starts as ``enrollment``."""
+    spark = enrollment.sparkSession
+    table = StoredTable(spark, f"{destination}/archive", TABLES["enrollment"], TERM)
+    if not table.exists():
+        table.overwrite(enrollment)
+    return table
 
 
 def merge_terms_into_archive(crawl: Crawl, archive: StoredTable) -> DataFrame:
@@ -48,11 +43,17 @@ def merge_terms_into_archive(crawl: Crawl, archive: StoredTable) -> DataFrame:
     return marked.selectExpr(*TERM, outcome, "n_rows", "n_crns", "enrolled")
 
 
-def initial_seat_counts(enrollment: DataFrame) -> DataFrame:
-    """The rows with which ``seat_counts_table`` starts: each section's largest counts."""
-    sections = enrollment.where(HAS_REGISTRATION).groupBy(*REGISTRATION)
-    counts = sections.agg(*[F.max(name).alias(name) for name in COUNTS])
-    return counts.selectExpr("*", "timestamp(NULL) AS polled_at", "bigint(NULL) AS poll_id")
+def open_seat_counts(enrollment: DataFrame, destination: str) -> StoredTable:
+    """Each section's stored counts, with the poll they came from, if any.
+
+    A new table starts with each section's largest counts in ``enrollment``.
+    """
+    table = StoredTable(enrollment.sparkSession, f"{destination}/seat_counts", POLL, REGISTRATION)
+    if not table.exists():
+        sections = enrollment.where(HAS_REGISTRATION).groupBy(*REGISTRATION)
+        counts = sections.agg(*[F.max(name).alias(name) for name in COUNTS])
+        table.overwrite(counts.withColumns({"poll_id": F.lit(None), "polled_at": F.lit(None)}))
+    return table
 
 
 def upsert_seat_counts(seat_polls: DataFrame, seat_counts: StoredTable) -> DataFrame:

@@ -1,5 +1,34 @@
 """Ready-made queries: functions of a session and the folder that holds the input tables.
 
 Those that write do so in a new folder under ``spark.checkpoint.dir`` and return what they wrote,
-read back. To choose the destination, call ``plans`` or ``streaming`` directly.
+read back. To choose the destination, use the command line or call ``plans`` or ``streaming``.
 """
+
+from collections.abc import Callable
+from inspect import isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+from courseloom.queries import (
+    catalog,
+    curriculum,
+    demand,
+    downloads,
+    pages,
+    publishing,
+    quality,
+    scheduling,
+    streams,
+)
+
+_MODULES = [publishing, catalog, pages, downloads, quality, demand, scheduling, curriculum, streams]
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function of this package's modules."""
+    return {
+        name: value
+        for module in _MODULES
+        for name, value in vars(module).items()
+        if isfunction(value) and value.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -38,13 +38,13 @@ def publish_latest_term(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_terms_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive, merge the crawl's sound terms into it, and report on every term."""
-    table = archive.archive_table(spark, new_folder(spark, "archive"))
-    table.overwrite(read_table(spark, data_dir, "enrollment"))
+    enrollment = read_table(spark, data_dir, "enrollment")
+    table = archive.open_archive(enrollment, new_folder(spark, "archive"))
     return archive.merge_terms_into_archive(Crawl.read(spark, data_dir), table)
 
 
 def upsert_seat_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive's seat counts, apply the latest polls, and report on every section."""
-    table = archive.seat_counts_table(spark, new_folder(spark, "seat-counts"))
-    table.overwrite(archive.initial_seat_counts(read_table(spark, data_dir, "enrollment")))
+    enrollment = read_table(spark, data_dir, "enrollment")
+    table = archive.open_seat_counts(enrollment, new_folder(spark, "seat-counts"))
     return archive.upsert_seat_counts(read_table(spark, data_dir, "seat_polls"), table)

@@ -34,13 +34,12 @@ def approx_catalog_counts(enrollment: DataFrame, sketch_bits: int = SKETCH_BITS)
             for name, columns in _COUNTED.items()
         ],
     )
-    return terms.rollup("term_id").agg(
-        F.sum("n_rows").alias("n_rows"),
-        *[
-            F.theta_sketch_estimate(F.theta_union_agg(name, sketch_bits)).alias(name)
-            for name in _COUNTED
-        ],
+    overall = terms.agg(
+        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
+        *[F.theta_union_agg(name, sketch_bits).alias(name) for name in _COUNTED],
     )
+    both = terms.unionByName(overall, allowMissingColumns=True)
+    return both.withColumns({name: F.theta_sketch_estimate(name) for name in _COUNTED})
 
 
 def approx_section_sizes(enrollment: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from courseloom.functions.meetings import mask_letters
 from courseloom.functions.text import is_named_instructor
 from courseloom.operators.columns import without_nulls
 from courseloom.operators.normalize import HAS_REGISTRATION
-from courseloom.operators.skew import fan_out_join, lookup_join
+from courseloom.operators.skew import lookup_join
 from courseloom.operators.timetables import (
     INTERVAL,
     SECTION_PAIR,
@@ -17,42 +17,24 @@ from courseloom.operators.timetables import (
     weekly_times,
 )
 from courseloom.schemas import REGISTRATION, TERM
-from courseloom.workspace import materialize, stage
 
 INSTRUCTOR = [*TERM, "instructor"]
 
 
 def instructor_conflicts(enrollment: DataFrame) -> DataFrame:
-    """The pairs of sections that put an instructor in two rooms at once, with the ``days``.
-
-    Bookings of a room and time are compared first, and only those that collide are expanded to
-    their sections. Any number of sections taught together thus cost one row.
-    """
+    """The pairs of sections that put an instructor in two rooms at once, with the ``days``."""
     place = ["building", "room"]
     taught = enrollment.where(is_named_instructor(F.col("instructor")))
-    placed = section_meetings(without_nulls(taught, *place))
-    bookings = placed.select(*INSTRUCTOR, *place, *INTERVAL).distinct()
-    collisions = stage(overlapping_pairs(bookings, INSTRUCTOR, place))
-
-    booking, section = F.struct(*place, *INTERVAL), F.struct("crn", "sec")
-    held = placed.select(*INSTRUCTOR, booking.alias("booking"), section.alias("section"))
-    colliding = collisions.selectExpr(*INSTRUCTOR, "explode(array(a, b)) AS booking").distinct()
-    involved = materialize(lookup_join(held, colliding, [*INSTRUCTOR, "booking"]).distinct())
-
-    def sections_of(side: str) -> DataFrame:
-        return involved.withColumnsRenamed({"booking": side, "section": f"section_{side}"})
-
-    halves = materialize(lookup_join(sections_of("a"), collisions, [*INSTRUCTOR, "a"]))
-    pairs = fan_out_join(halves, sections_of("b"), [*INSTRUCTOR, "b"])
-    ordered = pairs.where("section_a != section_b").selectExpr(
-        *INSTRUCTOR,
-        "day_mask",
-        "least(section_a, section_b) AS a",
-        "greatest(section_a, section_b) AS b",
+    bookings = section_meetings(without_nulls(taught, *place)).selectExpr(
+        *INSTRUCTOR, *place, *INTERVAL, "crn", "sec"
+    )
+    both = "struct(a.crn, a.sec), struct(b.crn, b.sec)"
+    ordered = overlapping_pairs(bookings.distinct(), INSTRUCTOR, place).selectExpr(
+        *INSTRUCTOR, "day_mask", f"least({both}) AS a", f"greatest({both}) AS b"
     )
     sections = [F.col(source).alias(name) for name, source in SECTION_PAIR.items()]
     days = mask_letters(F.bit_or("day_mask")).alias("days")
-    return ordered.groupBy(*INSTRUCTOR, *sections).agg(days)
+    return ordered.where("a != b").groupBy(*INSTRUCTOR, *sections).agg(days)
 
 
 def instructor_load(enrollment: DataFrame) -> DataFrame:

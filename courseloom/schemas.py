@@ -21,6 +21,10 @@ RECORD = (
     "max_enrollment bigint, current_enrollment bigint, building string, room string, "
     "instructor string, start_time string, end_time string, days string"
 )
+POLL = (
+    "site_id bigint, term_id string, crn bigint, sec string, poll_id bigint, "
+    "polled_at timestamp, max_enrollment bigint, current_enrollment bigint"
+)
 
 TABLES = {
     "sites": "site_id bigint, site_name string, catalog_url string, index_urls array<string>",

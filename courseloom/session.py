@@ -4,25 +4,44 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
+# Settings that cannot be changed once the session runs.
+STARTUP = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Settings that give way to any value from spark-submit or the cluster.
+DEFAULTS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+# On one machine, opening a file or starting a task costs little, so small inputs use all cores.
+LOCAL = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+}
+
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The session of a submitted job; master and resources come from ``spark-submit``."""
     builder = SparkSession.builder.appName("courseloom")
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP, **(settings or {})}).getOrCreate()
+    for name, value in DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine alone, with one shuffle partition per core."""
-    local = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
-    return get_session({**local, **(settings or {})})
+    sized = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return get_session({**LOCAL, **sized, **(settings or {})})

@@ -273,3 +273,15 @@ class PlainTerm:
             for found in descriptions(page["html"])
         ]
         self.documents = [{**self.key, **it} for it in documents(self.records, self.described)]
+
+
+def refreshed(earlier, later):
+    """Each term as it stands after publishing one crawl and then the next, with its outcome."""
+    old, new = ({tuple(it.key.values()): it for it in crawl.sound} for crawl in (earlier, later))
+
+    def outcome(key):
+        if key not in old or key not in new:
+            return "kept" if key in old else "added"
+        return "unchanged" if old[key].captures == new[key].captures else "rewritten"
+
+    return [(term, outcome(key)) for key, term in {**old, **new}.items()]

@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results regardless of row order."""
 
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime
 
 import duckdb
@@ -42,6 +43,16 @@ def rows_of(frame):
     return frame.toArrow().to_pylist()
 
 
+def values_of(frame):
+    """A DataFrame as a list of tuples."""
+    return [tuple(row.values()) for row in rows_of(frame)]
+
+
+def published_text(folder):
+    """The files that Spark wrote to a folder, joined in the order of their names."""
+    return "".join(file.read_text(encoding="utf-8") for file in sorted(folder.glob("part-*")))
+
+
 def stored_rows(data_dir, name):
     """An input table as a list of dicts, read without Spark."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
@@ -76,6 +87,22 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def session_settings(spark, settings):
+    """Change settings of the shared session for a while."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def _frozen(value):
     if isinstance(value, dict):
         return tuple((name, _frozen(item)) for name, item in value.items())

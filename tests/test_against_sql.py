@@ -1,30 +1,17 @@
 """Every query that SQL can state returns what its DuckDB statement returns."""
 
 from importlib.resources import files
-from inspect import getmembers, isfunction
 
 import pytest
 
-from courseloom.queries import (
-    catalog,
-    curriculum,
-    demand,
-    downloads,
-    pages,
-    publishing,
-    quality,
-    scheduling,
-    sql,
-    streams,
-)
+from courseloom import queries
+from courseloom.queries import sql
 from tests.support import assert_same_rows, sql_rows
 
-MODULES = [catalog, curriculum, demand, downloads, pages, publishing, quality, scheduling, streams]
 STATED = {
     name: query
-    for module in MODULES
-    for name, query in getmembers(module, isfunction)
-    if query.__module__ == module.__name__ and files(sql).joinpath(f"{name}.sql").is_file()
+    for name, query in queries.by_name().items()
+    if files(sql).joinpath(f"{name}.sql").is_file()
 }
 
 
