@@ -64,10 +64,25 @@ def distinct_words(text: Column, letters: str) -> Column:
 
 def prerequisite_codes(description: Column) -> Column:
     """The course codes that follow the first mention of prerequisites in a description."""
-    tail = F.regexp_extract(description, "(?is)prerequisite(.*)", 1)
-    return F.regexp_extract_all(tail, F.lit(f"(?<![A-Za-z0-9]){COURSE_MENTION}(?![A-Za-z0-9])"), 0)
+    return _course_codes(F.regexp_extract(description, "(?is)prerequisite(.*)", 1))
+
+
+def also_offered_codes(description: Column) -> Column:
+    """The course codes between each "Also offered as" and the end of its sentence."""
+    sentences = F.regexp_extract_all(description, F.lit("(?i)also offered as([^.]*)"), 1)
+    return _course_codes(F.array_join(sentences, "."))
+
+
+def split_course_code(code: Column) -> Column:
+    """The ``subject`` and ``number`` of a code such as "MTH 1215"."""
+    subject, number = (F.substring_index(code, " ", part) for part in (1, -1))
+    return F.struct(subject.alias("subject"), number.alias("number"))
 
 
 def without_course_codes(text: Column) -> Column:
     """Blank out course codes, which would give a model the subject it is meant to find."""
     return F.regexp_replace(text, COURSE_MENTION, " ")
+
+
+def _course_codes(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?<![A-Za-z0-9]){COURSE_MENTION}(?![A-Za-z0-9])"), 0)

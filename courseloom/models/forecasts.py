@@ -110,7 +110,8 @@ def _with_features(sections: DataFrame) -> DataFrame:
         terms = surprises.groupBy(*owner, "term_id").agg(
             F.expr("sum(fill - season_fill) AS excess"), F.count("fill").alias("n")
         )
-        past = Window.partitionBy(*owner).orderBy("term_id").rowsBetween(Window.unboundedPreceding, -1)
+        in_time = Window.partitionBy(*owner).orderBy("term_id")
+        past = in_time.rowsBetween(Window.unboundedPreceding, -1)
         record = F.sum("excess").over(past) / (F.sum("n").over(past) + PRIOR_SECTIONS)
         records = terms.select(*owner, "term_id", record.alias(name))
         featured = lookup_join(featured, records, [*owner, "term_id"], "left")

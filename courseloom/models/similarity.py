@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from courseloom.functions.text import distinct_words
 from courseloom.models.texts import latest_texts
+from courseloom.operators.columns import compute_once
 from courseloom.operators.skew import fan_out_join, lookup_join
 from courseloom.workspace import materialize
 
@@ -19,8 +20,7 @@ _SET = ["site_id", "set_id"]
 
 
 def similar_courses(course_desc: DataFrame, threshold: float = 0.6) -> DataFrame:
-    """All pairs of a site's courses whose word sets have a Jaccard ``similarity`` of ``threshold``
-    or more."""
+    """The pairs of a site's courses whose word sets reach a Jaccard ``similarity`` threshold."""
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, got {threshold}")
     words = F.sort_array(distinct_words(F.col("text"), "A-Za-z")).alias("words")
@@ -38,8 +38,8 @@ def similar_courses(course_desc: DataFrame, threshold: float = 0.6) -> DataFrame
         return courses.selectExpr("site_id", f"set_id AS set_{side}", f"course AS {side}")
 
     halves = materialize(lookup_join(members("a"), matches, ["site_id", "set_a"]))
-    pairs = fan_out_join(halves, members("b"), ["site_id", "set_b"]).where("set_a != set_b OR a < b")
-    return pairs.selectExpr(
+    pairs = fan_out_join(halves, members("b"), ["site_id", "set_b"])
+    return pairs.where("set_a != set_b OR a < b").selectExpr(
         "site_id",
         "least(a, b).subject AS subject_a",
         "least(a, b).number AS number_a",
@@ -55,9 +55,9 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     for side in "ab":
         words = sets.selectExpr("site_id", f"set_id AS set_{side}", f"words AS words_{side}")
         pairs = lookup_join(pairs, words, ["site_id", f"set_{side}"])
-    measured = pairs.withColumn("shared", F.size(F.array_intersect("words_a", "words_b"))).selectExpr(
-        "site_id", "set_a", "set_b", "shared / (size(words_a) + size(words_b) - shared) AS similarity"
-    )
+    counted = compute_once(pairs, shared=F.size(F.array_intersect("words_a", "words_b")))
+    similarity = "shared / (size(words_a) + size(words_b) - shared) AS similarity"
+    measured = counted.selectExpr("site_id", "set_a", "set_b", similarity)
     return measured.where(F.col("similarity") >= float(threshold))
 
 
@@ -90,11 +90,13 @@ def _ranked_words(sets: DataFrame) -> DataFrame:
     tokens = sets.select(*_SET, F.explode("words").alias("word"))
     spread = tokens.groupBy("site_id", "word").agg(F.count("*").alias("n_sets"))
     bit = "shiftleft(1L, hash(word) & 63)"
-    ranked = lookup_join(tokens, spread, ["site_id", "word"]).groupBy(*_SET).agg(
+    if_shared = "if(n_sets > 1, struct(n_sets, word), NULL)"
+    counted = lookup_join(tokens, spread, ["site_id", "word"])
+    ranked = counted.groupBy(*_SET).agg(
         F.count("*").alias("size"),
         F.expr(f"bit_or(if(hash(word) < 0, {bit}, 0)) AS low_bits"),
         F.expr(f"bit_or(if(hash(word) < 0, 0, {bit})) AS high_bits"),
-        F.expr("sort_array(collect_list(if(n_sets > 1, struct(n_sets, word), NULL))).word AS words"),
+        F.expr(f"sort_array(collect_list({if_shared})).word AS words"),
     )
     listed = ranked.selectExpr("*", "size(words) AS n_shared", "posexplode(words) AS (pos, word)")
     return listed.selectExpr(

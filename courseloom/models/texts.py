@@ -10,7 +10,7 @@ from courseloom.schemas import SITE_COURSE
 
 
 def latest_texts(course_desc: DataFrame) -> DataFrame:
-    """Each course's ``text``: its description in the last term it has one, the smallest if several."""
+    """Each course's ``text``: its last term's description, the smallest if there are several."""
     described = course_desc.where(f"{HAS_CODE} AND description != ''")
     last_terms = described.groupBy(*SITE_COURSE).agg(F.max("term_id").alias("term_id"))
     latest = lookup_join(described, last_terms, [*SITE_COURSE, "term_id"], "left_semi")

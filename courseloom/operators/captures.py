@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courseloom.operators.skew import lookup_join, with_previous
+from courseloom.operators.pruning import prune
+from courseloom.operators.skew import lookup_join, shuffle_width, with_previous
 from courseloom.schemas import SITE_URL
 
 FAILED = "http_status IS DISTINCT FROM 200"
@@ -52,3 +53,13 @@ def with_previous_capture(captures: DataFrame, id_column: str, *carried: str) ->
 def resolve_manifest(manifest: DataFrame, current: DataFrame) -> DataFrame:
     """Add the columns of its current capture to each wanted URL; nulls mark a missing input."""
     return lookup_join(manifest, current, SITE_URL, "left")
+
+
+def with_html(visits: DataFrame, page_captures: DataFrame) -> DataFrame:
+    """Add the ``html`` of each row's ``page_id``. ``visits`` is read twice: keep it cheap.
+
+    HTML is far larger than its files and slow to parse, so it is dealt to all tasks and never
+    broadcast.
+    """
+    pages = prune(page_captures, visits, "page_id").select("page_id", "html")
+    return pages.repartition(shuffle_width(pages), "page_id").hint("merge").join(visits, "page_id")

@@ -14,6 +14,7 @@ from courseloom.functions.csv_text import (
     split_csv_line,
 )
 from courseloom.operators.columns import compute_once
+from courseloom.operators.pruning import prune
 from courseloom.operators.skew import lookup_join, shuffle_width
 
 # The header names that the registration software writes, lower-cased, and our columns for them.
@@ -125,7 +126,8 @@ def _split_under_header(
     ``header`` is computed once per file from its ``names``, and copied to each of its stripes.
     """
     stripe = F.expr(f"pmod(line_no div {LINES_PER_STRIPE}, {STRIPES_PER_FILE})")
-    striped = lines.withColumn("stripe", stripe)
+    wanted = lines if files is None else prune(lines, files, "file_id")
+    striped = wanted.withColumn("stripe", stripe)
     headers = file_headers(striped, F.collect_set("stripe").alias("stripes"))
     if files is not None:
         headers = headers.join(files.select("file_id").distinct(), "file_id")

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from courseloom.functions.elements import may_hold
 from courseloom.functions.urls import catalog_page_url
 from courseloom.operators import extract
-from courseloom.operators.captures import current_captures, resolve_manifest, successful
+from courseloom.operators.captures import current_captures, resolve_manifest, with_html
 from courseloom.operators.columns import explode_numbered
 from courseloom.operators.extract import INDEX_PHRASES, SUBJECT_MENU, TERM_MENU
-from courseloom.operators.skew import shuffle_width
 from courseloom.schemas import SITE_URL, TERM
 from courseloom.workspace import materialize
 
@@ -152,10 +151,7 @@ def term_descriptions(resolved: DataFrame, page_captures: DataFrame) -> DataFram
     """
     listed = resolved.select(*TERM, F.posexplode("listing_page_ids"))
     visits = listed.selectExpr(*TERM, "pos + 1 AS subject_pos", "col AS page_id")
-    pages = successful(page_captures).select("page_id", "html")
-    # HTML is far larger than its files, so it is dealt to all tasks and never broadcast.
-    dealt = pages.repartition(shuffle_width(pages), "page_id").hint("merge")
-    return extract.extract_course_descriptions(dealt.join(visits, "page_id")).drop("page_id")
+    return extract.extract_course_descriptions(with_html(visits, page_captures)).drop("page_id")
 
 
 def run_manifest(sites: DataFrame, site_map: DataFrame, csv_downloads: DataFrame) -> DataFrame:

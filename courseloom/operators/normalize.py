@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from courseloom.functions.documents import surrogate_id
 from courseloom.functions.meetings import explode_days, parse_meeting_time
 from courseloom.operators.columns import without_nulls
-from courseloom.operators.skew import fan_out_join, lookup_join
+from courseloom.operators.skew import ROWS_PER_SHARD, fan_out_join, lookup_join, split_heavy_keys
 from courseloom.schemas import BLOCK_FIELDS, COURSE, COURSE_CODE, REGISTRATION, SECTION, TERM
 
 HAS_COURSE_KEY = "subject IS NOT NULL AND number IS NOT NULL AND title IS NOT NULL"
@@ -71,11 +71,20 @@ def distinct_blocks(enrollment: DataFrame) -> DataFrame:
     return expand_blocks(enrollment).select(*TERM, *BLOCK_FIELDS, "day").distinct()
 
 
-def link_blocks(blocks: DataFrame, sections: DataFrame) -> DataFrame:
-    """Pair every section with all blocks of its crn and label, whatever course they came from."""
-    block_columns = [name for name in blocks.columns if name not in REGISTRATION]
-    registered = sections.where(HAS_REGISTRATION)
-    return fan_out_join(registered, blocks, REGISTRATION).select(*sections.columns, *block_columns)
+def link_blocks(enrollment: DataFrame, records_per_task: int = ROWS_PER_SHARD) -> DataFrame:
+    """Pair every section with all blocks of its crn and label, whatever course they came from.
+
+    Where a crn has few records, they are brought together once, to be told apart and joined.
+    """
+    records = enrollment.where(HAS_REGISTRATION)
+    light, heavy = split_heavy_keys(records, REGISTRATION, records_per_task)
+    together = light.repartition(*REGISTRATION)
+    sections, blocks = distinct_sections(together), distinct_blocks(together)
+    linked = sections.hint("merge").join(blocks, REGISTRATION)
+    if heavy is not None:
+        crowded = fan_out_join(distinct_sections(heavy), distinct_blocks(heavy), REGISTRATION)
+        linked = linked.unionByName(crowded)
+    return linked.select(*sections.columns, *blocks.drop(*REGISTRATION).columns)
 
 
 def attach_descriptions(courses: DataFrame, course_desc: DataFrame) -> DataFrame:

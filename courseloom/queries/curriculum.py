@@ -30,6 +30,13 @@ def prerequisite_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return prerequisites.prerequisite_edges(read_table(spark, data_dir, "course_desc"))
 
 
+def prerequisite_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each prerequisite of a scheduled course was last offered."""
+    return prerequisites.prerequisite_availability(
+        read_table(spark, data_dir, "enrollment"), read_table(spark, data_dir, "course_desc")
+    )
+
+
 def prerequisite_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every course that lies behind a course through chains of prerequisites."""
     return prerequisites.prerequisite_closure(read_table(spark, data_dir, "course_desc"))
@@ -45,6 +52,11 @@ def cross_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.cross_listing_groups(read_table(spark, data_dir, "enrollment"))
 
 
+def declared_cross_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cross-listings that descriptions announce, and whether the other course agrees."""
+    return identity.declared_cross_listings(read_table(spark, data_dir, "course_desc"))
+
+
 def course_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each course traced through renumberings to its first number."""
     return identity.course_lineage(read_table(spark, data_dir, "course_desc"))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from courseloom.plans.crawl import Crawl, LoadedTerms
-from courseloom.reports import changes, quality
-from courseloom.sources.tables import read_spread_table, read_table
+from courseloom.reports import changes, freshness, quality
+from courseloom.sources.tables import read_table
 
 
 def enrollment_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +31,12 @@ def reconcile_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile_titles(terms.enrollment(), terms.descriptions())
 
 
+def term_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old each matched term's captures are, and how many stand in for a failed fetch."""
+    crawl = Crawl.read(spark, data_dir)
+    return freshness.term_freshness(crawl.inputs(), crawl.page_captures, crawl.csv_downloads)
+
+
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each download's header against the required names and against the download before."""
     return changes.csv_header_drift(
@@ -47,4 +53,4 @@ def csv_download_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The courses added, removed or reworded between captures of a listing page."""
-    return changes.listing_changes(read_spread_table(spark, data_dir, "page_captures"))
+    return changes.listing_changes(read_table(spark, data_dir, "page_captures"))

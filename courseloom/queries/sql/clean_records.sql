@@ -6,7 +6,7 @@ SELECT * REPLACE (
 )
 FROM (
     SELECT *, days AS typed_days,
-        regexp_full_match(start_time, ' *([01]?[0-9]|2[0-3])(:[0-5][0-9]){1,2} *') IS TRUE AS start_ok,
-        regexp_full_match(end_time, ' *([01]?[0-9]|2[0-3])(:[0-5][0-9]){1,2} *') IS TRUE AS end_ok
+        (trim(start_time, ' ') ~ '([01]?[0-9]|2[0-3])(:[0-5][0-9]){1,2}') IS TRUE AS start_ok,
+        (trim(end_time, ' ') ~ '([01]?[0-9]|2[0-3])(:[0-5][0-9]){1,2}') IS TRUE AS end_ok
     FROM enrollment
 )

@@ -1,7 +1,9 @@
 -- uses: meetings, section_counts
 WITH picked AS (
     SELECT site_id, term_id, subject, number,
-        row_number() OVER (PARTITION BY site_id, term_id ORDER BY count(*) DESC, subject, number) AS place
+        row_number() OVER (
+            PARTITION BY site_id, term_id ORDER BY count(*) DESC, subject, number
+        ) AS place
     FROM section_counts GROUP BY site_id, term_id, subject, number QUALIFY place <= 3
 ), picks AS (
     SELECT site_id, term_id, place, subject || ' ' || number AS code, crn, sec,

@@ -8,7 +8,8 @@ WITH texts AS (
     FROM (SELECT *, unnest(regexp_extract_all(text, '[\p{L}\p{Nd}]+')) AS token FROM texts)
     GROUP BY ALL
 )
-SELECT site_id, term_id, word, list(struct_pack(subject, number) ORDER BY subject, number) AS courses,
+SELECT site_id, term_id, word,
+    list(struct_pack(subject, number) ORDER BY subject, number) AS courses,
     count(*) AS n_courses, count(*) FILTER (in_title) AS n_in_title
 FROM postings
 GROUP BY ALL

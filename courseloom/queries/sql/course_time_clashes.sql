@@ -1,7 +1,9 @@
 -- uses: meetings, section_counts
-WITH timed AS (
-    FROM (SELECT *, count(*) OVER (PARTITION BY site_id, term_id, subject, number) AS n FROM section_counts)
-    JOIN meetings USING (site_id, term_id, crn, sec)
+WITH sized AS (
+    SELECT *, count(*) OVER (PARTITION BY site_id, term_id, subject, number) AS n
+    FROM section_counts
+), timed AS (
+    FROM sized JOIN meetings USING (site_id, term_id, crn, sec)
 )
 SELECT site_id, term_id, subject, a.number AS number_a, b.number AS number_b, a.n * b.n AS n_pairs,
     count(DISTINCT (a.crn, a.sec, b.crn, b.sec)) AS n_clashing, n_clashing = n_pairs AS unavoidable

@@ -5,5 +5,9 @@ WITH described AS (
     FROM distinct_courses LEFT JOIN course_desc USING (site_id, term_id, subject, number)
 )
 SELECT *
-FROM (FROM described WHERE title IS NOT NULL UNION ALL SELECT DISTINCT * FROM described WHERE title IS NULL)
+FROM (
+    SELECT * FROM described WHERE title IS NOT NULL
+    UNION ALL
+    SELECT DISTINCT * FROM described WHERE title IS NULL
+)
 LEFT JOIN nest_section_days USING (site_id, term_id, subject, number, title)

@@ -4,7 +4,8 @@ WITH texts AS (
     FROM course_desc WHERE subject != '' AND number != '' GROUP BY ALL
 ), runs AS (
     SELECT *, row_number() OVER (PARTITION BY site_id, subject, number ORDER BY term_id)
-        - row_number() OVER (PARTITION BY site_id, subject, number, description ORDER BY term_id) AS run
+        - row_number()
+            OVER (PARTITION BY site_id, subject, number, description ORDER BY term_id) AS run
     FROM texts
 )
 SELECT site_id, subject, number, (row_number() OVER in_time)::INT AS version, description,

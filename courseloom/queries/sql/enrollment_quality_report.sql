@@ -7,6 +7,8 @@ SELECT site_id, term_id, count(*) AS n_rows, count(*) - any_value(n_distinct) AS
     count(*) FILTER (translate(typed_days, ' MTWRFSU', '') != '') AS odd_days,
     count(*) FILTER (current_enrollment > max_enrollment) AS overfull
 FROM clean_records
-JOIN (SELECT site_id, term_id, count(*) AS n_distinct FROM (SELECT DISTINCT * FROM enrollment) GROUP BY ALL)
-    USING (site_id, term_id)
+JOIN (
+    SELECT site_id, term_id, count(*) AS n_distinct
+    FROM (SELECT DISTINCT * FROM enrollment) GROUP BY ALL
+) USING (site_id, term_id)
 GROUP BY ALL

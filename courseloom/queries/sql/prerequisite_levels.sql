@@ -12,7 +12,8 @@ WITH RECURSIVE cyclic AS (
     SELECT site_id, term_id, node, dst, depth + 1
     FROM walks JOIN prerequisite_paths USING (site_id, term_id) WHERE hops = 1 AND src = tip
 )
-SELECT site_id, term_id, node[1] AS subject, node[2] AS number, max(depth) AS depth, false AS on_cycle
+SELECT site_id, term_id, node[1] AS subject, node[2] AS number, max(depth) AS depth,
+    false AS on_cycle
 FROM walks GROUP BY ALL
 UNION ALL
 SELECT site_id, term_id, node[1], node[2], NULL, on_cycle FROM endless

@@ -5,7 +5,8 @@ WITH placed AS (
     SELECT *, unnest([starts, ends]) AS moment, unnest([1, -1]) AS step FROM placed
 ), pieces AS (
     SELECT *, sum(step) OVER in_order > 0 AS busy, lead(moment) OVER in_order AS next_moment
-    FROM moments WINDOW in_order AS (PARTITION BY site_id, term_id, building, room, day ORDER BY moment)
+    FROM moments
+    WINDOW in_order AS (PARTITION BY site_id, term_id, building, room, day ORDER BY moment)
 )
 SELECT site_id, term_id, building, room, count(DISTINCT (crn, sec)) AS n_sections,
     (sum(next_moment - moment) FILTER (busy))::BIGINT AS busy_seconds,

@@ -1,5 +1,6 @@
 -- uses: section_counts
-SELECT ['subject', 'term', 'site', 'all'][1 + bit_count(grouping(site_id, term_id, subject))] AS grain,
+SELECT
+    ['subject', 'term', 'site', 'all'][1 + bit_count(grouping(site_id, term_id, subject))] AS grain,
     site_id, term_id, subject, count(*) AS n_sections,
     sum(seats)::BIGINT AS seats, sum(students)::BIGINT AS students,
     sum(greatest(seats - students, 0))::BIGINT AS open_seats,

@@ -8,7 +8,8 @@ FROM (
         array_to_string([coalesce(length(v) || ':' || v, '~')
             FOR v IN [site_id::VARCHAR, term_id, subject, number, title]], '|') AS course_key,
         array_to_string([coalesce(length(v) || ':' || v, '~')
-            FOR v IN [crn::VARCHAR, sec, max_enrollment::VARCHAR, current_enrollment::VARCHAR]], '|') AS own_key,
+            FOR v IN [crn::VARCHAR, sec, max_enrollment::VARCHAR, current_enrollment::VARCHAR]],
+            '|') AS own_key,
         count(*) AS n_rows
     FROM enrollment
     GROUP BY ALL

@@ -1,8 +1,10 @@
 WITH paused AS (
-    SELECT *, epoch_us(fetched_at) - lag(epoch_us(fetched_at)) OVER (PARTITION BY site_id ORDER BY fetched_at) AS pause
+    SELECT *, epoch_us(fetched_at) - lag(epoch_us(fetched_at))
+        OVER (PARTITION BY site_id ORDER BY fetched_at) AS pause
     FROM page_captures
 ), runs AS (
-    SELECT *, count(*) FILTER (pause > 1800000000) OVER (PARTITION BY site_id ORDER BY fetched_at) AS run
+    SELECT *, count(*) FILTER (pause > 1800000000)
+        OVER (PARTITION BY site_id ORDER BY fetched_at) AS run
     FROM paused
 )
 SELECT site_id, min(fetched_at) AS started_at, max(fetched_at) AS ended_at, count(*) AS attempts,

@@ -1,7 +1,9 @@
 -- uses: section_counts
 SELECT site_id, term_id,
-    (row_number() OVER (PARTITION BY site_id, term_id
-        ORDER BY sum(students) / sum(seats) DESC, sum(students) DESC, subject, number))::INT AS place,
+    (row_number() OVER (
+        PARTITION BY site_id, term_id
+        ORDER BY sum(students) / sum(seats) DESC, sum(students) DESC, subject, number
+    ))::INT AS place,
     subject, number, sum(seats)::BIGINT AS seats, sum(students)::BIGINT AS students,
     sum(students) / sum(seats) AS fill_rate
 FROM section_counts

@@ -5,11 +5,13 @@ SELECT site_id, term_id, crn, sec,
     polled_at,
     CASE
         WHEN s.site_id IS NULL THEN 'inserted'
-        WHEN polled_at IS NULL OR p.max_enrollment = seats AND p.current_enrollment = students THEN 'unchanged'
+        WHEN polled_at IS NULL THEN 'unchanged'
+        WHEN p.max_enrollment = seats AND p.current_enrollment = students THEN 'unchanged'
         ELSE 'updated'
     END AS outcome
 FROM (
-    SELECT site_id, term_id, crn, sec, max(max_enrollment) AS seats, max(current_enrollment) AS students
+    SELECT site_id, term_id, crn, sec, max(max_enrollment) AS seats,
+        max(current_enrollment) AS students
     FROM enrollment WHERE crn IS NOT NULL AND sec IS NOT NULL GROUP BY ALL
 ) s
 FULL JOIN stream_latest_seats p USING (site_id, term_id, crn, sec)

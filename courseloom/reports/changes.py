@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courseloom.operators import enrollment_csv
-from courseloom.operators.captures import successful, with_previous_capture
+from courseloom.operators.captures import successful, with_html, with_previous_capture
 from courseloom.operators.extract import extract_course_descriptions
 from courseloom.operators.normalize import HAS_REGISTRATION, expand_blocks
 from courseloom.operators.skew import lookup_join
@@ -29,26 +29,37 @@ def csv_header_drift(csv_downloads: DataFrame, csv_lines: DataFrame) -> DataFram
 
 
 def csv_download_diff(csv_downloads: DataFrame, csv_lines: DataFrame) -> DataFrame:
-    """The sections added, dropped or changed from one accepted download of a URL to the next."""
+    """The sections added, dropped or changed from one accepted download of a URL to the next.
+
+    Meetings are compared block by block, so no section's blocks are ever gathered in one place.
+    """
     lines = materialize(enrollment_csv.bind_enrollment_columns(csv_lines).drop("line"))
     accepted = enrollment_csv.check_files(successful(csv_downloads), lines).where("reason IS NULL")
     steps = _steps(with_previous_capture(accepted, "file_id"), "file_id")
-
-    compared = lookup_join(lines, steps.selectExpr("capture AS file_id"), ["file_id"], "left_semi")
-    block = F.struct("day", "building", "room", "instructor", "start_time", "end_time")
-    blocks = expand_blocks(compared.where(HAS_REGISTRATION))
-    sections = blocks.groupBy(F.col("file_id").alias("capture"), "crn", "sec").agg(
-        F.struct(
-            F.max("max_enrollment").alias("seats"),
-            F.max("current_enrollment").alias("students"),
-            F.sort_array(F.collect_set(block)).alias("meetings"),
-        ).alias("state")
-    )
-    return _differences(sections, steps, ["crn", "sec"], gone="dropped").selectExpr(
-        *[*SITE_URL, "file_id", "previous_file_id", "crn", "sec", "change"],
-        *_old_and_new("seats", "students"),
-        "old.meetings != new.meetings AS meetings_changed",
-    )
+    records = lines.where(HAS_REGISTRATION).withColumnRenamed("file_id", "capture")
+    sides = expand_blocks(lookup_join(records, steps, ["capture"]))
+
+    section = [*SITE_URL, "file_id", "previous_file_id", "crn", "sec"]
+    block = ["day", "building", "room", "instructor", "start_time", "end_time"]
+    counts = {
+        "old_seats": "if(is_new, NULL, max_enrollment)",
+        "new_seats": "if(is_new, max_enrollment, NULL)",
+        "old_students": "if(is_new, NULL, current_enrollment)",
+        "new_students": "if(is_new, current_enrollment, NULL)",
+    }
+    facts = {**counts, "in_old": "NOT is_new", "in_new": "is_new"}
+    largest = [F.max(name).alias(name) for name in facts]
+    noted = sides.withColumns({name: F.expr(fact) for name, fact in facts.items()})
+    blocks = noted.groupBy(*section, *block).agg(*largest)
+    sections = blocks.groupBy(*section).agg(*largest, F.expr("max(in_old != in_new) AS moved"))
+    change = """CASE
+        WHEN NOT in_old THEN 'added'
+        WHEN NOT in_new THEN 'dropped'
+        WHEN moved OR NOT (old_seats <=> new_seats AND old_students <=> new_students) THEN 'changed'
+        END AS change"""
+    meetings_changed = "if(in_old AND in_new, moved, NULL) AS meetings_changed"
+    compared = sections.selectExpr(*section, change, *counts, meetings_changed)
+    return compared.where("change IS NOT NULL")
 
 
 def listing_changes(page_captures: DataFrame) -> DataFrame:
@@ -61,15 +72,22 @@ def listing_changes(page_captures: DataFrame) -> DataFrame:
     linked = with_previous_capture(digests, "page_id", "digest")
     steps = _steps(linked.where("digest IS DISTINCT FROM previous.digest"), "page_id")
 
-    compared = pages.select("page_id", "html").join(
-        steps.selectExpr("capture AS page_id"), "page_id", "left_semi"
-    )
-    entries = extract_course_descriptions(compared).where("subject != ''")
-    first = F.expr("min_by(struct(title, description), pos) AS state")
+    wanted = steps.selectExpr("capture AS page_id").distinct()
+    entries = extract_course_descriptions(with_html(wanted, page_captures)).where("subject != ''")
+    first = F.expr("min_by(struct(title, description), pos) AS entry")
     courses = entries.groupBy(F.col("page_id").alias("capture"), "subject", "number").agg(first)
-    return _differences(courses, steps, ["subject", "number"], gone="removed").selectExpr(
-        *[*SITE_URL, "page_id", "previous_page_id", "subject", "number", "change"],
-        *_old_and_new("title", "description"),
+
+    course = [*SITE_URL, "page_id", "previous_page_id", "subject", "number"]
+    sides = lookup_join(courses, steps, ["capture"]).groupBy(*course)
+    paired = sides.agg(
+        F.expr("max(if(is_new, NULL, entry)) AS old"), F.expr("max(if(is_new, entry, NULL)) AS new")
+    )
+    return paired.where("old IS DISTINCT FROM new").selectExpr(
+        *course,
+        """CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'
+            ELSE 'changed' END AS change""",
+        *["old.title AS old_title", "new.title AS new_title"],
+        *["old.description AS old_description", "new.description AS new_description"],
     )
 
 
@@ -82,17 +100,3 @@ def _steps(linked: DataFrame, id_column: str) -> DataFrame:
         *SITE_URL, id_column, f"previous.{id_column} AS previous_{id_column}", sides
     )
     return stage(steps)
-
-
-def _differences(states: DataFrame, steps: DataFrame, item: list[str], gone: str) -> DataFrame:
-    """Per step, the items whose ``state`` differs, as ``old``, ``new`` and the kind of ``change``."""
-    step = steps.drop("capture", "is_new").columns
-    sides = lookup_join(states, steps, ["capture"]).groupBy(*step, *item).agg(
-        F.expr("max(if(is_new, NULL, state)) AS old"), F.expr("max(if(is_new, state, NULL)) AS new")
-    )
-    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), gone).otherwise("changed")
-    return sides.where("old IS DISTINCT FROM new").withColumn("change", change)
-
-
-def _old_and_new(*fields: str) -> list[str]:
-    return [f"{side}.{name} AS {side}_{name}" for name in fields for side in ("old", "new")]

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courseloom.functions.text import also_offered_codes
 from courseloom.operators import graphs
 from courseloom.operators.columns import without_nulls
+from courseloom.operators.mentions import mention_graph, with_listed
 from courseloom.operators.normalize import HAS_CODE
 from courseloom.operators.skew import lookup_join, sharing_a_key
 from courseloom.operators.timetables import IS_MEETING, each_day, with_intervals
@@ -39,6 +41,21 @@ def cross_listing_groups(enrollment: DataFrame) -> DataFrame:
     )
 
 
+def declared_cross_listings(course_desc: DataFrame) -> DataFrame:
+    """The other courses that a description says it is "also offered as", and whether they agree.
+
+    ``status`` is 'mutual' if the other course says so too, 'one_sided' if it is described without
+    that, and 'unlisted' if the term has no description of it.
+    """
+    claims = materialize(mention_graph(course_desc, also_offered_codes).where("src != dst"))
+    replies = claims.selectExpr(*TERM, "dst AS src", "src AS dst", "true AS mutual")
+    checked = lookup_join(with_listed(claims, course_desc), replies, [*TERM, "src", "dst"], "left")
+    return checked.selectExpr(
+        *[*TERM, "src.*", "dst.subject AS other_subject", "dst.number AS other_number"],
+        "CASE WHEN mutual THEN 'mutual' WHEN listed THEN 'one_sided' ELSE 'unlisted' END AS status",
+    )
+
+
 def course_lineage(course_desc: DataFrame) -> DataFrame:
     """Every course with the first number of its lineage, and the size of that lineage.
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from courseloom.functions.text import prerequisite_codes
 from courseloom.operators import graphs
-from courseloom.operators.normalize import HAS_CODE
+from courseloom.operators.columns import without_nulls
+from courseloom.operators.mentions import mention_graph, with_listed
 from courseloom.operators.skew import lookup_join
 from courseloom.schemas import TERM
 
@@ -14,21 +15,37 @@ _ENDS = ["src.*", "dst.subject AS needs_subject", "dst.number AS needs_number"]
 
 def prerequisite_graph(course_desc: DataFrame) -> DataFrame:
     """Distinct edges from a course ``src`` to each ``dst`` it names; "and" and "or" are alike."""
-    mentions = course_desc.where(HAS_CODE).withColumn(
-        "code", F.explode(prerequisite_codes(F.col("description")))
-    )
-    return mentions.selectExpr(
-        *TERM,
-        "struct(subject, number) AS src",
-        "struct(substring_index(code, ' ', 1) AS subject, right(code, 4) AS number) AS dst",
-    ).distinct()
+    return mention_graph(course_desc, prerequisite_codes)
 
 
 def prerequisite_edges(course_desc: DataFrame) -> DataFrame:
     """Each course's direct prerequisites, and whether the term's catalog has them ``listed``."""
-    known = course_desc.selectExpr(*TERM, "struct(subject, number) AS dst", "true AS known")
-    marked = lookup_join(prerequisite_graph(course_desc), known.distinct(), [*TERM, "dst"], "left")
-    return marked.selectExpr(*TERM, *_ENDS, "known IS NOT NULL AS listed")
+    edges = with_listed(prerequisite_graph(course_desc), course_desc)
+    return edges.selectExpr(*TERM, *_ENDS, "listed")
+
+
+def prerequisite_availability(enrollment: DataFrame, course_desc: DataFrame) -> DataFrame:
+    """For each prerequisite of a scheduled course, when students last had the chance to take it.
+
+    ``last_offered`` is the latest earlier term in which it ran, null if there is none.
+    ``offered_alongside`` says whether it runs in the course's own term.
+    """
+    course = F.struct("subject", "number").alias("course")
+    coded = without_nulls(enrollment, "subject", "number").select(*TERM, course).distinct()
+    calendars = coded.groupBy("site_id", "course").agg(F.collect_list("term_id").alias("terms"))
+
+    def with_terms_of(edges: DataFrame, end: str) -> DataFrame:
+        own = calendars.withColumnRenamed("course", end)
+        return lookup_join(edges.drop("terms"), own, ["site_id", end], "left")
+
+    runs_now = "coalesce(array_contains(terms, term_id), false)"
+    scheduled = with_terms_of(prerequisite_graph(course_desc), "src").where(runs_now)
+    return with_terms_of(scheduled, "dst").selectExpr(
+        *TERM,
+        *_ENDS,
+        "array_max(filter(terms, term -> term < term_id)) AS last_offered",
+        f"{runs_now} AS offered_alongside",
+    )
 
 
 def prerequisite_closure(course_desc: DataFrame) -> DataFrame:

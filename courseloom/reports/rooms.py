@@ -30,16 +30,13 @@ def room_conflicts(enrollment: DataFrame) -> DataFrame:
 
     ``same_class`` marks pairs with equal times and instructor, as cross-listed courses have.
     """
-    bookings = _room_meetings(enrollment).groupBy(*ROOM, "crn", "sec", *INTERVAL).agg(
-        F.collect_set("instructor").alias("instructors")
-    )
-    overlaps = overlapping_pairs(bookings, ROOM, ["crn", "sec"]).selectExpr(
+    bookings = _room_meetings(enrollment).select(*ROOM, "crn", "sec", *INTERVAL, "instructor")
+    overlaps = overlapping_pairs(bookings.distinct(), ROOM, ["crn", "sec"]).selectExpr(
         *ROOM,
         "day_mask",
         *[f"{source} AS {name}" for name, source in SECTION_PAIR.items()],
         "least(a.ends, b.ends) - greatest(a.starts, b.starts) AS seconds",
-        """a.starts = b.starts AND a.ends = b.ends
-            AND arrays_overlap(a.instructors, b.instructors) AS same""",
+        "(a.starts = b.starts AND a.ends = b.ends AND a.instructor = b.instructor) IS TRUE AS same",
     )
     daily = overlaps.withColumn("day", each_day(F.col("day_mask")))
     return daily.groupBy(*ROOM, "day", *SECTION_PAIR).agg(

@@ -39,17 +39,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like ``materialize``, but as Parquet: readers prune columns and Spark knows the true size.
 
-    Loops need this form. A checkpoint inherits its plan's size estimate, which every join
-    multiplies, until planning spends its time on the arithmetic.
+    A small table is then broadcast without first shuffling what it is joined to. Loops need this
+    form too: a checkpoint inherits its plan's size estimate, which every join multiplies.
     """
-    return GrowingTable(rows).add(rows)
+    spark = rows.sparkSession
+    folder = new_folder(spark, "stage")
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return spark.read.schema(rows.schema.toNullable()).parquet(folder)
 
 
 class GrowingTable:
-    """A Parquet table in the shared folder to which a loop adds rows, with the schema of ``like``."""
+    """A Parquet table in the shared folder, with the schema of ``like``, that a loop adds to."""
 
     def __init__(self, like: DataFrame):
         self._spark = like.sparkSession

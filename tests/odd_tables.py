@@ -94,9 +94,17 @@ def _descriptions(dice):
     def text():
         return " ".join(dice.sample(_SENTENCES, dice.choice([0, 1, 1, 1, 2, 3])))
 
-    rows = [(*_term(dice), dice.choice(_SUBJECTS), dice.choice(_NUMBERS), text()) for _ in range(400)]
+    rows = [
+        (*_term(dice), dice.choice(_SUBJECTS), dice.choice(_NUMBERS), text()) for _ in range(400)
+    ]
     short_lived = [(*_term(dice), "HST", str(3000 + number), text()) for number in range(120)]
-    return rows + dice.sample(rows, 40) + short_lived
+    cross_listed = [
+        (1, "202409", "LAW", "1000", "Also offered as GOV 1000, LAW 1000 or GOV 20000. GOV 2000"),
+        (1, "202409", "GOV", "1000", "ALSO OFFERED AS LAW 1000. Also offered as GOV 2000"),
+        (1, "202409", "GOV", "2000", "Also offered as LAW 9999."),
+        (2, "202409", "GOV", "2000", "Also offered as GOV 1000."),
+    ]
+    return rows + dice.sample(rows, 40) + short_lived + cross_listed * 2
 
 
 def _poll(dice, poll_id):
@@ -136,7 +144,9 @@ def _crawl(dice):
                 pages += fetch(site_id, listing_page, lambda: _listing(dice))
             for *download, content in fetch(site_id, csv_url, lambda: _csv_file(dice)):
                 downloads.append(download)
-                lines += [(download[0], 9000 * place - 5, line) for place, line in enumerate(content)]
+                lines += [(download[0], 9000 * i - 5, line) for i, line in enumerate(content)]
+    # The last site's listings never arrive.
+    pages = [page for page in pages if page[1] != len(sites) or "nttitle" not in (page[5] or "")]
     return {"sites": sites, "page_captures": pages, "csv_downloads": downloads, "csv_lines": lines}
 
 

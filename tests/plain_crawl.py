@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 from functools import cache
 from html.parser import HTMLParser
+from operator import itemgetter
 
 from tests.support import stored_rows
 
@@ -72,7 +73,8 @@ class TreeBuilder(HTMLParser):
 
     def handle_data(self, data):
         children = self.current.children
-        children.append(children.pop() + data if children and isinstance(children[-1], str) else data)
+        before = children.pop() if children and isinstance(children[-1], str) else ""
+        children.append(before + data)
 
     def handle_comment(self, data):
         self.current.children.append(Node("!"))
@@ -181,23 +183,29 @@ def documents(records, described):
     for *course, crn, sec, seats, students, building, room, instructor, start, end, days in records:
         courses[tuple(course)].add((crn, sec, seats, students))
         for day in (days or "").replace(" ", "") or "X":
-            weeks[crn, sec][day].add((crn, sec, building, room, instructor, _clock(start), _clock(end)))
+            times = _clock(start), _clock(end)
+            weeks[crn, sec][day].add((crn, sec, building, room, instructor, *times))
 
     def section(crn, sec):
         week = {None: [[None] * 7]} if None in (crn, sec) else weeks[crn, sec]
         days = [
-            {"day": day, "blocks": [dict(zip(BLOCK, it)) for it in sorted(week[day], key=_nulls_first)]}
+            {
+                "day": day,
+                "blocks": [dict(zip(BLOCK, it)) for it in sorted(week[day], key=_nulls_first)],
+            }
             for day in sorted(week)
         ]
         return {"crn": crn, "sec": sec, "days": days}
 
     for (subject, number, title), members in courses.items():
-        own = [it["description"] for it in described if (it["subject"], it["number"]) == (subject, number)]
+        code = subject, number
+        own = [it["description"] for it in described if (it["subject"], it["number"]) == code]
         for text, copies in Counter(own or [""]).items():
             sections = [section(*it[:2]) for it in sorted([*members] * copies, key=_nulls_first)]
             if None in (subject, number, title):
                 sections = [{"crn": None, "sec": None, "days": []}]
-            yield dict(subject=subject, number=number, title=title, description=text, sections=sections)
+            course = dict(subject=subject, number=number, title=title)
+            yield dict(course, description=text, sections=sections)
 
 
 class PlainCrawl:
@@ -205,7 +213,7 @@ class PlainCrawl:
 
     def __init__(self, data_dir, before=None):
         def current(name, id_column):
-            rows = sorted(stored_rows(data_dir, name), key=lambda it: (it["fetched_at"], it[id_column]))
+            rows = sorted(stored_rows(data_dir, name), key=itemgetter("fetched_at", id_column))
             return {
                 (row["site_id"], row["url"]): row
                 for row in rows
@@ -218,10 +226,11 @@ class PlainCrawl:
         self.lines = defaultdict(list)
         for row in sorted(stored_rows(data_dir, "csv_lines"), key=lambda it: it["line_no"]):
             self.lines[row["file_id"]].append(row["line"])
+        link_of = itemgetter("term_id", "csv_url")
         self.terms = [
             PlainTerm(self, site, term_id, csv_url)
             for site in self.sites
-            for term_id, csv_url in {it["term_id"]: it["csv_url"] for it in self.matches(site)}.items()
+            for term_id, csv_url in dict(map(link_of, self.matches(site))).items()
         ]
         self.sound = [term for term in self.terms if term.status == "ok"]
 
@@ -263,7 +272,8 @@ class PlainTerm:
         self.listings = [crawl.catalog_page(site, term_id, it["id"]) for it in self.subjects]
         self.missing = sum(page["page_id"] is None for page in self.listings)
         self.file_id = crawl.downloads.get((site["site_id"], csv_url), {}).get("file_id")
-        self.captures = [self.file_id, *[it["page_id"] for it in (self.subject_page, *self.listings)]]
+        page_ids = [it["page_id"] for it in (self.subject_page, *self.listings)]
+        self.captures = [self.file_id, *page_ids]
         self.status, self.records = load(crawl.lines[self.file_id])
         if self.missing or self.file_id is None:
             self.status = "missing_listing" if self.missing else "missing_csv"

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from itertools import pairwise
+from operator import itemgetter
 
 import pytest
 
@@ -123,12 +124,14 @@ def test_latest_term(spark, data_dir, crawl):
 
 
 def test_match_terms(spark, data_dir, crawl):
-    expected = [{"site_id": it["site_id"], **match} for it in crawl.sites for match in crawl.matches(it)]
+    expected = [
+        {"site_id": it["site_id"], **match} for it in crawl.sites for match in crawl.matches(it)
+    ]
     assert_same_rows(pages.match_terms(spark, data_dir), expected)
 
 
 def test_export_terms(spark, data_dir, crawl):
-    expected = [{"site_id": site["site_id"], "terms": crawl.term_list(site)} for site in crawl.sites]
+    expected = [{"site_id": it["site_id"], "terms": crawl.term_list(it)} for it in crawl.sites]
     assert_same_rows(pages.export_terms(spark, data_dir), expected)
 
 
@@ -145,7 +148,8 @@ def test_resolve_manifest(spark, data_dir, crawl):
 
     for site in crawl.sites:
         want(site, "terms", crawl.catalog_page(site))
-        want(site, "index", *[crawl.page(site, url) for url in site["index_urls"] if url is not None])
+        index_urls = [url for url in site["index_urls"] if url is not None]
+        want(site, "index", *[crawl.page(site, url) for url in index_urls])
         for match in crawl.matches(site):
             download = crawl.downloads.get((site["site_id"], match["csv_url"]), {})
             wanted.add((site["site_id"], "csv", match["csv_url"], download.get("file_id")))
@@ -202,7 +206,9 @@ def test_publish_latest_term(spark, data_dir, crawl):
         {
             **pick(document, "site_id", "term_id", "subject", "number", "title", "description"),
             "n_sections": len(document["sections"]),
-            "n_blocks": sum(len(day["blocks"]) for it in document["sections"] for day in it["days"]),
+            "n_blocks": sum(
+                len(day["blocks"]) for it in document["sections"] for day in it["days"]
+            ),
         }
         for term in crawl.sound
         for document in term.documents
@@ -216,10 +222,11 @@ def test_merge_terms_into_archive(spark, data_dir, crawl):
     for site_id, term_id, *values in map(dict.values, stored_rows(data_dir, "enrollment")):
         archived[site_id, term_id].append(values)
     loaded = {tuple(term.key.values()): term.records for term in crawl.sound}
+    outcomes = {(True, True): "replaced", (False, True): "inserted", (True, False): "kept"}
     expected = [
         {
             **dict(zip(["site_id", "term_id"], key)),
-            "outcome": "kept" if key not in loaded else "replaced" if key in archived else "inserted",
+            "outcome": outcomes[key in archived, key in loaded],
             "n_rows": len(records),
             "n_crns": len({values[3] for values in records} - {None}),
             "enrolled": sum(values[6] or 0 for values in records),
@@ -248,13 +255,34 @@ def test_reconcile_titles(spark, data_dir, crawl):
     assert_same_rows(quality.reconcile_titles(spark, data_dir), expected)
 
 
+def test_term_freshness(spark, data_dir, crawl):
+    attempts = defaultdict(list)
+    for name, id_column in [("page_captures", "page_id"), ("csv_downloads", "file_id")]:
+        for row in stored_rows(data_dir, name):
+            url = id_column, row["site_id"], row["url"]
+            attempts[url].append((row["fetched_at"], row[id_column]))
+
+    expected = []
+    for term in crawl.terms:
+        used = {("page_id", it["url"], it["page_id"]) for it in (term.subject_page, *term.listings)}
+        times, n_stale = [], 0
+        for id_column, url, capture_id in {*used, ("file_id", term.csv_url, term.file_id)}:
+            own = attempts[id_column, term.key["site_id"], url]
+            times += [time for time, attempt_id in own if attempt_id == capture_id]
+            n_stale += capture_id is not None and max(own)[1] != capture_id
+        if times:
+            ages = dict(oldest_at=min(times), newest_at=max(times))
+            expected.append({**term.key, "n_captures": len(times), "n_stale": n_stale, **ages})
+    assert_same_rows(quality.term_freshness(spark, data_dir), expected)
+
+
 def test_listing_changes(spark, data_dir, captures):
     def courses(page):
         found = reversed(plain.descriptions(page["html"]))
         return {(it["subject"], it["number"]): (it["title"], it["description"]) for it in found}
 
     expected = []
-    in_time = sorted(captures, key=lambda it: [*pick(it, "site_id", "url", "fetched_at", "page_id").values()])
+    in_time = sorted(captures, key=itemgetter("site_id", "url", "fetched_at", "page_id"))
     for before, after in pairwise(in_time):
         if pick(before, "site_id", "url") != pick(after, "site_id", "url"):
             continue

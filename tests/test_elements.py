@@ -35,7 +35,11 @@ def find(html, tag):
 @pytest.mark.parametrize(
     ("html", "tag", "texts"),
     [
-        ("<select><option>a\r\n<OPTION>b<optgroup><option>c</select>d", "option", ["a\n", "b", "c"]),
+        (
+            "<select><option>a\r\n<OPTION>b<optgroup><option>c</select>d",
+            "option",
+            ["a\n", "b", "c"],
+        ),
         ("<table><td>a<td>b<tr><th>h<td><b>c</table>d", "td", ["a", "b", "c"]),
         ("<table><td>a<table><td>b</table>c<td>d", "td", ["abc", "b", "d"]),
         ("<table><td>a</div></p></span>b</td>", "td", ["ab"]),
@@ -86,11 +90,13 @@ def test_other_selectors_are_refused(spark):
 def test_the_cheap_test_lets_every_spelling_through(spark):
     spellings = [
         *["<b id=subj_id>", "<b id=subj&lowbar;id>", "<b id=&#115;ubj_id>", "<b id=subj&#X5F;id>"],
-        *["Click here", "C<!-- -->lick here", "Click <b>here", "Click&#32;here", "&#x043;lick here"],
+        *["Click here", "C<!-- -->lick here", "Click <b>here"],
+        *["Click&#32;here", "&#x043;lick here"],
     ]
     others = ["<b id=subj>", "Click there", "Chemistry &amp; Co&#8217;s"]
     holds = may_hold(F.col("html"), "#subj_id", phrases=["Click here"])
-    assert [it["html"] for it in rows_of(pages(spark, *spellings, *others).where(holds))] == spellings
+    passed = rows_of(pages(spark, *spellings, *others).where(holds))
+    assert [page["html"] for page in passed] == spellings
 
 
 def test_only_the_exact_value_none_is_dropped_and_only_from_terms(spark):
@@ -102,7 +108,8 @@ def test_only_the_exact_value_none_is_dropped_and_only_from_terms(spark):
 
 def test_descriptions_take_the_nearest_heading_of_their_own_page(spark):
     other_page = "<table class=datadisplaytable><td class=ntdefault>Alone"
-    assert sorted(values_of(extract.extract_course_descriptions(pages(spark, LISTING, other_page)))) == [
+    found = extract.extract_course_descriptions(pages(spark, LISTING, other_page))
+    assert sorted(values_of(found)) == [
         (0, 1, "", "", "", "Preamble"),
         (0, 2, "CS", "1210", "Intro", "Basics of programming."),
         (0, 3, "CS", "2990", "Topics", ""),

@@ -100,7 +100,7 @@ def test_headings_must_match_as_a_whole(spark):
 
 
 def test_descriptions_are_trimmed_but_keep_inner_spaces(spark):
-    cases = {"\n a\n\nb\t": "a  b", "\xa0　x ": "x", " \n": ""}
+    cases = {"\n a\n\nb\t": "a  b", "\xa0\u3000x ": "x", " \n": ""}
     assert_maps(spark, text.clean_description, cases)
 
 
@@ -117,7 +117,8 @@ def test_url_values_are_inserted_verbatim(spark):
     def url(term):
         return urls.catalog_page_url(F.lit("{term}?t={term}&s={subject}"), term, F.lit("{term} $1"))
 
-    assert_maps(spark, url, {"": "?t=&s={term} $1", "{subject}": "{subject}?t={subject}&s={term} $1"})
+    cases = {"": "?t=&s={term} $1", "{subject}": "{subject}?t={subject}&s={term} $1"}
+    assert_maps(spark, url, cases)
 
 
 def test_the_first_query_parameter_of_a_name_counts(spark):

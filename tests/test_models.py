@@ -17,7 +17,8 @@ from tests.support import assert_same_rows, record, rows_of, sql_rows, table
 def test_forecast_beats_the_mean_of_earlier_terms(spark, sample_dir):
     courses = rows_of(demand.forecast_course_enrollment(spark, sample_dir))
     predicted, baseline = (
-        fmean(abs(it[guess] - it["actual"]) for it in courses) for guess in ("predicted", "baseline")
+        fmean(abs(it[guess] - it["actual"]) for it in courses)
+        for guess in ("predicted", "baseline")
     )
     assert len(courses) > 500
     assert predicted < 0.7 * baseline
@@ -28,7 +29,9 @@ def test_forecast_has_every_course_of_the_newest_term(spark, data_dir):
     for it in sql_rows(data_dir, sql.statement("section_counts")):
         totals[it["site_id"], it["subject"], it["number"]][it["term_id"]] += it["students"]
     newest = max((term for terms in totals.values() for term in terms), default=None)
-    earlier = {key: [n for term, n in terms.items() if term < newest] for key, terms in totals.items()}
+    earlier = {
+        key: [n for term, n in terms.items() if term < newest] for key, terms in totals.items()
+    }
     everything = [n for counts in earlier.values() for n in counts]
     expected = [
         {
@@ -55,7 +58,10 @@ def test_full_sections_are_ranked_above_the_others(spark, sample_dir):
 
 @pytest.mark.parametrize(
     ("model", "outcome"),
-    [(forecasts.forecast_course_enrollment, "actual"), (forecasts.predict_full_sections, "is_full")],
+    [
+        (forecasts.forecast_course_enrollment, "actual"),
+        (forecasts.predict_full_sections, "is_full"),
+    ],
 )
 def test_newest_enrollment_does_not_influence_forecasts(spark, sample_dir, model, outcome):
     enrollment = read_table(spark, sample_dir, "enrollment")
@@ -110,8 +116,9 @@ def test_subjects_are_suggested_from_words_alone(spark):
 
 
 def test_no_subject_is_suggested_without_training_courses(spark):
-    suggested = subjects.suggest_course_subject(described(spark, ("ART", "1000", "Clay.")), F.lit(True))
-    assert [(it["predicted_subject"], it["confidence"]) for it in rows_of(suggested)] == [(None, None)]
+    course_desc = described(spark, ("ART", "1000", "Clay."))
+    [suggested] = rows_of(subjects.suggest_course_subject(course_desc, F.lit(True)))
+    assert (suggested["predicted_subject"], suggested["confidence"]) == (None, None)
 
 
 def test_topics_follow_subjects(spark, sample_dir):

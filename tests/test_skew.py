@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from courseloom.operators import enrollment_csv, polls, skew, timetables
+from courseloom.operators import enrollment_csv, normalize, polls, pruning, skew, timetables
 from courseloom.schemas import REGISTRATION, ROOM
 from courseloom.sources.tables import read_table
 from tests.support import assert_same_rows, final_plan, rows_of, session_settings
@@ -77,7 +77,22 @@ def test_with_previous_equals_lag(spark, odd_dir):
 
 def test_much_polled_sections_get_the_same_sequence(spark, odd_dir):
     readings = polls.usable_polls(read_table(spark, odd_dir, "seat_polls"))
-    assert_same_rows(polls.poll_sequence(readings, polls_per_task=26), polls.poll_sequence(readings))
+    partly_busy = polls.poll_sequence(readings, polls_per_task=26)
+    assert_same_rows(partly_busy, polls.poll_sequence(readings))
+
+
+def test_crowded_crns_get_the_same_blocks(spark, odd_dir):
+    enrollment = read_table(spark, odd_dir, "enrollment")
+    crowded = normalize.link_blocks(enrollment, records_per_task=3)
+    assert_same_rows(crowded, normalize.link_blocks(enrollment))
+
+
+@pytest.mark.parametrize("n_wanted", [0, 5, 2000, 200_000])
+def test_pruning_never_loses_a_wanted_row(spark, n_wanted):
+    rows = spark.range(-9, 9000).selectExpr("id % 2 AS parity", "id")
+    wanted = spark.range(n_wanted).selectExpr("nullif(id * 3 - 6, 0) AS id", "0L AS parity")
+    expected = rows.join(wanted, ["parity", "id"], "left_semi")
+    assert_same_rows(pruning.matching(rows, wanted, ["id", "parity"]), expected)
 
 
 def test_crowded_rooms_get_the_same_overlaps(spark, odd_dir):
