@@ -7,6 +7,8 @@ file has its own header and a broken quote must be reported, so lines are split
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from courseloom.functions.text import lower_ascii
+
 # A quote with something other than a comma on both sides cannot delimit a field. The pattern
 # starts at the quote, which is several times faster than trying every character before one.
 _STRAY_QUOTE = r"""(?x) "
@@ -47,7 +49,13 @@ def has_unclosed_quote(fields: Column) -> Column:
 
 def header_names(fields: Column) -> Column:
     """A header's fields, trimmed and lower-cased. A header with an unclosed quote has none."""
-    names = F.transform(fields, lambda name: F.lower(F.trim(name)))
+
+    def lower(name: Column) -> Column:
+        # Unicode's case tables take each executor seconds to load, and few headers need them.
+        is_ascii = F.length(name) == F.octet_length(name)
+        return F.when(is_ascii, lower_ascii(name)).otherwise(F.lower(name))
+
+    names = F.transform(fields, lambda name: F.trim(lower(name)))
     return F.when(has_unclosed_quote(fields), F.array()).otherwise(names)
 
 

@@ -1,8 +1,8 @@
-"""Topics across sites and subject codes, by k-means on the words of descriptions."""
+"""Topics across sites and subject codes, by spherical k-means on the words of descriptions."""
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,18 +27,22 @@ def course_topics(course_desc: DataFrame, n_topics: int = 20, seed: int = 0) ->
         return courses.select(*SITE_COURSE, F.lit(0).alias("topic"), no_words)
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts")
-    vectors = Normalizer(inputCol="counts", outputCol="features").transform(
-        counter.transform(courses)
-    )
-    model = KMeans(k=n_topics, seed=seed, maxIter=15, tol=1e-3, predictionCol="topic").fit(vectors)
-    typical = [
-        [vocabulary[i] for i in np.argsort(-centre, kind="stable")[:TOP_WORDS] if centre[i] > 0]
-        for centre in model.clusterCenters()
-    ]
+    # An angle needs a vector that is not zero, also for a text without any known word.
+    counted = counter.transform(courses).withColumn("floor", F.lit(1e-3))
+    assembler = VectorAssembler(inputCols=["counts", "floor"], outputCol="features")
+    vectors = assembler.transform(counted)
+    learner = KMeans(k=n_topics, distanceMeasure="cosine", maxIter=10, predictionCol="topic")
+    model = learner.setSeed(seed).fit(vectors)
+    typical = [_heaviest_words(centre[:-1], vocabulary) for centre in model.clusterCenters()]
     top_words = F.lit(typical).cast("array<array<string>>")[F.col("topic")]
     return model.transform(vectors).select(*SITE_COURSE, "topic", top_words.alias("top_words"))
 
 
+def _heaviest_words(weights: np.ndarray, vocabulary: list[str]) -> list[str]:
+    heaviest = np.argsort(-weights, kind="stable")[:TOP_WORDS]
+    return [vocabulary[index] for index in heaviest if weights[index] > 0]
+
+
 def _vocabulary(courses: DataFrame) -> list[str]:
     """The most common words that are neither boilerplate nor confined to one course."""
     most = max(BOILERPLATE_SHARE * courses.count(), BOILERPLATE_FLOOR)

@@ -12,16 +12,17 @@ MAX_FILTER_KEYS = 1000
 def prune(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """At least the rows whose integer ``key`` is in ``wanted``, without shuffling any.
 
-    A few keys become a filter by which Parquet skips whole row groups. More are broadcast, up to
-    a limit. Beyond it all rows are returned, and left to the join that the caller makes anyway.
+    The keys, or their range if they are many, become a filter by which Parquet skips whole row
+    groups. Up to a limit they are also broadcast. The rest is left to the caller's own join.
     """
-    keys = without_nulls(wanted, key).select(key).distinct()
-    listed = keys.limit(MAX_BROADCAST_KEYS + 1).toArrow()
-    if listed.num_rows > MAX_BROADCAST_KEYS:
-        return rows
+    keys = without_nulls(wanted, key).select(key)
+    listed = keys.distinct().limit(MAX_BROADCAST_KEYS + 1).toArrow()
     if listed.num_rows > MAX_FILTER_KEYS:
+        in_range = rows.where(F.col(key).between(*keys.agg(F.min(key), F.max(key)).first()))
+        if listed.num_rows > MAX_BROADCAST_KEYS:
+            return in_range
         few = F.broadcast(rows.sparkSession.createDataFrame(listed))
-        return rows.join(few, key, "left_semi").select(*rows.columns)
+        return in_range.join(few, key, "left_semi").select(*rows.columns)
     values = ", ".join(f"{value:d}L" for value in listed[key].to_pylist())
     return rows.where(f"`{key}` IN ({values})" if values else "false")
 

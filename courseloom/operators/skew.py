@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from courseloom.workspace import stage
 
 ROWS_PER_SHARD = 1000
+# More shards than this would only copy more rows, not even out the tasks further.
+SHARDS_PER_TASK = 8
 SLOT_SECONDS = 300
 # Heavy keys are listed by hash and weight, 16 bytes each. A longer list is not broadcast.
 MAX_BROADCAST_KEYS = 100_000
@@ -43,8 +45,9 @@ def fan_out_join(
     if crowded is None:
         return lookup_join(right, left, keys)
 
-    n_shards = F.coalesce(F.ceil(F.col("_weight") / rows_per_shard), F.lit(1))
     tasks = shuffle_width(left)
+    needed = F.coalesce(F.ceil(F.col("_weight") / rows_per_shard), F.lit(1))
+    n_shards = F.least(needed, F.lit(tasks * SHARDS_PER_TASK))
 
     def salted(rows: DataFrame, shard: Column) -> DataFrame:
         sharded = _with_weight(rows, keys, crowded).withColumn("_shard", shard)

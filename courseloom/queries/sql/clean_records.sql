@@ -6,7 +6,8 @@ SELECT * REPLACE (
 )
 FROM (
     SELECT *, days AS typed_days,
-        (trim(start_time, ' ') ~ '([01]?[0-9]|2[0-3])(:[0-5][0-9]){1,2}') IS TRUE AS start_ok,
-        (trim(end_time, ' ') ~ '([01]?[0-9]|2[0-3])(:[0-5][0-9]){1,2}') IS TRUE AS end_ok
+        ' *([01]?[0-9]|2[0-3])(:[0-5][0-9]){1,2} *' AS clock_pattern,
+        regexp_full_match(start_time, clock_pattern) IS TRUE AS start_ok,
+        regexp_full_match(end_time, clock_pattern) IS TRUE AS end_ok
     FROM enrollment
 )

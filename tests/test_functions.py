@@ -51,6 +51,11 @@ def test_splitting_of_every_short_line_and_a_very_long_one(spark):
     assert_maps(spark, split, {line: plain.split(line) for line in lines})
 
 
+def test_header_names_are_trimmed_and_lower_cased(spark):
+    cases = {' Subj ,"ÉTÉ",,\t#': ["subj", "été", "", "\t#"], 'Subj,"Title': []}
+    assert_maps(spark, lambda line: csv_text.header_names(csv_text.split_csv_line(line)), cases)
+
+
 def test_integers_are_ascii_digits_within_64_bits(spark):
     good = {" +007 ": 7, "-0": 0, "9223372036854775807": 2**63 - 1, str(-(2**63)): -(2**63)}
     bad = ["9223372036854775808", "1.0", "1e3", "1 2", "\t1", "1\n", "１", "-", " ", "1L", None]
