@@ -13,8 +13,7 @@ from tests import odd_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
-        # Many short queries finish sooner without the JVM's slower, optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
