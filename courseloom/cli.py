@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from courseloom import queries
 from courseloom.plans import archive, backfill, load, publish
 from courseloom.plans.crawl import Crawl
+from courseloom.schemas import TABLES
 from courseloom.session import get_session
+from courseloom.sinks.json_files import write_json
 from courseloom.sources.tables import read_table
 from courseloom.streaming import feeds
 
@@ -80,6 +82,12 @@ def _update_seats(spark: SparkSession, options: Namespace) -> None:
     _tally(archive.upsert_seat_counts(polls, table), "outcome")
 
 
+def _export(spark: SparkSession, options: Namespace) -> None:
+    """Export an input table as one ordered JSON array per key."""
+    table = read_table(spark, options.data, options.table)
+    write_json(table, options.out, options.split_by, options.order_by)
+
+
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job from where it last stopped."""
     job = feeds.open_job(spark, options.name, options.data, options.out)
@@ -120,6 +128,11 @@ def _parser() -> ArgumentParser:
     term.add_argument("--term", required=True)
     term.add_argument("--csv-url", required=True)
 
+    export = add("export", _export)
+    export.add_argument("table", choices=TABLES)
+    export.add_argument("--split-by", nargs="+", required=True, metavar="COLUMN")
+    export.add_argument("--order-by", nargs="+", required=True, metavar="COLUMN")
+
     stream = add("stream", _stream)
     stream.add_argument("name", choices=feeds.JOBS)
     stream.add_argument("--every", help='keep running with this interval, such as "1 minute"')

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courseloom.operators.pruning import prune
-from courseloom.operators.skew import lookup_join, shuffle_width, with_previous
+from courseloom.operators.skew import deal_out, lookup_join, with_previous
 from courseloom.schemas import SITE_URL
 
 FAILED = "http_status IS DISTINCT FROM 200"
@@ -62,4 +62,4 @@ def with_html(visits: DataFrame, page_captures: DataFrame) -> DataFrame:
     broadcast.
     """
     pages = prune(page_captures, visits, "page_id").select("page_id", "html")
-    return pages.repartition(shuffle_width(pages), "page_id").hint("merge").join(visits, "page_id")
+    return deal_out(pages, "page_id").hint("merge").join(visits, "page_id")

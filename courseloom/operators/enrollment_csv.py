@@ -15,7 +15,7 @@ from courseloom.functions.csv_text import (
 )
 from courseloom.operators.columns import compute_once
 from courseloom.operators.pruning import prune
-from courseloom.operators.skew import lookup_join, shuffle_width
+from courseloom.operators.skew import deal_out, lookup_join
 
 # The header names that the registration software writes, lower-cased, and our columns for them.
 COLUMN_OF_HEADER = {
@@ -134,7 +134,7 @@ def _split_under_header(
     copies = headers.withColumns({"width": F.size("names"), "header": header}).select(
         "file_id", F.explode("stripes").alias("stripe"), "header_no", "width", "header"
     )
-    dealt = striped.repartition(shuffle_width(lines), "file_id", "stripe")
+    dealt = deal_out(striped, "file_id", "stripe")
     joined = dealt.hint("merge").join(copies, ["file_id", "stripe"])
     marked = joined.withColumn("is_header", F.expr("line_no = header_no"))
     damage = F.when(has_unclosed_quote(F.col("fields")), "unclosed_quote").when(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from courseloom.operators import small_graphs
-from courseloom.operators.skew import fan_out_join, lookup_join, shuffle_width, split_heavy_keys
+from courseloom.operators.skew import deal_out, fan_out_join, lookup_join, split_heavy_keys
 from courseloom.workspace import GrowingTable, materialize, stage
 
 cloudpickle.register_pickle_by_value(small_graphs)
@@ -97,12 +97,16 @@ def _solve(
     by_joins: Callable[[DataFrame], DataFrame],
     results: list[str],
 ) -> DataFrame:
+    """Walk each small graph ``in_task`` and solve the others ``by_joins``.
+
+    ``results`` are expressions on an edge that give the names and types of what a walk yields.
+    """
     edges = materialize(edges.select(*graph, "src", "dst"))
     small, large = split_heavy_keys(edges, graph, edges_per_task)
     key = F.struct(*graph).alias("graph")
     schema = edges.select(key, *map(F.expr, results)).schema
     walk = small_graphs.over_sorted_batches(in_task, to_arrow_schema(schema))
-    in_order = small.repartition(shuffle_width(small), *graph).sortWithinPartitions(*graph)
+    in_order = deal_out(small, *graph).sortWithinPartitions(*graph)
     walked = in_order.select(key, "src", "dst").mapInArrow(walk, schema)
     solved = walked.select("graph.*", *schema.names[1:])
     return solved if large is None else solved.unionByName(by_joins(stage(large)))

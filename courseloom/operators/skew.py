@@ -8,6 +8,7 @@ from courseloom.workspace import stage
 ROWS_PER_SHARD = 1000
 # More shards than this would only copy more rows, not even out the tasks further.
 SHARDS_PER_TASK = 8
+TASKS_PER_CORE = 4
 SLOT_SECONDS = 300
 # Heavy keys are listed by hash and weight, 16 bytes each. A longer list is not broadcast.
 MAX_BROADCAST_KEYS = 100_000
@@ -105,6 +106,17 @@ def with_previous(
     return completed.drop("_slot", "_closing")
 
 
+def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are slow to process by ``keys``, so that every core gets a share.
+
+    Small partitions are merged only where the session is set up for many more than it has cores.
+    """
+    tasks = shuffle_width(rows)
+    if tasks > TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.repartition(*keys)
+    return rows.repartition(tasks, *keys)
+
+
 def shuffle_width(rows: DataFrame) -> int:
     """A task count for work that outweighs its bytes, which must not be coalesced by size."""
     spark = rows.sparkSession

@@ -71,6 +71,12 @@ def test_update_seats_twice(run):
     assert set(run("update-seats")) == {"unchanged"}
 
 
+def test_export(run, crawl, tmp_path):
+    run("export", "sites", "--split-by", "site_id", "--order-by", "site_name")
+    [site] = json.loads(published_text(tmp_path / "out" / "site_id=1"))
+    assert {"site_id": 1, **site} == crawl.sites[0]
+
+
 def test_stream(run, tmp_path):
     run("stream", "crawl-runs")
     assert len(list(tmp_path.glob("out/crawl-runs/runs/*/_SUCCESS"))) == 1
