@@ -104,10 +104,12 @@ def session_settings(spark, settings):
 
 
 def _frozen(value):
+    if value is None or isinstance(value, (str, int)):
+        return value
     if isinstance(value, dict):
-        return tuple((name, _frozen(item)) for name, item in value.items())
+        return tuple(value), tuple(map(_frozen, value.values()))
     if isinstance(value, list):
-        return tuple(_frozen(item) for item in value)
+        return tuple(map(_frozen, value))
     if isinstance(value, datetime):
         return value.timestamp()
     return round(value, 9) if isinstance(value, float) else value
