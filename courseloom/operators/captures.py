@@ -47,7 +47,7 @@ def capture_report(page_captures: DataFrame, csv_downloads: DataFrame) -> DataFr
 
 def with_previous_capture(captures: DataFrame, id_column: str, *carried: str) -> DataFrame:
     """Add ``previous``: id and ``carried`` columns of the capture of the same URL before."""
-    return with_previous(captures, SITE_URL, "fetched_at", id_column, [id_column, *carried])
+    return with_previous(captures, SITE_URL, ["fetched_at", id_column], [id_column, *carried])
 
 
 def resolve_manifest(manifest: DataFrame, current: DataFrame) -> DataFrame:

@@ -17,7 +17,10 @@ from courseloom.operators.normalize import (
     with_clean_times,
 )
 from courseloom.operators.skew import lookup_join
-from courseloom.schemas import BLOCK_FIELDS, COURSE, COURSE_CODE, REGISTRATION, TERM
+from courseloom.schemas import BLOCK_FIELDS, COURSE, REGISTRATION, TERM
+
+# Inside a struct, nulls equal each other. Descriptions have none, so such a course only finds ''.
+_CODE = "struct(subject, number) AS code"
 
 
 def build_catalog(enrollment: DataFrame, course_desc: DataFrame) -> DataFrame:
@@ -27,7 +30,7 @@ def build_catalog(enrollment: DataFrame, course_desc: DataFrame) -> DataFrame:
     lists each section k times.
     """
     courses = nest_sections(distinct_sections(enrollment), meeting_patterns(enrollment))
-    return describe_courses(courses, course_desc)
+    return describe_courses(courses, description_counts(enrollment, course_desc))
 
 
 def meeting_patterns(enrollment: DataFrame) -> DataFrame:
@@ -67,10 +70,28 @@ def nest_sections(sections: DataFrame, patterns: DataFrame) -> DataFrame:
     return joined.groupBy(*COURSE).agg(F.sort_array(F.collect_list(section)).alias("sections"))
 
 
-def describe_courses(courses: DataFrame, course_desc: DataFrame) -> DataFrame:
-    """Turn the rows of ``nest_sections`` into finished documents."""
-    texts = course_desc.groupBy(*COURSE_CODE, "description").agg(F.count("*").alias("copies"))
-    copies = F.coalesce(F.col("copies").cast("int"), F.lit(1))
+def description_counts(enrollment: DataFrame, course_desc: DataFrame) -> DataFrame:
+    """Each course ``code``'s distinct descriptions with their ``copies``; one '' if it has none.
+
+    Every description is also counted under a null text. Scheduled courses add nothing to that
+    total but make sure it exists, so where it is 0 the course is undescribed.
+    """
+    under_both = "explode(array(description, NULL)) AS description"
+    scraped = course_desc.selectExpr(*TERM, _CODE, under_both, "1 AS n")
+    scheduled = enrollment.selectExpr(*TERM, _CODE, "NULL AS description", "0 AS n")
+    texts = scraped.unionByName(scheduled).groupBy(*TERM, "code", "description")
+    counted = texts.agg(F.sum("n").alias("n")).where("description IS NOT NULL OR n = 0")
+    return counted.selectExpr(
+        *TERM, "code", "coalesce(description, '') AS description", "int(greatest(n, 1)) AS copies"
+    )
+
+
+def describe_courses(courses: DataFrame, texts: DataFrame) -> DataFrame:
+    """Turn the rows of ``nest_sections`` into documents, one per row of ``description_counts``.
+
+    Every course has a text, so the join is an inner one, which Spark can split on either side.
+    """
+    copies = F.col("copies")
 
     def published(section: Column) -> Column:
         days = _timetable(section["patterns"]).alias("days")
@@ -83,7 +104,7 @@ def describe_courses(courses: DataFrame, course_desc: DataFrame) -> DataFrame:
         *["subject", "number", "title", "description"],
         sections.otherwise(_placeholder("id", "crn", "sec", days=F.array())).alias("sections"),
     )
-    described = lookup_join(courses, texts, COURSE_CODE, "left").fillna({"description": ""})
+    described = lookup_join(courses.selectExpr("*", _CODE), texts, [*TERM, "code"])
     return described.select(*TERM, course.alias("course"))
 
 

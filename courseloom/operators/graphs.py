@@ -45,17 +45,18 @@ def chain_depths(
     """
 
     def by_joins(large: DataFrame) -> DataFrame:
-        peeled, endless = _peel(large, graph)
-        facts = (
-            _nodes(large, graph)
-            .withColumn("depth", F.lit(0))
-            .unionByName(peeled)
-            .unionByName(endless.selectExpr(*graph, "src AS node"), allowMissingColumns=True)
-            .unionByName(_cycle_members(endless, graph), allowMissingColumns=True)
-        )
+        peeled, rest, n_passes = _peel(large, graph, edges_per_task)
+        if rest.count() <= edges_per_task:
+            walked = chain_depths(rest, graph, edges_per_task)
+            deeper = walked.withColumn("depth", F.col("depth") + n_passes)
+        else:
+            endless = rest.selectExpr(*graph, "src AS node")
+            deeper = endless.unionByName(_cycle_members(rest, graph), allowMissingColumns=True)
+        shallow = _nodes(large, graph).withColumn("depth", F.lit(0)).unionByName(peeled)
+        facts = shallow.unionByName(deeper, allowMissingColumns=True)
         return facts.groupBy(*graph, "node").agg(
             F.expr("CASE WHEN count(depth) = count(*) THEN max(depth) END AS depth"),
-            F.expr("count(on_cycle) > 0 AS on_cycle"),
+            F.expr("count_if(on_cycle) > 0 AS on_cycle"),
         )
 
     results = ["src AS node", "int(NULL) AS depth", "boolean(NULL) AS on_cycle"]
@@ -170,21 +171,22 @@ def _smallest_reachable(edges: DataFrame, graph: list[str], symmetric: bool = Fa
             return labels.drop("former")
 
 
-def _peel(edges: DataFrame, graph: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Strip the edges into dead ends until there are none.
+def _peel(edges: DataFrame, graph: list[str], few: int) -> tuple[DataFrame, DataFrame, int]:
+    """Strip the edges into dead ends, until ``few`` edges remain or all lead to a cycle.
 
-    Returns each stripped edge's source ``node`` with the number of its pass as ``depth``, and
-    the edges that remain, which all lead to a cycle.
+    Returns each stripped edge's source ``node`` with the number of its pass as ``depth``, the
+    edges that remain, and the number of passes.
     """
     passes = GrowingTable(edges.selectExpr("*", "true AS waits", "0 AS depth"))
     for depth in count(1):
         busy = edges.selectExpr(*graph, "src AS dst", "true AS waits").distinct()
         marked = lookup_join(edges, busy, [*graph, "dst"], "left")
         marked = passes.add(marked.withColumn("depth", F.lit(depth)))
-        if marked.where("waits IS NULL").isEmpty():
-            break
         edges = marked.where("waits").select(*edges.columns)
-    return passes.read().where("waits IS NULL").selectExpr(*graph, "src AS node", "depth"), edges
+        n_before, n_left = marked.agg(F.count("*"), F.count("waits")).first()
+        if n_left <= few or n_left == n_before:
+            stripped = passes.read().where("waits IS NULL")
+            return stripped.selectExpr(*graph, "src AS node", "depth"), edges, depth
 
 
 def _cycle_members(edges: DataFrame, graph: list[str]) -> DataFrame:

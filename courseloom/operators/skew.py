@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courseloom.workspace import stage
+from courseloom.workspace import materialize, stage
 
 ROWS_PER_SHARD = 1000
-# More shards than this would only copy more rows, not even out the tasks further.
+# Shards are hashed to tasks, so it takes a few per task to even out the load.
 SHARDS_PER_TASK = 8
 TASKS_PER_CORE = 4
-SLOT_SECONDS = 300
+ROWS_PER_WINDOW = 100_000
 # Heavy keys are listed by hash and weight, 16 bytes each. A longer list is not broadcast.
 MAX_BROADCAST_KEYS = 100_000
 
@@ -86,24 +86,36 @@ def sharing_a_key(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def with_previous(
-    rows: DataFrame, keys: list[str], time: str, tiebreak: str, carried: list[str]
+    rows: DataFrame,
+    keys: list[str],
+    order: list[str],
+    carried: list[str],
+    rows_per_window: int = ROWS_PER_WINDOW,
 ) -> DataFrame:
-    """Add ``previous``: the ``carried`` columns of the key's row before, null for its first.
+    """The distinct rows, each with ``previous``: the ``carried`` columns of its key's row before.
 
-    This is ``lag``, without one task sorting a key's whole history. Rows look back within their
-    own few minutes; only the rows that open such a slot meet, to look at the slot before.
+    This is ``lag``, without one task sorting a hot key's whole history. Such a key is cut into
+    ranges, and each range learns how the one before it ends.
     """
     value = F.struct(*carried)
-    slotted = rows.withColumn("_slot", F.floor(F.unix_seconds(time) / SLOT_SECONDS))
-    in_slot = Window.partitionBy(*keys, "_slot").orderBy(time, tiebreak)
-    whole_slot = in_slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    linked = slotted.withColumns(
-        {"previous": F.lag(value).over(in_slot), "_closing": F.last(value).over(whole_slot)}
+    light, heavy = split_heavy_keys(rows, keys, rows_per_window)
+    in_key = F.lag(value).over(Window.partitionBy(*keys).orderBy(*order))
+    linked = light.repartition(*keys).distinct().withColumn("previous", in_key)
+    if heavy is None:
+        return linked
+
+    part = [*keys, "_range"]
+    n_ranges = shuffle_width(rows) * SHARDS_PER_TASK
+    ranged = heavy.distinct().repartitionByRange(n_ranges, *keys, *order)
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
+    ends = ranged.groupBy(*part).agg(F.max_by(value, F.struct(*order)).alias("_end"))
+    handed_on = ends.withColumn(
+        "_end", F.lag("_end").over(Window.partitionBy(*keys).orderBy("_range"))
     )
-    unless_opening = F.when(F.isnotnull("previous"), F.col("_slot"))
-    across_slots = F.lag("_closing").over(Window.partitionBy(*keys, unless_opening).orderBy(time))
-    completed = linked.withColumn("previous", F.coalesce("previous", across_slots))
-    return completed.drop("_slot", "_closing")
+    in_range = F.lag(value).over(Window.partitionBy(*part).orderBy(*order))
+    joined = lookup_join(ranged, stage(handed_on), part, null_safe=True)
+    completed = joined.withColumn("previous", F.coalesce(in_range, "_end"))
+    return linked.unionByName(completed.drop("_range", "_end"))
 
 
 def deal_out(rows: DataFrame, *keys: str) -> DataFrame:

@@ -63,7 +63,8 @@ def test_connected_components(edges, edges_per_task):
     assert_same_rows(graphs.connected_components(edges, ["name"], edges_per_task), expected)
 
 
-@both_ways
+# With the middle limit, "tangle" is peeled by joins until its rest fits in a task.
+@pytest.mark.parametrize("edges_per_task", [1000, len(GRAPHS["tangle"]) - 1, 3])
 def test_chain_depths(edges, edges_per_task):
     @cache
     def depth(name, node):

@@ -26,7 +26,7 @@ def test_no_python_no_product_and_no_single_task(spark, odd_dir, name):
 def test_a_filter_on_the_catalog_reaches_every_scan(spark, odd_dir):
     plan = final_plan(catalog.build_catalog(spark, odd_dir).where("site_id = 2"))
     scans = re.findall("FileScan.*", plan)
-    assert len(scans) == 3
+    assert len(scans) == 4
     assert all("EqualTo(site_id,2)" in scan for scan in scans)
 
 

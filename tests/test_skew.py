@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from courseloom.operators import enrollment_csv, normalize, polls, pruning, skew, timetables
+from courseloom.operators import enrollment_csv, normalize, pruning, skew, timetables
 from courseloom.schemas import REGISTRATION, ROOM
 from courseloom.sources.tables import read_table
 from tests.support import assert_same_rows, final_plan, rows_of, session_settings
@@ -66,19 +66,23 @@ def test_heavy_keys_are_split_off_and_null_is_a_key(spark, heavy_key_list):
     assert skew.split_heavy_keys(rows, ["key"], 600) == (rows, None)
 
 
-def test_with_previous_equals_lag(spark, odd_dir):
-    readings = read_table(spark, odd_dir, "seat_polls").distinct()
-    in_time = Window.partitionBy(*REGISTRATION).orderBy("polled_at", "poll_id")
+@pytest.mark.parametrize("rows_per_window", [1, 26, 1000])
+def test_with_previous_equals_lag(spark, odd_dir, rows_per_window):
+    readings, order = read_table(spark, odd_dir, "seat_polls"), ["polled_at", "poll_id"]
+    previous = F.lag(F.struct("max_enrollment")).over(
+        Window.partitionBy(*REGISTRATION).orderBy(*order)
+    )
     assert_same_rows(
-        skew.with_previous(readings, REGISTRATION, "polled_at", "poll_id", ["max_enrollment"]),
-        readings.withColumn("previous", F.lag(F.struct("max_enrollment")).over(in_time)),
+        skew.with_previous(readings, REGISTRATION, order, ["max_enrollment"], rows_per_window),
+        readings.distinct().withColumn("previous", previous),
     )
 
 
-def test_much_polled_sections_get_the_same_sequence(spark, odd_dir):
-    readings = polls.usable_polls(read_table(spark, odd_dir, "seat_polls"))
-    partly_busy = polls.poll_sequence(readings, polls_per_task=26)
-    assert_same_rows(partly_busy, polls.poll_sequence(readings))
+def test_with_previous_spreads_a_key_whose_rows_share_one_instant(spark):
+    rows = spark.range(150_000).selectExpr("0 AS key", "0 AS time", "id")
+    linked = skew.with_previous(rows, ["key"], ["time", "id"], ["id"])
+    assert linked.where("previous.id = id - 1").count() == 149_999
+    assert largest_task_share(linked) < 0.6
 
 
 def test_crowded_crns_get_the_same_blocks(spark, odd_dir):
