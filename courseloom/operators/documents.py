@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courseloom.functions.meetings import clean_days
+from courseloom.operators.columns import without_nulls
 from courseloom.operators.normalize import (
     HAS_COURSE_KEY,
     HAS_REGISTRATION,
@@ -77,7 +78,8 @@ def description_counts(enrollment: DataFrame, course_desc: DataFrame) -> DataFra
     total but make sure it exists, so where it is 0 the course is undescribed.
     """
     under_both = "explode(array(description, NULL)) AS description"
-    scraped = course_desc.selectExpr(*TERM, _CODE, under_both, "1 AS n")
+    complete = without_nulls(course_desc, "subject", "number", "description")
+    scraped = complete.selectExpr(*TERM, _CODE, under_both, "1 AS n")
     scheduled = enrollment.selectExpr(*TERM, _CODE, "NULL AS description", "0 AS n")
     texts = scraped.unionByName(scheduled).groupBy(*TERM, "code", "description")
     counted = texts.agg(F.sum("n").alias("n")).where("description IS NOT NULL OR n = 0")

@@ -8,8 +8,9 @@ import pytest
 
 from courseloom import cli
 from courseloom.plans import load
+from courseloom.queries import sql
 from tests.plain_crawl import PlainCrawl
-from tests.support import assert_same_rows, published_text
+from tests.support import assert_same_rows, published_text, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +67,22 @@ def test_load_reports_what_it_leaves_out(run, spark, crawl, tmp_path):
     )
 
 
+def test_backfill_twice(run, tmp_path):
+    assert run("backfill") == {"published": len(list(tmp_path.glob("out/catalog/*/term_id=*")))}
+    assert run("backfill") == {"published": 0}
+
+
+def test_quarantine(run, odd_dir):
+    bad_lines = sql_rows(odd_dir, sql.statement("quarantine_csv_lines"))
+    assert run("quarantine") == Counter(line["reason"] for line in bad_lines)
+
+
+def test_merge(run, crawl):
+    outcomes = Counter(run("merge"))
+    loaded = [term for term in crawl.sound if term.records]
+    assert outcomes["inserted"] + outcomes["replaced"] == len(loaded)
+
+
 def test_update_seats_twice(run):
     assert set(run("update-seats")) == {"inserted", "updated", "unchanged"}
     assert set(run("update-seats")) == {"unchanged"}
