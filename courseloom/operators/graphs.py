@@ -30,12 +30,20 @@ def connected_components(
     """Each ``node`` with ``label``, the smallest node connected to it in either direction."""
 
     def by_joins(large: DataFrame) -> DataFrame:
-        return _smallest_reachable(large.unionByName(_reversed(large)), graph, symmetric=True)
+        return components_by_joins(large, graph)
 
     results = ["src AS node", "src AS label"]
     return _solve(edges, graph, edges_per_task, small_graphs.component_labels, by_joins, results)
 
 
+def components_by_joins(edges: DataFrame, graph: list[str]) -> DataFrame:
+    """``connected_components`` for graphs that are large as a rule. Nodes may be of any type.
+
+    ``edges`` is read repeatedly: keep it cheap.
+    """
+    return _smallest_reachable(edges.unionByName(_reversed(edges)), graph, symmetric=True)
+
+
 def chain_depths(
     edges: DataFrame, graph: list[str], edges_per_task: int = EDGES_PER_TASK
 ) -> DataFrame:

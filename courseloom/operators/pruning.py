@@ -1,26 +1,36 @@
-"""Reading little of a large table when a run or a streaming batch needs only a few of its keys."""
+"""Reading and shuffling little of a large table when a job needs only some of its keys."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courseloom.operators.columns import without_nulls
 from courseloom.operators.skew import MAX_BROADCAST_KEYS, lookup_join
+from courseloom.workspace import materialize
 
 MAX_FILTER_KEYS = 1000
+# A Bloom filter is a table of 64-bit words. Four keys to a word let one stranger in 200 through.
+KEYS_PER_WORD = 4
+BITS_PER_KEY = 4
+MAX_BLOOM_WORDS = 1 << 22
 
 
-def prune(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def prune(
+    rows: DataFrame, wanted: DataFrame, key: str, max_listed: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
     """At least the rows whose integer ``key`` is in ``wanted``, without shuffling any.
 
     The keys, or their range if they are many, become a filter by which Parquet skips whole row
-    groups. Up to a limit they are also broadcast. The rest is left to the caller's own join.
+    groups. Up to ``max_listed`` they are also broadcast, and beyond that their Bloom filter is.
+    The rest is left to the caller's own join.
     """
     keys = without_nulls(wanted, key).select(key)
-    listed = keys.distinct().limit(MAX_BROADCAST_KEYS + 1).toArrow()
-    if listed.num_rows > MAX_FILTER_KEYS:
+    listed = keys.distinct().limit(max_listed + 1).toArrow()
+    if listed.num_rows > min(MAX_FILTER_KEYS, max_listed):
         in_range = rows.where(F.col(key).between(*keys.agg(F.min(key), F.max(key)).first()))
-        if listed.num_rows > MAX_BROADCAST_KEYS:
-            return in_range
+        if listed.num_rows > max_listed:
+            return sift(in_range, keys, [key])[0]
         few = F.broadcast(rows.sparkSession.createDataFrame(listed))
         return in_range.join(few, key, "left_semi").select(*rows.columns)
     values = ", ".join(f"{value:d}L" for value in listed[key].to_pylist())
@@ -30,3 +40,37 @@ def prune(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 def matching(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
     """Exactly the rows whose ``keys`` are in ``wanted``, pruned by the first of them."""
     return lookup_join(prune(rows, wanted, keys[0]), wanted, keys, "left_semi")
+
+
+def sift(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``keys`` may be in ``wanted``, and those whose keys surely are not.
+
+    Neither part is shuffled: a Bloom filter of at most ``MAX_BLOOM_WORDS`` rows is broadcast. With
+    more keys than that suits, the first part only grows. Nulls match. ``wanted`` is read twice.
+    """
+    n_words = min(wanted.count() // KEYS_PER_WORD + 1, MAX_BLOOM_WORDS)
+    digest = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    slot = F.shiftrightunsigned(digest, 6 * BITS_PER_KEY) % n_words
+    bits = _bits_in_word(digest)
+    words = materialize(wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_word")))
+    is_set = (slot == words["_slot"]) & (words["_word"].bitwiseAND(bits) == bits)
+    bloom = F.broadcast(words)
+    return rows.join(bloom, is_set, "left_semi"), rows.join(bloom, is_set, "left_anti")
+
+
+def sparse_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+    """A null-safe left join that shuffles only the ``rows`` that may find a match.
+
+    It pays where rows are wide and most have none. Both sides are read repeatedly.
+    """
+    likely, others = sift(rows, lookup, keys)
+    joined = lookup_join(likely, lookup, keys, "left", null_safe=True)
+    return joined.unionByName(others, allowMissingColumns=True)
+
+
+def _bits_in_word(digest: Column) -> Column:
+    """A word with the bits that successive groups of six bits of ``digest`` name."""
+    single_bits = F.expr("transform(sequence(0, 63), bit -> shiftleft(1L, bit))")
+    places = [F.shiftright(digest, 6 * group).bitwiseAND(63) for group in range(BITS_PER_KEY)]
+    bits = [single_bits[place.cast("int")] for place in places]
+    return reduce(lambda word, bit: word.bitwiseOR(bit), bits)
