@@ -6,14 +6,23 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from courseloom import queries
-from courseloom.plans import archive, backfill, load, publish
+from courseloom.plans import archive, backfill, compact, hosting, load, publish, raw_files
 from courseloom.plans.crawl import Crawl
 from courseloom.schemas import TABLES
 from courseloom.session import get_session
-from courseloom.sinks.json_files import write_json
+from courseloom.sinks.json_files import FORMATS, write_json
 from courseloom.sources.tables import read_table
 from courseloom.streaming import feeds
 
+_SHARED_OPTIONS = {
+    "--sites": {"type": int, "nargs": "+", "help": "only these site ids"},
+    "--format": {
+        "choices": FORMATS,
+        "default": "array",
+        "help": "one JSON array per key (the default), JSON Lines, or lines only for large keys",
+    },
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Master, resources and ``spark.checkpoint.dir`` come from spark-submit."""
@@ -27,12 +36,26 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Publish term lists, subject lists and catalogs from a crawl."""
-    _tally(publish.publish_all_terms(_crawl(spark, options), options.out), "status")
+    _tally(publish.publish_all_terms(_crawl(spark, options), options.out, options.format), "status")
+
+
+def _publish_files(spark: SparkSession, options: Namespace) -> None:
+    """Publish everything from a folder of captured HTML and CSV files with an index."""
+    sites = read_table(spark, options.data, "sites")
+    sites = sites.where(sites["site_id"].isin(options.sites)) if options.sites else sites
+    report = raw_files.publish_from_files(sites, options.captures, options.out, options.format)
+    _tally(report, "status")
+
+
+def _publish_static(spark: SparkSession, options: Namespace) -> None:
+    """Publish under fixed file names, with an index per site, for static hosting."""
+    _tally(hosting.publish_for_hosting(_crawl(spark, options), options.out), "status")
 
 
 def _publish_latest(spark: SparkSession, options: Namespace) -> None:
     """Publish only the term that each site lists first."""
-    _tally(publish.publish_latest_terms(_crawl(spark, options), options.out), "status")
+    verdicts = publish.publish_latest_terms(_crawl(spark, options), options.out, options.format)
+    _tally(verdicts, "status")
 
 
 def _publish_term(spark: SparkSession, options: Namespace) -> None:
@@ -40,18 +63,19 @@ def _publish_term(spark: SparkSession, options: Namespace) -> None:
     term = [(options.site, options.term, options.csv_url)]
     terms = spark.createDataFrame(term, "site_id bigint, term_id string, csv_url string")
     crawl = Crawl.read(spark, options.data).of_sites([options.site])
-    _tally(publish.publish_terms(crawl, terms, options.out), "status")
+    _tally(publish.publish_terms(crawl, terms, options.out, options.format), "status")
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Publish again only the terms whose captures have changed."""
-    _tally(publish.refresh_changed_terms(_crawl(spark, options), options.out), "outcome")
+    outcomes = publish.refresh_changed_terms(_crawl(spark, options), options.out, options.format)
+    _tally(outcomes, "outcome")
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Publish the archived terms that no earlier run has finished."""
     tables = [read_table(spark, options.data, name) for name in ("enrollment", "course_desc")]
-    print(f"published: {backfill.backfill_catalogs(*tables, options.out)}")
+    print(f"published: {backfill.backfill_catalogs(*tables, options.out, options.format)}")
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
@@ -63,6 +87,17 @@ def _load(spark: SparkSession, options: Namespace) -> None:
     _tally(load.rejected_files_table(spark, options.out).read(), "reason")
 
 
+def _load_multiline(spark: SparkSession, options: Namespace) -> None:
+    """Store the records of all downloads, letting quoted fields span lines."""
+    lines = read_table(spark, options.data, "csv_lines")
+    _tally(load.load_multiline_csv(lines, options.out), "status")
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Copy the crawl's tables without unchanged refetches and overcome failures."""
+    _tally(compact.compact_captures(Crawl.read(spark, options.data), options.out), "role")
+
+
 def _quarantine(spark: SparkSession, options: Namespace) -> None:
     """Store every CSV line that makes a download unloadable."""
     lines = read_table(spark, options.data, "csv_lines")
@@ -83,9 +118,10 @@ def _update_seats(spark: SparkSession, options: Namespace) -> None:
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
-    """Export an input table as one ordered JSON array per key."""
+    """Export an input table as ordered JSON, in a folder per key."""
     table = read_table(spark, options.data, options.table)
-    write_json(table, options.out, options.split_by, options.order_by)
+    keys, order = options.split_by, options.order_by
+    _tally(write_json(table, options.out, keys, order, json_format=options.format), "format")
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -104,31 +140,35 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     commands.add_parser("list", help="List the ready-made queries.")
 
-    def add(name: str, run: Callable) -> ArgumentParser:
+    def add(name: str, run: Callable, *shared_options: str) -> ArgumentParser:
         command = commands.add_parser(name, help=_summary(run), description=_summary(run))
         command.add_argument("--data", required=True, help="folder of the input tables")
         command.add_argument("--out", required=True, help="destination folder")
+        for option in shared_options:
+            command.add_argument(option, **_SHARED_OPTIONS[option])
         command.set_defaults(run=run)
         return command
 
-    for command in [
-        add("publish", _publish),
-        add("publish-latest", _publish_latest),
-        add("refresh", _refresh),
-        add("load", _load),
-        add("merge", _merge),
-    ]:
-        command.add_argument("--sites", type=int, nargs="+", help="only these site ids")
-    add("backfill", _backfill)
+    add("publish", _publish, "--sites", "--format")
+    add("publish-latest", _publish_latest, "--sites", "--format")
+    add("publish-static", _publish_static, "--sites")
+    files = add("publish-files", _publish_files, "--sites", "--format")
+    files.add_argument("--captures", required=True, help="folder of pages/, csv/ and index.parquet")
+    add("refresh", _refresh, "--sites", "--format")
+    add("backfill", _backfill, "--format")
+    add("load", _load, "--sites")
+    add("load-multiline", _load_multiline)
+    add("merge", _merge, "--sites")
+    add("compact", _compact)
     add("quarantine", _quarantine)
     add("update-seats", _update_seats)
 
-    term = add("publish-term", _publish_term)
+    term = add("publish-term", _publish_term, "--format")
     term.add_argument("--site", type=int, required=True)
     term.add_argument("--term", required=True)
     term.add_argument("--csv-url", required=True)
 
-    export = add("export", _export)
+    export = add("export", _export, "--format")
     export.add_argument("table", choices=TABLES)
     export.add_argument("--split-by", nargs="+", required=True, metavar="COLUMN")
     export.add_argument("--order-by", nargs="+", required=True, metavar="COLUMN")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from courseloom.functions.text import lower_ascii
 
 # A quote with something other than a comma on both sides cannot delimit a field. The pattern
-# starts at the quote, which is several times faster than trying every character before one.
+# starts at the quote, which is about a third faster than trying every character before one.
 _STRAY_QUOTE = r"""(?x) "
     (?<= [^,]" )                  # after something other than a comma
     (?<! \G" )                    # that is not the right neighbour of the last stray quote

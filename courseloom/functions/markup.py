@@ -1,11 +1,14 @@
 """Finding elements in one page of loose HTML; the helper behind ``functions.elements``.
 
 It knows the browser rules that registrar pages lean on: omitted end tags, caseless names,
-entities, comments and scripts. It does not move misplaced table content or reopen misnested
-formatting, as a full browser would.
+entities, comments, scripts and inline SVG. It ends misnested formatting where a browser does, but
+does not reopen it or move misplaced table content. Time is linear in the size of the page.
 """
 
 import re
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from html import unescape
 from html.entities import html5
 
@@ -22,6 +25,13 @@ _BLOCKS = _HEADINGS | {
 _CELLS = {"td", "th", "caption"}
 _SCOPES = _CELLS | {"table", "select", "object", "button"}
 _ROW_GROUPS = ("tbody", "thead", "tfoot")
+_FORMATTING = {*"a b big code em font i nobr s small strike strong tt u".split()}
+_FOREIGN = {"svg", "math"}
+_HTML_IN_FOREIGN = {*"desc foreignobject title mi mn mo ms mtext".split()}
+_LEAVES_FOREIGN = _HEADINGS | {
+    *"b big blockquote body br center code dd div dl dt em embed head hr i img li menu".split(),
+    *"meta nobr ol p pre ruby s small span strike strong sub sup table tt u ul var".split(),
+}
 
 # What must be open between a table and each of its parts. The first of a group is implied.
 _TABLE_PARENTS = {
@@ -38,7 +48,7 @@ _ENDS = {
     **dict.fromkeys(["dd", "dt"], ({"dd", "dt"}, _ITEM_SCOPES)),
     **dict.fromkeys(["option", "optgroup"], ({"option"}, _SCOPES)),
     **dict.fromkeys(["input", "select"], ({"select"}, _SCOPES)),
-    **{f"/{tag}": ({tag}, _SCOPES) for tag in _BLOCKS | _SCOPES | {"a"}},
+    **{f"/{tag}": ({tag}, _SCOPES) for tag in _BLOCKS | _SCOPES},
     **{f"/{tag}": ({tag}, {"table"}) for tag in [*_TABLE_PARENTS, "table"]},
     **{f"/{tag}": (_HEADINGS, _SCOPES) for tag in _HEADINGS},
     "/li": ({"li"}, _SCOPES | {"ol", "ul"}),
@@ -47,14 +57,19 @@ _INLINE_SCOPES = _SCOPES | _BLOCKS
 _HAS_RULES = {*_ENDS, *_TABLE_PARENTS, *_BLOCKS}
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
-_TOKEN = re.compile(
-    rf"""((?:[^<]++|<(?![a-z!?/]))*+)                                       # text, and then
-    (?: <({_RAW_TEXT})(?=[\s/>])({_ATTRIBUTES})>(.*?)(?=</\2[\s/>]|\Z)      # a script or the like,
-      | <(/?[a-z][^\s/>]*+)({_ATTRIBUTES})>                                 # a tag,
-      | <!--(?:-?>|.*?--!?>|.*) | <[!?/][^>]*+>                             # a comment
-      | .* )                                                                # or a cut-off end""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+_TOKEN, _FOREIGN_TOKEN = (
+    re.compile(
+        rf"""((?:[^<]++|<(?![a-z!?/]))*+)                                   # text, and then
+        (?: <({raw_tags})(?=[\s/>])({_ATTRIBUTES})>(.*?)(?=</\2[\s/>]|\Z)   # a script or the like,
+          | <(/?[a-z][^\s/>]*+)({_ATTRIBUTES})>                             # a tag,
+          | <!--(?:-?>|.*?--!?>|.*) | <[!?/][^>]*+>                         # a comment
+          | .* )                                                            # or a cut-off end""",
+        re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    )
+    for raw_tags in (_RAW_TEXT, "(?!)")
 )
+_FOREIGN_START = re.compile("<(?:svg|math)", re.IGNORECASE)
+_NUMERIC_REFERENCE = re.compile("&#([0-9]+|[xX][0-9A-Fa-f]+);?")
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#\w+;?|[A-Za-z0-9]+[;=]?)", re.ASCII)
 
@@ -66,11 +81,14 @@ class _Outline:
         texts = self.texts = []
         starts = self.starts = []
         ends = self.ends = {}
-        opened = self._opened = [("root", -1)]
-        tokens = _TOKEN.findall(html.replace("\r\n", "\n").replace("\r", "\n"))
+        # The open elements from the outermost, as (index, tag), and their indexes by tag.
+        opened = self._opened = [(-1, "")]
+        open_by_tag = self._open_by_tag = defaultdict(list)
+        html = html.replace("\r\n", "\n").replace("\r", "\n")
+        tokens = self._mixed_tokens(html) if _FOREIGN_START.search(html) else _TOKEN.findall(html)
         for text, raw_tag, raw_attributes, raw_text, tag, attributes in tokens:
             if text:
-                texts.append(unescape(text) if "&" in text else text)
+                texts.append(_decode(text) if "&" in text else text)
             tag = (tag or raw_tag).lower()
             if tag[:1] != "/":
                 if tag in _HAS_RULES and not self._make_room(tag):
@@ -80,13 +98,14 @@ class _Outline:
                 if tag in _CHILDLESS:
                     ends[index] = (index + 1, len(texts))
                 else:
-                    opened.append((tag, index))
+                    opened.append((index, tag))
+                    open_by_tag[tag].append(index)
                 if raw_text:
-                    texts.append(unescape(raw_text) if tag in ("title", "textarea") else raw_text)
+                    texts.append(_decode(raw_text) if tag in ("title", "textarea") else raw_text)
             elif tag in _NEVER_ENDED:
                 continue
-            elif tag[1:] == opened[-1][0]:
-                ends[opened.pop()[1]] = (len(starts), len(texts))
+            elif tag[1:] == opened[-1][1]:
+                ends[open_by_tag[opened.pop()[1]].pop()] = (len(starts), len(texts))
             else:
                 self._end(tag)
         self._close(1)
@@ -100,16 +119,33 @@ class _Outline:
         leading = self.texts[self.starts[index][2] : self.starts[index + 1][2]]
         return "".join(leading) if leading else self.text(index + 1)
 
+    def _mixed_tokens(self, html: str) -> Iterator[tuple[str, ...]]:
+        """The tokens of a page with SVG or MathML, where ``/>`` ends an element and no text is raw."""
+        position = 0
+        while position < len(html):
+            is_foreign = self._is_foreign()
+            token = (_FOREIGN_TOKEN if is_foreign else _TOKEN).match(html, position)
+            position, tag = token.end(), (token[5] or "").lower()
+            while tag in _LEAVES_FOREIGN and (is_foreign := self._is_foreign()):
+                self._close_nearest(_FOREIGN, ())
+            yield token.groups("")
+            if tag and (is_foreign or tag in _FOREIGN) and token[6].endswith("/"):
+                self._end(f"/{tag}")
+
+    def _is_foreign(self) -> bool:
+        index = self._innermost(_FOREIGN)
+        return index >= 0 and index > self._innermost(_HTML_IN_FOREIGN)
+
     def _make_room(self, tag: str) -> bool:
         """Imply the tags that were omitted before a start tag. False if it is to be ignored."""
         if tag in _TABLE_PARENTS:
             parents = _TABLE_PARENTS[tag]
-            return bool(parents) and self._opened[-1][0] in parents[-1] or self._enter(parents)
+            return bool(parents) and self._opened[-1][1] in parents[-1] or self._enter(parents)
         if tag in _ENDS:
             self._close_nearest(*_ENDS[tag])
         if tag in _BLOCKS:
             self._close_nearest({"p"}, _SCOPES)
-            if tag in _HEADINGS and self._opened[-1][0] in _HEADINGS:
+            if tag in _HEADINGS and self._opened[-1][1] in _HEADINGS:
                 self._close(len(self._opened) - 1)
         elif tag == "optgroup":
             self._close_nearest({tag}, _SCOPES)
@@ -121,17 +157,30 @@ class _Outline:
         if not closed and tag in ("/p", "/br"):
             self._imply(tag[1:])
             self._close(len(self._opened) - 1)
+        elif not closed and tag[1:] in _FORMATTING:
+            self._end_before_block(self._innermost([tag[1:]]))
+
+    def _end_before_block(self, index: int) -> None:
+        """End a formatting element where the first block that is still open inside it started."""
+        if index <= self._innermost(_SCOPES):
+            return
+        first = last = bisect_left(self._opened, (index,))
+        while self._opened[last][1] not in _BLOCKS:
+            last += 1
+        block = self._opened[last][0]
+        for inline, tag in self._opened[first:last]:
+            self.ends[inline] = (block, self.starts[block][2])
+            del self._open_by_tag[tag][bisect_left(self._open_by_tag[tag], inline)]
+        del self._opened[first:last]
 
     def _enter(self, parents: tuple[tuple[str, ...], ...]) -> bool:
         """Go back to the innermost table and down through ``parents``. False outside tables."""
-        opened = self._opened
-        depth = len(opened)
-        while depth and opened[depth - 1][0] != "table":
-            depth -= 1
-        if not depth:
+        opened, tables = self._opened, self._open_by_tag["table"]
+        if not tables:
             return False
+        depth = bisect_left(opened, (tables[-1],)) + 1
         for allowed in parents:
-            if depth == len(opened) or opened[depth][0] not in allowed:
+            if depth == len(opened) or opened[depth][1] not in allowed:
                 self._close(depth)
                 self._imply(allowed[0])
             depth += 1
@@ -139,28 +188,46 @@ class _Outline:
         return True
 
     def _imply(self, tag: str) -> None:
-        self._opened.append((tag, len(self.starts)))
+        self._opened.append((len(self.starts), tag))
+        self._open_by_tag[tag].append(len(self.starts))
         self.starts.append((tag, "", len(self.texts)))
 
     def _close(self, depth: int) -> None:
         while len(self._opened) > depth:
-            self.ends[self._opened.pop()[1]] = (len(self.starts), len(self.texts))
+            index = self._open_by_tag[self._opened.pop()[1]].pop()
+            self.ends[index] = (len(self.starts), len(self.texts))
 
-    def _close_nearest(self, tags: set[str], scopes: set[str]) -> bool:
-        depth = len(self._opened)
-        for tag, _ in reversed(self._opened):
-            depth -= 1
-            if tag in tags:
-                self._close(depth)
-                return True
-            if tag in scopes:
-                break
-        return False
+    def _close_nearest(self, tags: Iterable[str], scopes: Iterable[str]) -> bool:
+        """Close the innermost of ``tags``, unless one of ``scopes`` is open inside it."""
+        index = self._innermost(tags)
+        if index < 0 or index != self._opened[-1][0] and index < self._innermost(scopes):
+            return False
+        self._close(bisect_left(self._opened, (index,)))
+        return True
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        """The index of the innermost open element among ``tags``; -1 if there is none."""
+        return max([own[-1] for own in map(self._open_by_tag.get, tags) if own], default=-1)
+
+
+def _decode(text: str) -> str:
+    """Replace entities. ``unescape`` alone would drop control characters and fail on long numbers."""
+    if "&#" not in text:
+        return unescape(text)
+    parts = _NUMERIC_REFERENCE.split(text)
+    parts[::2], parts[1::2] = map(unescape, parts[::2]), map(_character, parts[1::2])
+    return "".join(parts)
+
+
+def _character(number: str) -> str:
+    # Eight digits are beyond Unicode in either base, so further ones change nothing.
+    code = int("0" + number.lstrip("xX0")[:8], 16 if number[0] in "xX" else 10)
+    return unescape(f"&#{code};") or chr(code)
 
 
 def _decode_in_attribute(entity: re.Match) -> str:
     """Only whole entities count in a value, so that ``?a=1&copy=2`` stays a URL."""
-    return unescape(entity[0]) if entity[1][0] == "#" or entity[1] in html5 else entity[0]
+    return _decode(entity[0]) if entity[1][0] == "#" or entity[1] in html5 else entity[0]
 
 
 class _Attributes(dict):

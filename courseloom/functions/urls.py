@@ -16,6 +16,14 @@ def query_parameter(url: Column, name: str) -> Column:
     return F.regexp_extract(url, rf"\A[^?#]*\?(?:[^#]*?&)??\Q{name}\E(?:=([^&#]*)|[&#]|\z)", 1)
 
 
+def percent_encode(text: Column) -> Column:
+    """Text with %XX for each UTF-8 byte other than ASCII letters, digits, '-', '.', '_' and '~'."""
+    encoded = F.url_encode(text)
+    for in_forms, in_paths in [("+", "%20"), ("*", "%2A"), ("%7E", "~")]:
+        encoded = F.replace(encoded, F.lit(in_forms), F.lit(in_paths))
+    return encoded
+
+
 def folder_name(key: Column) -> Column:
     """A key as text that is safe in a path. Plain letters and digits stay as they are.
 

@@ -1,5 +1,6 @@
 """Token ids by a tokenizer file of the ``tokenizers`` library."""
 
+import re
 from pathlib import Path
 from string import ascii_letters
 
@@ -7,14 +8,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, pre_tokenizers
 
-from courseloom.llm.batches import map_texts, offsets_of, per_worker
-from courseloom.llm.token_ids import SegmentEncoder, split_ids
+from courseloom.llm.batches import map_texts, per_worker
+from courseloom.llm.token_ids import SegmentEncoder
 
-SEGMENTS_PER_CALL = 2000
 _BLANKS = " \n"
 _STOPS = ".,;:!?"
 # The next-to-last bytes of all white space outside ASCII.
 _WIDE_BLANK_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# A byte-level vocabulary spells the bytes that do not print as the characters from U+0100 on.
+_UNPRINTABLE = [byte for byte in range(256) if chr(byte) == " " or not chr(byte).isprintable()]
+_BYTE_SYMBOLS = [256 + _UNPRINTABLE.index(it) if it in _UNPRINTABLE else it for it in range(256)]
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str | Path) -> DataFrame:
@@ -32,17 +36,21 @@ def load_encoder(definition: str) -> SegmentEncoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    model = tokenizer.model
 
-    def encode_new(segments: list[str]) -> list[bytes]:
-        found = []
-        for start in range(0, len(segments), SEGMENTS_PER_CALL):
-            some = segments[start : start + SEGMENTS_PER_CALL]
-            encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some))
-            found += split_ids(encoded.ids, offsets_of(lengths))
-        return found
+    def encode_whole(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
 
-    return SegmentEncoder(_word_cuts if _splits_words(tokenizer) else _no_cuts, encode_new)
+    def encode_segment(segment: str) -> list[int]:
+        # The library would not split a lone word, so its model can be asked directly.
+        if not _LATIN_WORD.fullmatch(segment):
+            return encode_whole(segment)
+        symbols = segment.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+        return [token.id for token in model.tokenize(symbols)]
+
+    if _splits_words(tokenizer):
+        return SegmentEncoder(_word_cuts, lambda segments: map(encode_segment, segments))
+    return SegmentEncoder(_no_cuts, lambda texts: map(encode_whole, texts))
 
 
 def _splits_words(tokenizer: Tokenizer) -> bool:
@@ -54,6 +62,7 @@ def _splits_words(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any(token.content.isalpha() for token in added)
         and all(set(token.content).isdisjoint(_BLANKS + _STOPS) for token in added)
     )
 

@@ -88,11 +88,12 @@ def format_conversations(
     role and content. Null roles, texts and parts are empty, rows without ``conv_id`` make one
     conversation, and other columns are ignored. A conversation must fit in one value of 2 GB.
     """
-    parts = F.transform(F.coalesce("parts", F.array()), lambda part: visitor.visit(part))
+    parts = F.coalesce("parts", F.array())
     order = [F.isnull("turn").alias("is_last"), "turn"]
     turn = F.struct(*order, or_empty("role").alias("role"), parts.alias("parts"))
     gathered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    laid_out = let(F.transform("turns", _render_turn), lambda it: _lay_out(it, trained_role))
+    rendered = F.transform("turns", lambda it: _render_turn(it, visitor))
+    laid_out = let(rendered, lambda it: _lay_out(it, trained_role))
     n_tokens = F.aggregate("attachments.n_tokens", F.lit(0).cast("bigint"), lambda a, b: a + b)
     formatted = gathered.select("conv_id", F.inline(F.array(laid_out)))
     return formatted.withColumn("n_attachment_tokens", n_tokens)
@@ -136,10 +137,15 @@ def _flat_part(part: Column, text: Column, n_tokens: Column) -> Column:
     )
 
 
-def _render_turn(turn: Column) -> Column:
+def _render_turn(turn: Column, visitor: PartVisitor) -> Column:
     head = F.concat(F.lit(TURN_START), escape(turn["role"]), F.lit(ROLE_END))
-    text = F.concat(head, F.array_join(turn["parts"]["text"], ""), F.lit(TURN_END))
-    return turn.withField("text", text).withField("n_head", F.length(head))
+
+    def rendered(parts: Column) -> Column:
+        text = F.concat(head, F.array_join(parts["text"], ""), F.lit(TURN_END))
+        flattened = turn.withField("parts", parts).withField("text", text)
+        return flattened.withField("n_head", F.length(head))
+
+    return let(F.transform(turn["parts"], lambda part: visitor.visit(part)), rendered)
 
 
 def _lay_out(turns: Column, trained_role: str) -> Column:

@@ -46,7 +46,6 @@ class Labeller(NamedTuple):
 
 _NEVER = (1, 0)
 LABELLERS = (
-    Labeller("n_words", _NEVER, (3, np.inf), min_words=0),
     Labeller("plain_share", (0.85, 1), (0.65, 1), min_words=0),
     Labeller("symbol_share", _NEVER, (0, 0.2), min_words=5),
     Labeller("capitals_share", _NEVER, (0, 0.5), min_words=5),
@@ -200,7 +199,6 @@ def _statistics(tokens: _Tokens) -> dict[str, np.ndarray]:
     }
     return {
         **{name: tokens.share(is_kind[tokens.code]) for name, is_kind in kinds.items()},
-        "n_words": tokens.n_words,
         "repeat_share": tokens.share(tokens.repeats),
         "stutter_share": tokens.share(tokens.stutters),
         "commonest_word_share": commonest / np.maximum(tokens.n_words, 1),
@@ -217,7 +215,7 @@ def _vote_patterns(tokens: _Tokens) -> np.ndarray:
             (value < tolerable[0]) | (value > tolerable[1]),
             (value >= usual[0]) & (value <= usual[1]),
         ]
-        patterns += np.select(cases, [ABSTAIN, BAD, GOOD], ABSTAIN) * 4**place
+        patterns += np.select(cases, [NO_VOTE, BAD, GOOD], ABSTAIN) * 4**place
     return patterns
 
 

@@ -1,7 +1,7 @@
 """Token ids as binary values: little-endian unsigned 32-bit integers, as trainers map them."""
 
-from collections.abc import Callable
-from itertools import pairwise
+import struct
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from courseloom.llm.batches import as_list, binary_array, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
-MAX_CACHED_SEGMENTS = 800_000
+MAX_CACHED_SEGMENTS = 1_200_000
 MAX_CACHED_BYTES = 32
 
 
 def id_bytes(*ids: int) -> bytes:
     """The binary value of some ids."""
-    return np.array(ids, ID_TYPE).tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def id_count(ids: Column | str) -> Column:
@@ -25,23 +25,17 @@ def id_count(ids: Column | str) -> Column:
     return (F.octet_length(ids) / ID_TYPE.itemsize).cast("bigint")
 
 
-def split_ids(ids: list[int], offsets: np.ndarray) -> list[bytes]:
-    """The binary value of the ids between each two ``offsets``."""
-    packed = np.array(ids, ID_TYPE).tobytes()
-    return [packed[start:end] for start, end in pairwise((offsets * ID_TYPE.itemsize).tolist())]
-
-
 class SegmentEncoder:
     """Encodes texts in segments that no token spans, and each distinct segment only once.
 
-    ``cuts`` marks the bytes before which a text may be cut, and ``encode_new`` gives the binary ids
-    of segments. Words repeat, so few of them reach it. Memory for known segments is bounded.
+    ``cuts`` marks the bytes before which a text may be cut, and ``encode_new`` gives the ids of
+    segments. Words repeat, so few of them reach it. Memory for known segments is bounded.
     """
 
     def __init__(
         self,
         cuts: Callable[[np.ndarray], np.ndarray],
-        encode_new: Callable[[list[str]], list[bytes]],
+        encode_new: Callable[[list[str]], Iterable[list[int]]],
     ):
         self._cuts = cuts
         self._encode_new = encode_new
@@ -62,9 +56,9 @@ class SegmentEncoder:
         found = list(map(self._known.get, segments))
         new = [at for at, ids in enumerate(found) if ids is None]
         if len(self._known) > MAX_CACHED_SEGMENTS:
-            self._known.clear()
+            self._known = {it: ids for it, ids in zip(segments, found) if ids is not None}
         for at, ids in zip(new, self._encode_new([segments[at].decode() for at in new])):
-            found[at] = ids
+            found[at] = id_bytes(*ids)
             if len(segments[at]) <= MAX_CACHED_BYTES:
-                self._known[segments[at]] = ids
+                self._known[segments[at]] = found[at]
         return found

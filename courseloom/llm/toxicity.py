@@ -31,8 +31,8 @@ MAX_TRAINING_ROWS = 50_000
 MAX_TERMS = 2048
 RANK = 8
 STEM_CHARS = 5
-# The G statistic that one unrelated term in ten thousand exceeds.
-MIN_EVIDENCE = 15.1
+# The G statistic that one unrelated term in a thousand exceeds.
+MIN_EVIDENCE = 10.8
 _TERM_BITS = 31
 
 

@@ -23,7 +23,8 @@ from courseloom.workspace import materialize
 UNLIMITED_SEATS = 999
 # A course's or instructor's record is pulled towards the average as if by so many sections.
 PRIOR_SECTIONS = 2
-MAX_FILL = 1.5
+# An earlier section counts as at most so full, or one wrong seat limit would skew its whole course.
+MAX_PAST_FILL = 1.5
 
 _HAS_LIMIT = f"seats > 0 AND seats != {UNLIMITED_SEATS}"
 _DAY_PARTS = [(1, 8), (9, 11), (12, 14), (15, 23)]
@@ -37,14 +38,17 @@ _FEATURES = [
 ]
 
 
-def forecast_course_enrollment(enrollment: DataFrame) -> DataFrame:
+def forecast_course_enrollment(
+    enrollment: DataFrame, max_past_fill: float = MAX_PAST_FILL
+) -> DataFrame:
     """Per course of the newest term: ``actual`` students, a ``baseline`` and the ``predicted``.
 
     The baseline is the course's mean over earlier terms, or that of all courses for a new one.
-    The forecast is each section's seats times its expected fill. A section without a usable
-    limit is expected to be as large as the course's sections were.
+    The forecast is each section's seats times its expected fill, which may exceed 1. A section
+    without a usable limit is expected to be as large as the course's sections were. In training,
+    fills are cut at ``max_past_fill``; pass ``math.inf`` to take them as they are.
     """
-    sections = _mark_newest(_sections(enrollment))
+    sections = _mark_newest(_sections(enrollment), max_past_fill)
     featured = materialize(_with_features(sections))
     expected_fill = _fit(LinearRegression(solver="normal", regParam=1e-4), featured, "fill", 1.0)
 
@@ -56,7 +60,7 @@ def forecast_course_enrollment(enrollment: DataFrame) -> DataFrame:
     history = earlier.groupBy(*SITE_COURSE).agg(means.alias("means"))
     known = F.coalesce("means", earlier.agg(means).scalar())
 
-    seated = F.when(F.expr(_HAS_LIMIT), F.col("seats") * F.least(expected_fill, F.lit(1.0)))
+    seated = F.when(F.expr(_HAS_LIMIT), F.col("seats") * expected_fill)
     planned = featured.where("is_newest").groupBy(*COURSE_CODE).agg(
         F.expr("sum(coalesce(students, 0)) AS actual"),
         F.sum(seated).alias("seated"),
@@ -70,9 +74,10 @@ def forecast_course_enrollment(enrollment: DataFrame) -> DataFrame:
     )
 
 
-def predict_full_sections(enrollment: DataFrame) -> DataFrame:
+def predict_full_sections(enrollment: DataFrame, max_past_fill: float = MAX_PAST_FILL) -> DataFrame:
     """Per section of the newest term: whether it ``is_full``, and the ``probability`` foreseen."""
-    sections = _mark_newest(_sections(enrollment).where("seats > 0 AND students IS NOT NULL"))
+    counted = _sections(enrollment).where("seats > 0 AND students IS NOT NULL")
+    sections = _mark_newest(counted, max_past_fill)
     featured = materialize(_with_features(sections).selectExpr("*", "students >= seats AS is_full"))
     learner = LogisticRegression(family="binomial", regParam=1e-4, maxIter=30, tol=1e-4)
     log_odds = _fit(learner, featured, "is_full", 0.0)
@@ -88,13 +93,14 @@ def _sections(enrollment: DataFrame) -> DataFrame:
     )
 
 
-def _mark_newest(sections: DataFrame) -> DataFrame:
+def _mark_newest(sections: DataFrame, max_fill: float) -> DataFrame:
     """Add ``is_newest``, and the share of seats taken as ``fill``, hidden in the newest term."""
     sections = materialize(sections)
     newest = sections.agg(F.max("term_id")).first()[0]
-    fill = f"if(NOT is_newest AND {_HAS_LIMIT} AND students >= 0, students / seats, NULL)"
+    is_known = F.expr(f"NOT is_newest AND {_HAS_LIMIT} AND students >= 0")
+    fill = F.when(is_known, F.least(F.col("students") / F.col("seats"), F.lit(max_fill)))
     marked = sections.withColumn("is_newest", F.col("term_id") == newest)
-    return marked.withColumn("fill", F.expr(f"if({fill} > {MAX_FILL}, {MAX_FILL}, {fill})"))
+    return marked.withColumn("fill", fill)
 
 
 def _with_features(sections: DataFrame) -> DataFrame:

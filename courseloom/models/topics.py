@@ -1,51 +1,54 @@
 """Topics across sites and subject codes, by spherical k-means on the words of descriptions."""
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courseloom.models.texts import course_words
 from courseloom.schemas import SITE_COURSE
 from courseloom.workspace import materialize
 
-# The size of the model is at most this many words times the number of topics.
-VOCABULARY_SIZE = 8192
-# A word in a larger share of all descriptions is boilerplate, unless they are very few.
-BOILERPLATE_SHARE = 0.1
-BOILERPLATE_FLOOR = 20
+N_FEATURES = 1 << 16
 TOP_WORDS = 5
 
 
-def course_topics(course_desc: DataFrame, n_topics: int = 20, seed: int = 0) -> DataFrame:
-    """Each course's ``topic``, numbered from 0, and the ``top_words`` that are typical of it."""
+def course_topics(
+    course_desc: DataFrame, n_topics: int = 20, seed: int = 0, n_features: int = N_FEATURES
+) -> DataFrame:
+    """Each course's ``topic``, numbered from 0, and the ``top_words`` that are typical of it.
+
+    Every word is hashed to one of ``n_features`` and weighed by its rarity, so the model's size is
+    fixed however large the vocabulary grows, and boilerplate counts for little.
+    """
     courses = materialize(course_words(course_desc))
-    vocabulary = _vocabulary(courses)
-    if not vocabulary or n_topics == 1:
-        no_words = F.array().cast("array<string>").alias("top_words")
-        return courses.select(*SITE_COURSE, F.lit(0).alias("topic"), no_words)
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts")
-    # An angle needs a vector that is not zero, also for a text without any known word.
-    counted = counter.transform(courses).withColumn("floor", F.lit(1e-3))
-    assembler = VectorAssembler(inputCols=["counts", "floor"], outputCol="features")
-    vectors = assembler.transform(counted)
+    n_courses = courses.count()
+    if n_courses and n_topics > 1:
+        assigned = materialize(_cluster(courses, n_topics, seed, n_features))
+    else:
+        assigned = courses.withColumn("topic", F.lit(0))
+    # There is one row of words for each of at most ``n_topics``.
+    named = assigned.join(F.broadcast(_top_words(assigned, n_courses)), "topic", "left")
+    return named.selectExpr(*SITE_COURSE, "topic", "coalesce(top_words, array()) AS top_words")
+
+
+def _cluster(courses: DataFrame, n_topics: int, seed: int, n_features: int) -> DataFrame:
+    hasher = HashingTF(numFeatures=n_features, binary=True, inputCol="words", outputCol="present")
+    hashed = hasher.transform(courses)
+    weighed = IDF(inputCol="present", outputCol="weights").fit(hashed).transform(hashed)
+    # An angle needs a vector that is not zero, also for a text without words.
+    assembler = VectorAssembler(inputCols=["weights", "floor"], outputCol="features")
+    vectors = assembler.transform(weighed.withColumn("floor", F.lit(1e-3)))
     learner = KMeans(k=n_topics, distanceMeasure="cosine", maxIter=10, predictionCol="topic")
-    model = learner.setSeed(seed).fit(vectors)
-    typical = [_heaviest_words(centre[:-1], vocabulary) for centre in model.clusterCenters()]
-    top_words = F.lit(typical).cast("array<array<string>>")[F.col("topic")]
-    return model.transform(vectors).select(*SITE_COURSE, "topic", top_words.alias("top_words"))
-
-
-def _heaviest_words(weights: np.ndarray, vocabulary: list[str]) -> list[str]:
-    heaviest = np.argsort(-weights, kind="stable")[:TOP_WORDS]
-    return [vocabulary[index] for index in heaviest if weights[index] > 0]
-
-
-def _vocabulary(courses: DataFrame) -> list[str]:
-    """The most common words that are neither boilerplate nor confined to one course."""
-    most = max(BOILERPLATE_SHARE * courses.count(), BOILERPLATE_FLOOR)
-    spread = courses.select(F.explode("words").alias("word")).groupBy("word").count()
-    usable = spread.where(F.col("count").between(2, most)).orderBy(F.desc("count"), "word")
-    return [row.word for row in usable.take(VOCABULARY_SIZE)]
+    return learner.setSeed(seed).fit(vectors).transform(vectors).select(*courses.columns, "topic")
+
+
+def _top_words(assigned: DataFrame, n_courses: int) -> DataFrame:
+    """Per topic, the words with the most uses in it, weighed by their rarity overall."""
+    uses = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word")
+    spread = F.sum("count").over(Window.partitionBy("word"))
+    weighed = uses.count().withColumn("weight", F.col("count") * F.log((n_courses + 1) / spread))
+    place = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("weight"), "word"))
+    best = weighed.withColumn("place", place).where(F.col("place") <= TOP_WORDS)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))
+    return best.groupBy("topic").agg(in_order["word"].alias("top_words"))

@@ -56,10 +56,10 @@ def resolve_manifest(manifest: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def with_html(visits: DataFrame, page_captures: DataFrame) -> DataFrame:
-    """Add the ``html`` of each row's ``page_id``. ``visits`` is read twice: keep it cheap.
+    """Add the ``html`` of each row's successful ``page_id``. Keep ``visits`` cheap to read again.
 
     HTML is far larger than its files and slow to parse, so it is dealt to all tasks and never
     broadcast.
     """
-    pages = prune(page_captures, visits, "page_id").select("page_id", "html")
+    pages = prune(successful(page_captures), visits, "page_id").select("page_id", "html")
     return deal_out(pages, "page_id").hint("merge").join(visits, "page_id")

@@ -1,8 +1,8 @@
 """Nesting blocks, days and sections into one document per course.
 
 A parent without children holds one all-null placeholder instead of an empty array, which is
-the form that readers of the published catalog expect. No aggregation here gathers more than a
-single output row holds.
+the form that readers of the published catalog expect. An aggregation here gathers either what a
+single output row holds or the rows of a key that was counted first.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,25 +13,47 @@ from courseloom.operators.columns import without_nulls
 from courseloom.operators.normalize import (
     HAS_COURSE_KEY,
     HAS_REGISTRATION,
+    attach_descriptions,
     course_id,
     distinct_sections,
+    section_id,
     with_clean_times,
 )
-from courseloom.operators.skew import lookup_join
-from courseloom.schemas import BLOCK_FIELDS, COURSE, REGISTRATION, TERM
-
-# Inside a struct, nulls equal each other. Descriptions have none, so such a course only finds ''.
-_CODE = "struct(subject, number) AS code"
+from courseloom.operators.skew import ROWS_PER_WINDOW, heavy_hashes, lookup_join, split_off
+from courseloom.schemas import BLOCK_FIELDS, COURSE, COURSE_CODE, REGISTRATION, SECTION, TERM
+from courseloom.workspace import stage
 
 
 def build_catalog(enrollment: DataFrame, course_desc: DataFrame) -> DataFrame:
     """The catalogs of all terms: ``site_id``, ``term_id`` and one ``course`` document per row.
 
     A course has one document per distinct description. A description that was scraped k times
-    lists each section k times.
+    lists each section k times. Both inputs are read twice: keep them cheap.
+    """
+    return gather_courses(enrollment, course_desc).select(*TERM, course_document().alias("course"))
+
+
+def gather_courses(
+    enrollment: DataFrame, course_desc: DataFrame, rows_per_task: int = ROWS_PER_WINDOW
+) -> DataFrame:
+    """The catalog in compact form: a row per document, of which ``course_document`` makes it.
+
+    The keys are counted first. Records then take one shuffle by crn and one by course code, where
+    the descriptions meet them. Crns and codes with more than ``rows_per_task`` go another way, by
+    joins that Spark can split.
     """
-    courses = nest_sections(distinct_sections(enrollment), meeting_patterns(enrollment))
-    return describe_courses(courses, description_counts(enrollment, course_desc))
+    heavy = _heavy_crns_and_codes(enrollment, course_desc, rows_per_task)
+    if heavy is None:
+        return _light_courses(_light_sections(enrollment), course_desc)
+
+    records, crowded = split_off(enrollment, REGISTRATION, heavy)
+    crowded = stage(crowded)
+    joined = lookup_join(distinct_sections(crowded), meeting_patterns(crowded), REGISTRATION, "left")
+    sections = stage(_light_sections(records).unionByName(joined))
+    light_sections, heavy_sections = split_off(sections, COURSE_CODE, heavy)
+    light_texts, heavy_texts = split_off(course_desc, COURSE_CODE, heavy)
+    described = attach_descriptions(nest_sections(heavy_sections), description_counts(heavy_texts))
+    return _light_courses(light_sections, light_texts).unionByName(described.fillna({"copies": 1}))
 
 
 def meeting_patterns(enrollment: DataFrame) -> DataFrame:
@@ -39,12 +61,8 @@ def meeting_patterns(enrollment: DataFrame) -> DataFrame:
 
     Patterns are several times smaller than per-day blocks, so they are what gets shuffled.
     """
-    block = F.struct(*BLOCK_FIELDS).alias("block")
-    pattern = F.struct(block, clean_days(F.col("days")).alias("days"))
     records = with_clean_times(enrollment.where(HAS_REGISTRATION))
-    return records.groupBy(*REGISTRATION).agg(
-        F.sort_array(F.collect_set(pattern)).alias("patterns")
-    )
+    return records.groupBy(*REGISTRATION).agg(_distinct_patterns().alias("patterns"))
 
 
 def nest_blocks(sections: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -61,38 +79,23 @@ def nest_days(sections: DataFrame, patterns: DataFrame) -> DataFrame:
     return joined.withColumn("days", _timetable(F.col("patterns"))).drop("patterns")
 
 
-def nest_sections(sections: DataFrame, patterns: DataFrame) -> DataFrame:
-    """One row per course with its sorted ``sections`` and their patterns.
+def nest_sections(sections: DataFrame) -> DataFrame:
+    """One row per course with its sorted ``sections`` and their ``patterns``.
 
     Sections cannot be linked to a course whose key has a null, so that course gets none.
     """
     section = F.when(F.expr(HAS_COURSE_KEY), F.struct("crn", "sec", "section_id", "patterns"))
-    joined = lookup_join(sections, patterns, REGISTRATION, "left")
-    return joined.groupBy(*COURSE).agg(F.sort_array(F.collect_list(section)).alias("sections"))
+    return sections.groupBy(*COURSE).agg(F.sort_array(F.collect_list(section)).alias("sections"))
 
 
-def description_counts(enrollment: DataFrame, course_desc: DataFrame) -> DataFrame:
-    """Each course ``code``'s distinct descriptions with their ``copies``; one '' if it has none.
-
-    Every description is also counted under a null text. Scheduled courses add nothing to that
-    total but make sure it exists, so where it is 0 the course is undescribed.
-    """
-    under_both = "explode(array(description, NULL)) AS description"
+def description_counts(course_desc: DataFrame) -> DataFrame:
+    """Each course code's distinct descriptions with their number of ``copies``."""
     complete = without_nulls(course_desc, "subject", "number", "description")
-    scraped = complete.selectExpr(*TERM, _CODE, under_both, "1 AS n")
-    scheduled = enrollment.selectExpr(*TERM, _CODE, "NULL AS description", "0 AS n")
-    texts = scraped.unionByName(scheduled).groupBy(*TERM, "code", "description")
-    counted = texts.agg(F.sum("n").alias("n")).where("description IS NOT NULL OR n = 0")
-    return counted.selectExpr(
-        *TERM, "code", "coalesce(description, '') AS description", "int(greatest(n, 1)) AS copies"
-    )
+    return complete.groupBy(*COURSE_CODE, "description").agg(F.expr("int(count(*)) AS copies"))
 
 
-def describe_courses(courses: DataFrame, texts: DataFrame) -> DataFrame:
-    """Turn the rows of ``nest_sections`` into documents, one per row of ``description_counts``.
-
-    Every course has a text, so the join is an inner one, which Spark can split on either side.
-    """
+def course_document() -> Column:
+    """The published document for a row of ``gather_courses``."""
     copies = F.col("copies")
 
     def published(section: Column) -> Column:
@@ -101,13 +104,11 @@ def describe_courses(courses: DataFrame, texts: DataFrame) -> DataFrame:
         return F.array_repeat(F.struct(section["section_id"].alias("id"), *key, days), copies)
 
     sections = F.when(F.size("sections") > 0, F.flatten(F.transform("sections", published)))
-    course = F.struct(
+    return F.struct(
         course_id().alias("id"),
         *["subject", "number", "title", "description"],
         sections.otherwise(_placeholder("id", "crn", "sec", days=F.array())).alias("sections"),
     )
-    described = lookup_join(courses.selectExpr("*", _CODE), texts, [*TERM, "code"])
-    return described.select(*TERM, course.alias("course"))
 
 
 def order_catalog(catalog: DataFrame) -> DataFrame:
@@ -148,6 +149,37 @@ def catalog_sizes(catalog: DataFrame) -> DataFrame:
     )
 
 
+def _heavy_crns_and_codes(
+    enrollment: DataFrame, course_desc: DataFrame, limit: int
+) -> DataFrame | None:
+    code = F.xxhash64(*COURSE_CODE)
+    hashes = enrollment.select(F.explode(F.array(F.xxhash64(*REGISTRATION), code)).alias("_key"))
+    return heavy_hashes(hashes.union(course_desc.select(code)).withColumn("_weight", F.lit(1)), limit)
+
+
+def _light_sections(records: DataFrame) -> DataFrame:
+    """The distinct sections with their ``patterns``, from one aggregation by crn."""
+    identity = F.struct(*[name for name in SECTION if name not in REGISTRATION])
+    patterns = F.when(F.expr(HAS_REGISTRATION), _distinct_patterns())
+    by_crn = with_clean_times(records).groupBy(*REGISTRATION)
+    gathered = by_crn.agg(F.collect_set(identity).alias("identities"), patterns.alias("patterns"))
+    sections = gathered.select(*REGISTRATION, "patterns", F.inline("identities"))
+    return sections.withColumn("section_id", section_id())
+
+
+def _light_courses(sections: DataFrame, course_desc: DataFrame) -> DataFrame:
+    """Nesting, counting and joining share one partitioning by course code."""
+    courses = nest_sections(sections.repartition(*COURSE_CODE))
+    texts = description_counts(course_desc.repartition(*COURSE_CODE))
+    described = courses.join(texts.hint("merge"), COURSE_CODE, "left")
+    return described.fillna({"description": "", "copies": 1})
+
+
+def _distinct_patterns() -> Column:
+    block = F.struct(*BLOCK_FIELDS).alias("block")
+    return F.sort_array(F.collect_set(F.struct(block, clean_days(F.col("days")).alias("days"))))
+
+
 def _timetable(patterns: Column) -> Column:
     """Expand sorted patterns into sorted days, each with its distinct blocks."""
 

@@ -71,25 +71,34 @@ def bind_enrollment_columns(lines: DataFrame, files: DataFrame | None = None) ->
     marked ``is_header``, so that a file of just a header is seen. A file whose header lacks a
     required name gives only that line, with reason 'bad_header'.
     """
-    places = F.transform(
+    complete = ~F.array_contains("header", -1)
+    split = _split_under_header(lines, required_places(), files)
+    typed = typed_records(split.where(complete | F.col("is_header")))
+    reason = F.when(F.col("is_header"), F.when(~complete, "bad_header")).otherwise(F.col("damage"))
+    line = ["file_id", "line_no", "line", "is_header"]
+    return typed.select(*line, reason.alias("reason"), *RECORD_COLUMNS)
+
+
+def required_places() -> Column:
+    """Where each required header is among ``names``, from 0; -1 if it is absent."""
+    return F.transform(
         F.lit(REQUIRED_HEADERS), lambda name: F.array_position("names", name).cast("int") - 1
     )
-    complete = ~F.array_contains("header", -1)
-    split = _split_under_header(lines, places, files).where(complete | F.col("is_header"))
-    in_order = F.expr("transform(header, place -> nullif(get(fields, place), ''))")
-    ordered = split.withColumn("texts", in_order)
 
+
+def typed_records(split: DataFrame) -> DataFrame:
+    """Add the record columns, from ``fields`` at the ``required_places`` that are in ``header``.
+
+    A null ``damage`` becomes 'bad_integer' if a crn or count cannot be read.
+    """
+    in_order = F.expr("transform(header, place -> nullif(get(fields, place), ''))")
     texts = {name: F.expr(f"texts[{index}]") for index, name in enumerate(RECORD_COLUMNS)}
     integers = {name: parse_integer(texts[name]) for name in INTEGER_COLUMNS}
-    typed = compute_once(ordered, **integers)
+    typed = compute_once(split.withColumn("texts", in_order), **integers)
     unreadable = [texts[name].isNotNull() & F.isnull(name) for name in INTEGER_COLUMNS]
-    reason = (
-        F.when(F.col("is_header"), F.when(~complete, "bad_header"))
-        .when(F.col("damage").isNotNull(), F.col("damage"))
-        .when(F.greatest(*unreadable), "bad_integer")
-    )
-    values = [name if name in integers else text.alias(name) for name, text in texts.items()]
-    return typed.select("file_id", "line_no", "line", "is_header", reason.alias("reason"), *values)
+    damage = F.coalesce("damage", F.when(F.greatest(*unreadable), "bad_integer"))
+    others = {name: text for name, text in texts.items() if name not in integers}
+    return typed.withColumns({**others, "damage": damage})
 
 
 def bad_lines(bound: DataFrame) -> DataFrame:

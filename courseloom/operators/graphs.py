@@ -20,8 +20,8 @@ from courseloom.workspace import GrowingTable, materialize, stage
 cloudpickle.register_pickle_by_value(small_graphs)
 
 EDGES_PER_TASK = 200_000
-# Lower where paths are listed, since they can far outnumber the edges.
-PATH_EDGES_PER_TASK = 20_000
+# Where paths are listed, a graph can give the square of its edges: 250,000 rows for these.
+PATH_EDGES_PER_TASK = 500
 
 
 def connected_components(

@@ -95,7 +95,8 @@ def attach_descriptions(courses: DataFrame, course_desc: DataFrame) -> DataFrame
     described = lookup_join(courses, course_desc, COURSE_CODE)
     codes = course_desc.select(*COURSE_CODE).distinct()
     others = lookup_join(courses, codes, COURSE_CODE, "left_anti")
-    return described.unionByName(others.withColumn("description", F.lit("")))
+    blank = others.withColumn("description", F.lit(""))
+    return described.unionByName(blank, allowMissingColumns=True)
 
 
 def section_counts(enrollment: DataFrame, *measures: Column) -> DataFrame:

@@ -68,8 +68,24 @@ def split_heavy_keys(
     ``rows`` is read repeatedly: keep it cheap.
     """
     heavy = _heavy_keys(rows, keys, F.lit(1) if weight is None else weight, limit)
-    if heavy is None:
-        return rows, None
+    return (rows, None) if heavy is None else split_off(rows, keys, heavy)
+
+
+def heavy_hashes(hashes: DataFrame, limit: int) -> DataFrame | None:
+    """Of rows of ``_key``, an ``xxhash64``, and ``_weight``, the totals above ``limit``, if any.
+
+    One count can so serve several keys and tables. Keys that share a hash look heavier.
+    """
+    totals = hashes.groupBy("_key").agg(F.sum("_weight").alias("_weight"))
+    heavy = totals.where(F.col("_weight") > limit)
+    listed = heavy.limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    if listed.num_rows > MAX_BROADCAST_KEYS:
+        return stage(heavy)
+    return F.broadcast(hashes.sparkSession.createDataFrame(listed)) if listed.num_rows else None
+
+
+def split_off(rows: DataFrame, keys: list[str], heavy: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``keys`` are not among ``heavy_hashes``, and those whose keys are."""
     weighed = _with_weight(rows, keys, heavy)
     is_light = F.isnull("_weight")
     return weighed.where(is_light).drop("_weight"), weighed.where(~is_light).drop("_weight")
@@ -137,13 +153,7 @@ def shuffle_width(rows: DataFrame) -> int:
 
 
 def _heavy_keys(rows: DataFrame, keys: list[str], weight: Column, limit: int) -> DataFrame | None:
-    """Hash and total weight of the keys above ``limit``. Keys that share a hash look heavier."""
-    totals = rows.groupBy(F.xxhash64(*keys).alias("_key")).agg(F.sum(weight).alias("_weight"))
-    heavy = totals.where(F.col("_weight") > limit)
-    listed = heavy.limit(MAX_BROADCAST_KEYS + 1).toArrow()
-    if listed.num_rows > MAX_BROADCAST_KEYS:
-        return stage(heavy)
-    return F.broadcast(rows.sparkSession.createDataFrame(listed)) if listed.num_rows else None
+    return heavy_hashes(rows.select(F.xxhash64(*keys).alias("_key"), weight.alias("_weight")), limit)
 
 
 def _with_weight(rows: DataFrame, keys: list[str], heavy: DataFrame) -> DataFrame:

@@ -10,23 +10,36 @@ def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in _glob(spark, folder, pattern))
 
 
-def has_paths(spark: SparkSession, folder: str, pattern: str) -> bool:
-    """Whether any path under ``folder`` matches a glob."""
-    return len(_glob(spark, folder, pattern)) > 0
+def has_entry(spark: SparkSession, folder: str, containing: str = "") -> bool:
+    """Whether ``folder`` exists and a name in it contains a text. Stops at the first that does."""
+    file_system, parsed = locate(spark, folder)
+    if file_system.exists(parsed):
+        entries = file_system.listStatusIterator(parsed)
+        while entries.hasNext():
+            if containing in entries.next().getPath().getName():
+                return True
+    return False
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host of its file system."""
+    file_system, parsed = locate(spark, path)
+    return file_system.makeQualified(parsed).toString()
 
 
 def absolute_path(spark: SparkSession, path: str) -> str:
     """``path`` from the root of its file system, without scheme or host."""
-    file_system, parsed = _locate(spark, path)
+    file_system, parsed = locate(spark, path)
     return file_system.makeQualified(parsed).toUri().getPath()
 
 
 def _glob(spark: SparkSession, folder: str, pattern: str):
     literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
-    file_system, glob = _locate(spark, f"{literal}/{pattern}")
+    file_system, glob = locate(spark, f"{literal}/{pattern}")
     return file_system.globStatus(glob) or []
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path in Hadoop's form."""
     parsed = spark._jvm.org.apache.hadoop.fs.Path(path)
     return parsed.getFileSystem(spark._jsc.hadoopConfiguration()), parsed

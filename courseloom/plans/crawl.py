@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from courseloom.operators import enrollment_csv, navigation
 from courseloom.operators.captures import current_captures, resolve_manifest
-from courseloom.schemas import TERM
+from courseloom.operators.documents import gather_courses
+from courseloom.schemas import COURSE_CODE, TERM
 from courseloom.sources.tables import read_table
 from courseloom.workspace import materialize, stage
 
@@ -95,6 +96,11 @@ class LoadedTerms:
         """The descriptions on the sound terms' listing pages, with titles and places."""
         return navigation.term_descriptions(self.sound, self._page_captures)
 
+    def courses(self) -> DataFrame:
+        """``gather_courses`` of the sound terms. Each listing is parsed once."""
+        texts = materialize(self.descriptions().select(*COURSE_CODE, "description"))
+        return gather_courses(self.enrollment(), texts)
+
 
 def validate_terms(crawl: Crawl) -> DataFrame:
     """The ``status_report`` of all matched terms, without keeping what was loaded."""

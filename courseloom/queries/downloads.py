@@ -39,6 +39,12 @@ def load_enrollment_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_multiline_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all downloads, letting quoted fields span lines, and give every record's status."""
+    lines = read_table(spark, data_dir, "csv_lines")
+    return load.load_multiline_csv(lines, new_folder(spark, "load-multiline"))
+
+
 def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every line that makes a download unloadable, and read the table back."""
     lines = read_table(spark, data_dir, "csv_lines")

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courseloom.named_files import file_text
 from courseloom.operators import documents
-from courseloom.plans import archive, crawl, publish
+from courseloom.operators.skew import deal_out
+from courseloom.plans import archive, compact, crawl, hosting, publish
 from courseloom.plans.crawl import Crawl
 from courseloom.schemas import TERM
 from courseloom.sources.published import read_catalog
@@ -20,14 +22,14 @@ def validate_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_all_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish term lists, subject lists and catalogs of all sites, and read the catalogs back."""
     destination = new_folder(spark, "publish-all")
-    publish.publish_all_terms(Crawl.read(spark, data_dir), destination)
+    publish.publish_all_terms(Crawl.read(spark, data_dir), destination, json_format="auto")
     return documents.catalog_table(read_catalog(spark, destination))
 
 
 def publish_latest_term(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each site's first listed term, and count its documents' sections and blocks."""
     destination = new_folder(spark, "publish-latest")
-    publish.publish_latest_terms(Crawl.read(spark, data_dir), destination)
+    publish.publish_latest_terms(Crawl.read(spark, data_dir), destination, json_format="auto")
     return read_catalog(spark, destination).select(
         *TERM,
         *documents.course_columns(),
@@ -36,6 +38,39 @@ def publish_latest_term(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_for_hosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish under fixed file names, and count the contents of each file that an index lists."""
+    destination, source = new_folder(spark, "hosting"), Crawl.read(spark, data_dir)
+    hosting.publish_for_hosting(source, destination)
+    entries = deal_out(hosting.read_indexes(source.sites, destination), "path")
+    text = file_text(spark, destination, "path")
+    items = hosting.json_items(text, "course struct<sections: array<struct<id: string>>>")
+    n_sections = "aggregate(items, 0L, (total, item) -> total + size(item.course.sections))"
+    return entries.withColumn("items", items).selectExpr(
+        *entries.columns,
+        "bigint(size(items)) AS n_items",
+        f"if(kind = 'catalog', {n_sections}, NULL) AS n_sections",
+    )
+
+
+def compact_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write compacted copies of the crawl's tables, and list the attempts in them."""
+    destination = new_folder(spark, "compacted")
+    roles = compact.compact_captures(Crawl.read(spark, data_dir), destination)
+    pages, downloads, lines = (
+        read_table(spark, destination, name)
+        for name in ("page_captures", "csv_downloads", "csv_lines")
+    )
+    sizes = lines.groupBy("file_id").agg(F.sum(F.length("line")).alias("n_chars"))
+    attempt = ["site_id", "url", "fetched_at", "http_status"]
+    kept = pages.selectExpr("'page'", "page_id", *attempt, "length(html)").union(
+        downloads.join(sizes, "file_id", "left").selectExpr("'csv'", "file_id", *attempt, "n_chars")
+    )
+    key = ["kind", "capture_id"]
+    described = kept.toDF(*key, *attempt, "n_chars").join(roles, key)
+    return described.selectExpr(*key, *attempt, "role", "coalesce(n_chars, 0) AS n_chars")
+
+
 def merge_terms_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive, merge the crawl's sound terms into it, and report on every term."""
     enrollment = read_table(spark, data_dir, "enrollment")

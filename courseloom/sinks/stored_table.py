@@ -9,22 +9,37 @@ from pyspark.sql import functions as F
 from courseloom.operators.skew import lookup_join
 from courseloom.paths import find_paths
 
-COMPACT_AFTER = 32
+COMPACT_AFTER = 8
 
 
 class _Version(NamedTuple):
     number: int
     kind: str
+    first: int
     folder: str
 
 
+def n_to_merge(sizes: list[int], compact_after: int) -> int:
+    """How many of the last folders should become one, given the number of writes in each.
+
+    Folders merge once more than ``compact_after`` of a similar size have piled up. A row is then
+    rewritten only a logarithmic number of times, however long the table lives.
+    """
+    n_merged = 1
+    while len(sizes) - n_merged >= compact_after:
+        if sizes[-n_merged - compact_after] > 2 * sum(sizes[-n_merged:]):
+            break
+        n_merged += compact_after
+    return n_merged
+
+
 class StoredTable:
     """A table kept as numbered folders: a full copy, then the changes since.
 
     A write costs only the rows it changes, and counts once its folder has Spark's success
     marker, so a stopped job leaves the table as it was. Writing the newest version again counts
-    once, which makes a replayed streaming batch harmless. Nothing is ever deleted: see
-    ``obsolete_folders``. There must be one writer at a time.
+    once, which makes a replayed streaming batch harmless. The latest folders are merged as they
+    pile up. Nothing is ever deleted: see ``obsolete_folders``. There must be one writer at a time.
     """
 
     def __init__(
@@ -43,7 +58,7 @@ class StoredTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were ``before`` a version. Empty if unwritten."""
-        return self._resolve(self._live_versions(before))
+        return self._resolve(self._live_versions(before)).drop("_version", "_present")
 
     def overwrite(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -62,7 +77,7 @@ class StoredTable:
         """
         changes = rows.withColumn("_present", F.lit(True))
         if keys is not None:
-            cleared = keys.select(*self._key).withColumn("_present", F.lit(False))
+            cleared = keys.select(*self._key).distinct().withColumn("_present", F.lit(False))
             changes = changes.unionByName(cleared, allowMissingColumns=True)
         self._commit(changes, "replace", version)
 
@@ -83,36 +98,61 @@ class StoredTable:
         number = newest + 1 if number is None else number
         if number < newest:
             raise ValueError(f"{self._path} is at version {newest}, past version {number}")
-        writer = changes.withColumn("_version", F.lit(number)).to(self._scan([]).schema).write
+        self._write(changes.withColumn("_version", F.lit(number)), number, kind)
+        if len(live) >= self._compact_after:
+            self._compact(number)
+
+    def _compact(self, number: int) -> None:
+        live = self._live_versions()
+        latest = live[-n_to_merge([it.number - it.first + 1 for it in live], self._compact_after) :]
+        if len(latest) == len(live) > 1:
+            self._write(self._resolve(live), number, "full")
+        elif len(latest) > 1:
+            cleared = self._replaced_keys(latest).withColumnRenamed("_last", "_version")
+            cleared = cleared.withColumn("_present", F.lit(False))
+            changes = self._resolve(latest).unionByName(cleared, allowMissingColumns=True)
+            self._write(changes, number, f"since_{latest[0].first}")
+
+    def _write(self, changes: DataFrame, number: int, kind: str) -> None:
+        writer = changes.to(self._scan([]).schema).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
             f"{self._path}/{number:010d}-{kind}-{uuid.uuid4().hex}"
         )
-        if kind != "full" and len(live) >= self._compact_after:
-            self.overwrite(self.read(), number)
 
     def _live_versions(self, before: int | None = None) -> list[_Version]:
-        """One finished folder per version, from the last full copy on."""
+        """The finished folders that no other one covers, oldest first."""
         live: list[_Version] = []
         for marker in find_paths(self._spark, self._path, "*-*-*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            number, kind, _ = folder.rpartition("/")[2].split("-")
-            version = _Version(int(number), kind, folder)
+            version = _parse(marker.removesuffix("/_SUCCESS"))
             if before is not None and version.number >= before:
                 break
-            if kind == "full":
-                live = [version]
-            elif not live or live[-1].number != version.number:
-                live.append(version)
+            if not live or live[-1].number < version.number or version.first < live[-1].first:
+                live = [*(it for it in live if it.number < version.first), version]
         return live
 
     def _resolve(self, versions: list[_Version]) -> DataFrame:
+        """The rows of some consecutive versions that no later one among them has replaced."""
         rows = self._scan(versions).where("_present")
-        replacing = [version for version in versions[1:] if version.kind == "replace"]
+        replacing = [version for version in versions[1:] if version.kind != "append"]
         if replacing:
-            latest = self._scan(replacing).groupBy(*self._key).agg(F.max("_version").alias("_last"))
+            latest = self._replaced_keys(replacing)
             marked = lookup_join(rows, latest, self._key, "left", null_safe=True)
             rows = marked.where("_last IS NULL OR _version >= _last").drop("_last")
-        return rows.drop("_version", "_present")
+        return rows
+
+    def _replaced_keys(self, versions: list[_Version]) -> DataFrame:
+        """Each key that some of these versions replaced, with the ``_last`` that did."""
+        direct = self._scan([version for version in versions if version.kind == "replace"])
+        merged = [version for version in versions if version.kind == "since"]
+        keys = direct.union(self._scan(merged).where("NOT _present")) if merged else direct
+        return keys.groupBy(*self._key).agg(F.max("_version").alias("_last"))
 
     def _scan(self, versions: list[_Version]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*[it.folder for it in versions])
+
+
+def _parse(folder: str) -> _Version:
+    """A 'full' folder covers all versions up to its own, and 'since_n' those from n on."""
+    number, label, _ = folder.rpartition("/")[2].split("-")
+    kind, _, since = label.partition("_")
+    return _Version(int(number), kind, 0 if kind == "full" else int(since or number), folder)

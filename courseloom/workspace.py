@@ -2,15 +2,21 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from courseloom.paths import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
@@ -33,6 +39,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Put what is staged inside the block in a new folder, and remove that folder afterwards."""
+    folder = new_folder(spark, "scratch")
+    outer = _scratch_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scratch_folder.reset(outer)
+        file_system, parsed = locate(spark, folder)
+        file_system.delete(parsed, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, into a reliable checkpoint that several readers can share."""
     shared_folder(rows.sparkSession)
@@ -46,7 +65,7 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     form too: a checkpoint inherits its plan's size estimate, which every join multiplies.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "stage")
+    folder = _stage_folder(spark)
     rows.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema.toNullable()).parquet(folder)
 
@@ -57,7 +76,7 @@ class GrowingTable:
     def __init__(self, like: DataFrame):
         self._spark = like.sparkSession
         self._schema = like.schema.toNullable()
-        self._folder = new_folder(self._spark, "stage")
+        self._folder = _stage_folder(self._spark)
         self._parts: list[str] = []
 
     def add(self, rows: DataFrame) -> DataFrame:
@@ -75,5 +94,11 @@ class GrowingTable:
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = [inheritable_thread_target(spark)(step) for step in steps]
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
         return [step.result() for step in running]
+
+
+def _stage_folder(spark: SparkSession) -> str:
+    scratch = _scratch_folder.get()
+    return f"{scratch}/{uuid.uuid4().hex}" if scratch else new_folder(spark, "stage")

@@ -148,6 +148,10 @@ def split(line):
     return fields
 
 
+def is_integer(text):
+    return re.fullmatch(" *[+-]?[0-9]+ *", text) and abs(int(text)) < 2**63
+
+
 def load(lines):
     """A file's status and records."""
     names = [name.strip(" ").lower() for name in lines and split(repair(lines[0])) or []]
@@ -160,7 +164,7 @@ def load(lines):
         values = [fields[names.index(name)] or None for name in HEADERS]
         for i in (3, 5, 6):
             if values[i] is not None:
-                if not re.fullmatch(" *[+-]?[0-9]+ *", values[i]) or abs(int(values[i])) >= 2**63:
+                if not is_integer(values[i]):
                     return "corrupt_csv", []
                 values[i] = int(values[i])
         records.append(tuple(values))

@@ -9,8 +9,9 @@ import pytest
 from courseloom import cli
 from courseloom.plans import load
 from courseloom.queries import sql
+from courseloom.sinks.json_files import catalog_formats
 from tests.plain_crawl import PlainCrawl
-from tests.support import assert_same_rows, published_text, sql_rows
+from tests.support import assert_same_rows, published_text, rows_of, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +68,36 @@ def test_load_reports_what_it_leaves_out(run, spark, crawl, tmp_path):
     )
 
 
+def test_loading_a_site_keeps_the_others(run):
+    def sizes(*sites):
+        counts = run("load", "--sites", *sites)
+        return counts["records"], counts["descriptions"]
+
+    first, both = sizes(1, 2), sizes(3, 4)
+    assert 0 < first[0] < both[0] and 0 < first[1] < both[1]
+    assert sizes(1, 2, 3, 4) == both
+
+
+def test_the_chosen_format_is_written_and_recorded(run, spark, tmp_path):
+    n_published = run("publish", "--sites", 1, 2, "--format", "lines")["ok"]
+    recorded = rows_of(catalog_formats(spark, f"{tmp_path}/out").read())
+    assert [term["format"] for term in recorded] == ["lines"] * n_published
+    lines = "".join(map(published_text, tmp_path.glob("out/catalog/*/term_id=*"))).split("\n")
+    documents = [json.loads(line)["course"] for line in lines if line]
+    assert len(documents) == sum(term["n_items"] for term in recorded) > 0
+
+
+def test_publish_static(run, crawl, tmp_path):
+    statuses = Counter(term.status for term in crawl.terms if term.key["site_id"] == 2)
+    assert run("publish-static", "--sites", 2) == statuses
+    assert [index.parent.name for index in tmp_path.glob("out/*/index.json")] == ["2"]
+
+
+def test_load_multiline_and_compact(run):
+    assert {"ok", "unclosed_quote"} <= set(run("load-multiline"))
+    assert set(run("compact")) == {"current", "version", "failure"}
+
+
 def test_backfill_twice(run, tmp_path):
     assert run("backfill") == {"published": len(list(tmp_path.glob("out/catalog/*/term_id=*")))}
     assert run("backfill") == {"published": 0}

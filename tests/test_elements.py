@@ -1,5 +1,7 @@
 """Loose HTML is read as a browser reads it. All pages here are made up."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +54,11 @@ def find(html, tag):
         ("<!--><a>x</a><textarea><a>y</a></textarea><!-- <a>cut off", "a", ["x"]),
         ("<a>1 < 2 &amp; &#51;&nbsp;&eacute&bogus;</a>", "a", ["1 < 2 & 3\xa0é&bogus;"]),
         ("<a title='>'>x</a><a href='cut off", "a", ["x"]),
+        ("<svg><title/></svg><a>x</a>", "a", ["x"]),
+        ("<svg><title>t</title><g/></svg><title/><a>raw</a></title><a>x</a>", "a", ["x"]),
+        ("<math><svg><p><script/><a>raw</a></script><a/>x</a>", "a", ["x"]),
+        ("<a>&#1;&#11;&#x80;&#0;&#xD800;&#38;lt;</a>", "a", ["\x01\x0b€\ufffd\ufffd&lt;"]),
+        pytest.param(f"<a>&#{'9' * 5000};&#{'0' * 5000}65</a>", "a", ["\ufffdA"], id="long numbers"),
     ],
 )
 def test_elements_and_their_text(html, tag, texts):
@@ -65,14 +72,40 @@ def test_attributes():
 
 @pytest.mark.parametrize(
     ("content", "first"),
-    [("a<b>c</b>", "a"), ("<i>a<b>c</b></i>d", "ac"), ("<!---->a", ""), ("<br>a", ""), ("", "")],
+    [
+        *[("a<b>c</b>", "a"), ("<i>a<b>c</b></i>d", "ac")],
+        *[("<!---->a", ""), ("<br>a", ""), ("", ""), ("<svg/>text", "")],
+    ],
 )
 def test_first_child_text(content, first):
     assert find(f"<a>{content}</a>after", "a")[0][3] == first
 
 
-def test_deep_nesting_needs_no_recursion():
-    assert len(find("<span>" * 50_000 + "<a>x</a>", "a")) == 1
+@pytest.mark.parametrize(
+    ("content", "first"),
+    [
+        ("<b>Intro<p>more</b>rest", "Intro"),
+        ("<a>In<i>tro<div>more</a>rest", "Intro"),
+        ("<b>Intro<p>more</p></b>rest", "Intromore"),
+        ("<span>Intro<p>more</span>rest", "Intromorerest"),
+    ],
+)
+def test_misnested_formatting_ends_where_the_block_started(content, first):
+    [(_, _, text, first_child_text)] = find(f"<table><td>{content}</table>", "td")
+    assert (text, first_child_text) == ("Intromorerest", first)
+
+
+def test_a_long_number_in_an_attribute_or_title():
+    endless = "&#" + "9" * 5000
+    assert find(f"<title id={endless}>{endless}", "title")[0][1:3] == ({"id": "\ufffd"}, "\ufffd")
+
+
+@pytest.mark.parametrize("repeated", ["<span>", "<div>", "<i></b>", "<svg><title/>"])
+def test_deep_nesting_needs_no_recursion_and_linear_time(repeated):
+    html = "<p><table><td>" + repeated * (50_000 // repeated.count("<")) + "<a>x</a>"
+    started = time.process_time()
+    assert len(find(html, "a")) == 1
+    assert time.process_time() - started < 1
 
 
 @pytest.mark.parametrize(("revisit", "texts"), [(False, "xyz"), (True, "xyzy")])

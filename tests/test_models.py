@@ -56,6 +56,27 @@ def test_full_sections_are_ranked_above_the_others(spark, sample_dir):
     assert np.greater.outer(full, others).mean() > 0.85
 
 
+def test_every_counted_section_of_the_newest_term_gets_a_chance(spark, data_dir):
+    sections = sql_rows(data_dir, sql.statement("section_counts"))
+    counted = [it for it in sections if (it["seats"] or 0) > 0 and it["students"] is not None]
+    newest = max((it["term_id"] for it in counted), default=None)
+    key = ["site_id", "term_id", "subject", "number", "crn", "sec"]
+    expected = [
+        {**{name: it[name] for name in key}, "is_full": it["students"] >= it["seats"]}
+        for it in counted
+        if it["term_id"] == newest
+    ]
+    assert_same_rows(demand.predict_full_sections(spark, data_dir).drop("probability"), expected)
+
+
+@pytest.mark.parametrize(("max_past_fill", "predicted"), [(1.5, 60), (math.inf, 80)])
+def test_a_forecast_may_exceed_the_seats(spark, max_past_fill, predicted):
+    records = [record(term_id="202501", crn=crn, current_enrollment=80) for crn in range(3)]
+    enrollment = table(spark, "enrollment", [*records, record()])
+    [course] = rows_of(forecasts.forecast_course_enrollment(enrollment, max_past_fill))
+    assert course["predicted"] == pytest.approx(predicted)
+
+
 @pytest.mark.parametrize(
     ("model", "outcome"),
     [
@@ -115,6 +136,37 @@ def test_subjects_are_suggested_from_words_alone(spark):
     assert answers["BIO", "3000"]["confidence"] == pytest.approx(2 / 3, abs=1e-4)
 
 
+def invented_words(family, count):
+    """Words of letters only, which no other family has."""
+    as_letters = str.maketrans("0123456789", "abcdefghij")
+    return " ".join(f"{family}x{number}".translate(as_letters) for number in range(count))
+
+
+def test_hundreds_of_codes_for_one_discipline_do_not_erase_its_words(spark):
+    courses = [
+        (f"{discipline}-{site}", number, f"Study of {invented_words(discipline, 6)}")
+        for discipline in range(3)
+        for site in range(200)
+        for number in ("1", "2")
+    ]
+    suggested = subjects.suggest_course_subject(described(spark, *courses), F.col("number") == "2")
+    assert suggested.where("left(predicted_subject, 1) = left(subject, 1)").count() == 600
+
+
+def test_subjects_of_rare_words_get_their_own_topics_in_a_large_vocabulary(spark):
+    sizes = [(5200, 4)] * 4 + [(6, 3)] * 8
+    courses = [
+        (str(subject), str(number), invented_words(subject, n_words))
+        for subject, (n_words, n_courses) in enumerate(sizes)
+        for number in range(n_courses)
+    ]
+    found = rows_of(topics.course_topics(described(spark, *courses)))
+    assert len({it["topic"] for it in found}) == len({(it["topic"], it["subject"]) for it in found})
+    for it in found:
+        own = invented_words(it["subject"], 5200).split()
+        assert len(it["top_words"]) == 5 and set(it["top_words"]) <= set(own)
+
+
 def test_no_subject_is_suggested_without_training_courses(spark):
     course_desc = described(spark, ("ART", "1000", "Clay."))
     [suggested] = rows_of(subjects.suggest_course_subject(course_desc, F.lit(True)))

@@ -26,10 +26,16 @@ def test_no_python_no_product_and_no_single_task(spark, odd_dir, name):
 def test_a_filter_on_the_catalog_reaches_every_scan(spark, odd_dir):
     plan = final_plan(catalog.build_catalog(spark, odd_dir).where("site_id = 2"))
     scans = re.findall("FileScan.*", plan)
-    assert len(scans) == 4
+    assert len(scans) == 2
     assert all("EqualTo(site_id,2)" in scan for scan in scans)
 
 
+def test_after_counting_its_keys_the_catalog_takes_one_scan_and_three_shuffles(spark, odd_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(catalog.build_catalog(spark, odd_dir))
+    assert [plan.count(step) for step in ("enrollment.parquet", "Exchange")] == [1, 3]
+
+
 def test_the_capture_report_reads_no_html(spark, odd_dir):
     assert "html" not in final_plan(pages.current_captures(spark, odd_dir))
 

@@ -2,11 +2,20 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from courseloom.operators import enrollment_csv, normalize, pruning, skew, timetables
+from courseloom.operators import (
+    documents,
+    enrollment_csv,
+    graphs,
+    normalize,
+    pruning,
+    skew,
+    timetables,
+)
 from courseloom.schemas import REGISTRATION, ROOM
 from courseloom.sources.tables import read_table
 from tests.support import assert_same_rows, final_plan, rows_of, session_settings
@@ -99,6 +108,50 @@ def test_pruning_never_loses_a_wanted_row(spark, n_wanted):
     assert_same_rows(pruning.matching(rows, wanted, ["id", "parity"]), expected)
 
 
+def test_beyond_the_key_limit_few_unwanted_rows_pass_and_none_is_shuffled(spark):
+    rows = spark.range(900_000)
+    pruned = pruning.prune(rows, rows.where("id % 6 = 0"), "id")
+    assert pruned.where("id % 6 = 0").count() == 150_000 > skew.MAX_BROADCAST_KEYS
+    assert pruned.where("id % 6 > 0").count() < 0.01 * 750_000
+    assert "hashpartitioning" not in final_plan(pruned.where("id < 9"))
+
+
+@pytest.mark.parametrize("n_words", [1, 1 << 20])
+def test_sparse_lookup_equals_a_null_safe_left_join(spark, monkeypatch, n_words):
+    monkeypatch.setattr(pruning, "MAX_BLOOM_WORDS", n_words)
+    rows, lookup = hot_rows(spark, 600), hot_rows(spark, 60, "found")
+    expected = skew.lookup_join(rows, lookup, ["key"], "left", null_safe=True)
+    assert_same_rows(pruning.sparse_lookup(rows, lookup, ["key"]), expected)
+
+
+@pytest.mark.parametrize("rows_per_task", [0, 4])
+def test_crowded_crns_and_codes_give_the_same_courses(spark, odd_dir, rows_per_task):
+    tables = [read_table(spark, odd_dir, name) for name in ("enrollment", "course_desc")]
+    crowded = documents.gather_courses(*tables, rows_per_task)
+    assert_same_rows(crowded, documents.gather_courses(*tables))
+
+
+def test_the_courses_of_one_crn_and_code_are_spread(spark, odd_dir):
+    [template] = rows_of(read_table(spark, odd_dir, "enrollment").dropna().limit(1))
+    constants = {name: F.lit(value) for name, value in template.items()}
+    enrollment = spark.range(30_000).withColumns({**constants, "title": F.expr("md5(string(id))")})
+    small_thresholds = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    }
+    with session_settings(spark, {**NO_BROADCAST, **small_thresholds}):
+        courses = documents.gather_courses(enrollment, read_table(spark, odd_dir, "course_desc"), 1000)
+        assert largest_task_share(courses) < 0.5
+
+
+def test_no_task_makes_half_the_paths_of_a_long_chain(spark):
+    chain = spark.range(2000).selectExpr("0 AS graph", "struct(id) src", "struct(id + 1 AS id) dst")
+    paths = graphs.shortest_paths(chain, ["graph"])
+    assert paths.where("hops = dst.id - src.id").count() == 2_001_000
+    # Each task that makes paths writes them to a file of its own.
+    assert max(pq.read_metadata(file).num_rows for file in paths.inputFiles()) < 1_000_000
+
+
 def test_crowded_rooms_get_the_same_overlaps(spark, odd_dir):
     one_building = read_table(spark, odd_dir, "enrollment").withColumn("building", F.lit("HALL"))
     meetings = timetables.section_meetings(one_building)

@@ -1,11 +1,12 @@
 """Stored tables replace rows by key, and survive stopped and repeated writes."""
 
+import random
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from courseloom.sinks.stored_table import StoredTable
+from courseloom.sinks.stored_table import StoredTable, n_to_merge
 from tests.support import values_of
 
 SCHEMA = "key string, n bigint"
@@ -63,3 +64,30 @@ def test_compaction_keeps_the_rows_and_frees_the_folders_before_it(stored, rows)
     in_use = {Path(file).parent.name for file in stored.read().inputFiles()}
     obsolete = {Path(folder).name for folder in stored.obsolete_folders()}
     assert (len(in_use), len(obsolete), in_use & obsolete) == (2, 5, set())
+
+
+def test_merged_folders_keep_replacements_and_spare_the_older_rows(spark, tmp_path, rows):
+    stored = StoredTable(spark, f"{tmp_path}/table", SCHEMA, ["key"], compact_after=2)
+    dice, expected = random.Random(0), []
+    for version in range(16):
+        key, cleared = dice.sample(["a", "b", "c", "d", None], 2)
+        if dice.random() < 0.4:
+            stored.replace(rows((key, version)), rows((cleared, 0)))
+            expected = [row for row in expected if row[0] not in (key, cleared)]
+        else:
+            stored.append(rows((key, version)))
+        expected.append((key, version))
+        assert numbers(stored.read()) == [n for _, n in expected]
+    assert [folder.name[8:10] for folder in sorted(tmp_path.glob("table/*-full-*"))] == ["02", "08"]
+
+
+def test_rewriting_grows_only_logarithmically():
+    sizes, rewritten, most_folders = [], 0, 0
+    for _ in range(10_000):
+        sizes.append(1)
+        if (n_merged := n_to_merge(sizes, compact_after=8)) > 1:
+            sizes[-n_merged:] = [sum(sizes[-n_merged:])]
+            rewritten += sizes[-1]
+        most_folders = max(most_folders, len(sizes))
+    assert rewritten < 4 * 10_000
+    assert most_folders <= 32
