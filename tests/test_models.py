@@ -57,16 +57,14 @@ def test_full_sections_are_ranked_above_the_others(spark, sample_dir):
 
 
 def test_every_counted_section_of_the_newest_term_gets_a_chance(spark, data_dir):
-    sections = sql_rows(data_dir, sql.statement("section_counts"))
-    counted = [it for it in sections if (it["seats"] or 0) > 0 and it["students"] is not None]
-    newest = max((it["term_id"] for it in counted), default=None)
-    key = ["site_id", "term_id", "subject", "number", "crn", "sec"]
-    expected = [
-        {**{name: it[name] for name in key}, "is_full": it["students"] >= it["seats"]}
-        for it in counted
-        if it["term_id"] == newest
-    ]
-    assert_same_rows(demand.predict_full_sections(spark, data_dir).drop("probability"), expected)
+    newest = """
+        WITH counted AS (
+            SELECT site_id, term_id, subject, number, crn, sec,
+                max(current_enrollment) >= max(max_enrollment) AS is_full
+            FROM enrollment GROUP BY ALL HAVING max(max_enrollment) > 0)
+        FROM counted WHERE COLUMNS(*) IS NOT NULL QUALIFY term_id = max(term_id) OVER ()"""
+    predicted = demand.predict_full_sections(spark, data_dir)
+    assert_same_rows(predicted.drop("probability"), sql_rows(data_dir, newest))
 
 
 @pytest.mark.parametrize(("max_past_fill", "predicted"), [(1.5, 60), (math.inf, 80)])
