@@ -11,7 +11,7 @@ import pyarrow as pa
 from courseloom.llm.batches import binary_array, flat_bytes, offsets_of, ranges
 
 ROWS_PER_STEP = 256
-_ENTRY = np.dtype([("feature", "<u2"), ("value", "<f2")])
+_ENTRY = np.dtype([("feature", "<u4"), ("value", "<f2")])
 
 
 class SparseRows(NamedTuple):
@@ -33,7 +33,7 @@ class SparseRows(NamedTuple):
         return len(self.offsets) - 1
 
     def pack(self) -> pa.BinaryArray:
-        """A binary value per row, with four bytes for each of up to 65,536 features."""
+        """A binary value per row, with six bytes for each feature."""
         entries = np.empty(len(self.feature), _ENTRY)
         entries["feature"], entries["value"] = self.feature, self.value
         return binary_array(entries, self.offsets)

@@ -28,7 +28,6 @@ from courseloom.llm.factorization import FactorizationMachine, SparseRows, fit
 from courseloom.workspace import stage
 
 MAX_TRAINING_ROWS = 50_000
-MAX_TERMS = 2048
 RANK = 8
 STEM_CHARS = 5
 # The G statistic that one unrelated term in a thousand exceeds.
@@ -44,17 +43,13 @@ class ToxicityModel(NamedTuple):
 
 
 def train(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_rows: int = MAX_TRAINING_ROWS,
-    max_terms: int = MAX_TERMS,
-    rank: int = RANK,
+    docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, rank: int = RANK
 ) -> ToxicityModel:
     """Fit a model to the texts of the documents whose ``toxic`` in ``labels`` is 0 or 1.
 
-    At most ``max_rows`` labels are used, chosen by a hash of ``doc_id``, and at most ``max_terms``
-    terms, which bounds what is collected. Other labels and null ids are ignored. Rows with one id
-    are one example, toxic if any label says so. Without examples, every score is a half.
+    At most ``max_rows`` labels are used, chosen by a hash of ``doc_id``, and only the features of
+    those documents are collected. Other labels and null ids are ignored. Rows with one id are one
+    example, toxic if any label says so. Without examples, every score is a half.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -62,7 +57,7 @@ def train(
     labelled = docs.select("doc_id", "text").join(sample, "doc_id")
     examples = stage(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
 
-    terms = _telling_terms(examples, max_terms)
+    terms = _telling_terms(examples)
     features = map_texts("text", lambda texts: _features(texts, terms).pack(), "binary")
     table = examples.withColumn("features", features).drop("text").toArrow().sort_by("doc_id")
     rows = SparseRows.unpack(table["features"].combine_chunks())
@@ -81,8 +76,8 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("score", map_texts("text", scores, "double"))
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The sorted hashes of the terms whose presence tells most about the label."""
+def _telling_terms(examples: DataFrame) -> np.ndarray:
+    """The sorted hashes of all terms whose presence tells something about the label."""
 
     def term_lists(texts: pa.Array) -> pa.Array:
         terms, offsets = _distinct_terms(texts)
@@ -98,8 +93,8 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
         - _log_likelihood(F.lit(n_all_toxic), F.lit(n_all))
     )
     weighed = present.groupBy("term").agg(evidence.alias("evidence"))
-    best = weighed.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "term")
-    return np.sort(best.limit(max_terms).toArrow()["term"].to_numpy())
+    telling = weighed.where(F.col("evidence") >= MIN_EVIDENCE).select("term")
+    return np.sort(telling.toArrow()["term"].to_numpy())
 
 
 def _log_likelihood(n_toxic: Column, n: Column) -> Column:

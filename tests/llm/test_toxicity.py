@@ -60,15 +60,23 @@ def test_only_interactions_learn_what_two_terms_mean_together(phrased, rank, is_
 def test_a_bounded_sample_of_odd_labels_scores_odd_texts(spark, phrased):
     unusable = spark.createDataFrame([(None, "x", 1), (1, None, None), (2, "", 7)], phrased.schema)
     rows = with_clashing_columns(phrased.union(phrased).union(unusable))
-    model = toxicity.train(rows, rows, max_rows=1000, max_terms=4)
-    assert len(model.terms) == 4
-    texts = [*ODD_TEXTS, prose(0, 50_000) + " FILTHY,zorblings"]
+    model = toxicity.train(rows, rows, max_rows=1000)
+    assert not len(toxicity.train(rows, rows, max_rows=5).terms)
+    texts = [*ODD_TEXTS, "and so on " * 50_000 + " FILTHY,zorblings"]
     scored = toxicity.score(documents(spark, texts).withColumn("score", F.lit("old")), model)
     *harmless, insult = [score for [score] in values_of(scored.select("score"))]
     assert len(set(harmless)) == 1
     assert 0 < harmless[0] < 0.5 < insult <= 1
 
 
+def test_every_one_of_thousands_of_insults_is_learnt(spark):
+    # Made up for the test: 3,000 numbers stand for insults, and each is used eight times.
+    text = "if(id < 24000, concat('you ', id % 3000), 'you there') AS text"
+    docs = spark.range(50_000).selectExpr("id AS doc_id", text, "int(id < 24000) AS toxic")
+    scored = toxicity.score(docs, toxicity.train(docs, docs))
+    assert scored.where("int(score >= 0.5) != toxic").isEmpty()
+
+
 def test_without_labels_every_score_is_a_half(spark, phrased):
     model = toxicity.train(phrased.limit(0), phrased.limit(0))
     assert values_of(toxicity.score(documents(spark, ["a", None]), model).select("score")) == [(0.5,)] * 2
