@@ -115,17 +115,29 @@ def judge(docs: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFra
 
 
 def binomial_cdf(successes: Column, trials: Column, chance: float) -> Column:
-    """The exact probability of at most ``successes``, summed in logarithms against underflow."""
+    """The exact probability of at most ``successes``.
+
+    Terms ten standard deviations from the largest cannot change a double and are left out, so
+    billions of labels in one stratum still make a short sum.
+    """
+    mean = trials * chance
+    reach = 10 * F.sqrt(mean) + 50
+    first = F.greatest(F.floor(F.least(successes, mean) - reach), F.lit(0))
+    last = F.least(successes, F.ceil(mean + reach))
+
+    def add_term(total: Column, count: Column) -> Column:
+        ways = _log_factorial(trials) - _log_factorial(count) - _log_factorial(trials - count)
+        each_way = count * math.log(chance) + (trials - count) * math.log1p(-chance)
+        return total + F.exp(ways + each_way)
+
+    return F.aggregate(F.sequence(first, last), F.lit(0.0), add_term)
 
-    def add_term(state: Column, count: Column) -> Column:
-        term = state["term"] + F.log((trials - count + 1) / count * (chance / (1 - chance)))
-        total = F.greatest(state["total"], term) + F.log1p(F.exp(-F.abs(state["total"] - term)))
-        return F.struct(term.alias("term"), total.alias("total"))
 
-    none = trials * math.log1p(-chance)
-    counts = F.slice(F.sequence(F.lit(0), successes), 2, successes)
-    summed = F.aggregate(counts, F.struct(none.alias("term"), none.alias("total")), add_term)
-    return F.exp(summed["total"])
+def _log_factorial(n: Column) -> Column:
+    """Beyond the factorials that fit in a long, Stirling's series is right to twelve digits."""
+    series = 1 / (12 * n) - F.pow(n, -3) / 360 + F.pow(n, -5) / 1260
+    stirling = (n + 0.5) * F.log(n) - n + math.log(2 * math.pi) / 2 + series
+    return F.when(n <= 20, F.log(F.factorial(n))).otherwise(stirling)
 
 
 def _ratio(counts: Column, rule: str) -> Column:

@@ -75,6 +75,14 @@ def test_the_binomial_tail_is_exact(spark):
         assert chance == pytest.approx(float(exact), rel=1e-9)
 
 
+def test_the_binomial_tail_of_billions_of_labels_is_that_of_the_normal_curve(spark):
+    trials = 19 * 10**10
+    two_deviations_low = trials // 20 - 2 * 95_000
+    tail = quality_rules.binomial_cdf(F.col("k"), F.col("n"), 0.05)
+    cases = spark.createDataFrame([(two_deviations_low, trials)], "k long, n long")
+    assert cases.select(tail).first()[0] == pytest.approx(0.02275, rel=0.01)
+
+
 def test_each_stratum_gets_its_own_cutoff(spark):
     docs = labelled(
         spark,
