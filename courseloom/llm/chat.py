@@ -8,7 +8,7 @@ attachment leaves a placeholder such as ``<image/>``. In texts and roles, a back
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from courseloom.llm.arrays import cut_spans, let, or_empty, running_totals
@@ -22,6 +22,7 @@ PART_FIELDS = {
     "seconds": "double",
     "pages": "int",
 }
+TURNS_PER_SEGMENT = 1000
 TURN_START, ROLE_END, TURN_END = "<turn><role>", "</role>\n", "</turn>\n"
 # The last alternative is a marker that the next part might complete.
 _NEEDS_ESCAPE = r"<(?=\\|/?(?:turn|role|image|audio|document)|/?[a-z]{0,7}\z)"
@@ -86,17 +87,26 @@ def format_conversations(
 
     Every row is a turn, repeated ones too. They are ordered by ``turn``, null last, and ties by
     role and content. Null roles, texts and parts are empty, rows without ``conv_id`` make one
-    conversation, and other columns are ignored. A conversation must fit in one value of 2 GB.
+    conversation, and other columns are ignored. A conversation must fit in one value of 2 GB:
+    ``format_segments`` has no such limit.
     """
-    parts = F.coalesce("parts", F.array())
-    order = [F.isnull("turn").alias("is_last"), "turn"]
-    turn = F.struct(*order, or_empty("role").alias("role"), parts.alias("parts"))
-    gathered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    rendered = F.transform("turns", lambda it: _render_turn(it, visitor))
-    laid_out = let(rendered, lambda it: _lay_out(it, trained_role))
-    n_tokens = F.aggregate("attachments.n_tokens", F.lit(0).cast("bigint"), lambda a, b: a + b)
-    formatted = gathered.select("conv_id", F.inline(F.array(laid_out)))
-    return formatted.withColumn("n_attachment_tokens", n_tokens)
+    return _format_groups(turns.groupBy("conv_id"), visitor, trained_role)
+
+
+def format_segments(
+    turns: DataFrame,
+    turns_per_segment: int = TURNS_PER_SEGMENT,
+    visitor: PartVisitor = PartVisitor(),
+    trained_role: str = "assistant",
+) -> DataFrame:
+    """``format_conversations`` with a row per ``conv_id, segment``, so that no task holds a long one.
+
+    A segment is a range of ``turns_per_segment`` turn numbers, and null for turns without one. The
+    texts of the segments, in order and null last, make up that of the conversation. Places count
+    from the start of each segment.
+    """
+    segment = F.floor(F.col("turn") / turns_per_segment).alias("segment")
+    return _format_groups(turns.groupBy("conv_id", segment), visitor, trained_role)
 
 
 def parse_turns(text: Column | str) -> Column:
@@ -124,6 +134,18 @@ def unescape(text: Column) -> Column:
     return F.replace(text, F.lit("<\\"), F.lit("<"))
 
 
+def _format_groups(groups: GroupedData, visitor: PartVisitor, trained_role: str) -> DataFrame:
+    parts = F.coalesce("parts", F.array())
+    order = [F.isnull("turn").alias("is_last"), "turn"]
+    turn = F.struct(*order, or_empty("role").alias("role"), parts.alias("parts"))
+    gathered = groups.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    rendered = F.transform("turns", lambda it: _render_turn(it, visitor))
+    laid_out = let(rendered, lambda it: _lay_out(it, trained_role))
+    n_tokens = F.aggregate("attachments.n_tokens", F.lit(0).cast("bigint"), lambda a, b: a + b)
+    formatted = gathered.select("*", F.inline(F.array(laid_out))).drop("turns")
+    return formatted.withColumn("n_attachment_tokens", n_tokens)
+
+
 def _count(size: Column) -> Column:
     return F.greatest(F.ceil(size), F.lit(1))
 

@@ -20,7 +20,7 @@ ODD_TEXTS = [
 CLASHING_NAMES = """
     row original counts cutoffs stratum level spans ids piece start end length rank shard count node
     label block digest column text_hash cuts first n pattern features toxic quality _digest _slot
-    _word leads n_rows component_id n_shingles
+    _word leads n_rows component_id n_shingles segment turns
 """.split()
 
 

@@ -111,5 +111,20 @@ def test_a_long_conversation_and_no_conversation(spark):
     assert_reads_back(spark, [])
 
 
+def test_the_segments_of_a_long_conversation_make_up_its_text_and_its_mask(spark):
+    roles = ["user", "assistant"]
+    numbered = [(1, it, roles[it % 2], [text(f"<turn> {it}")]) for it in range(-5, 995)]
+    turns = with_clashing_columns(typed(spark, (1, None, "assistant", [text("last")]), *numbered))
+    [whole] = rows_of(chat.format_conversations(turns))
+    segments = rows_of(chat.format_segments(turns, 100).orderBy(F.asc_nulls_last("segment")))
+
+    def masked(row):
+        return [row["text"][span["start"] : span["end"]] for span in row["loss_spans"]]
+
+    assert [it["segment"] for it in segments] == [*range(-1, 10), None]
+    assert "".join(it["text"] for it in segments) == whole["text"]
+    assert [said for it in segments for said in masked(it)] == masked(whole)
+
+
 def test_sample_conversations_read_back(spark, sample_dir):
     assert_reads_back(spark, [tuple(it.values()) for it in stored_rows(sample_dir, "conversations")])
