@@ -6,6 +6,8 @@ the columns they were given, whatever their names, with ``n_chars`` true to the
 An empty table stays empty.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from courseloom.llm.queries import BYTE_BPE_FILE
 from courseloom.llm.tables import read_documents, read_labels, tokenizer_file
 from courseloom.operators.pruning import sift
 from courseloom.operators.skew import lookup_join
+from courseloom.session import get_session
 from courseloom.workspace import stage
 
 
@@ -81,6 +84,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(arguments: list[str] | None = None) -> None:
+    """Run all stages and write one row of token ids per training sequence."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of the documents and labels tables")
+    parser.add_argument("--out", required=True, help="Parquet folder that does not exist yet")
+    options = parser.parse_args(arguments)
+    packing.assemble_sequences(run(get_session(), options.data)).write.parquet(options.out)
+
+
 def _with_original(docs: DataFrame, *columns: str) -> DataFrame:
     """The columns that an operator reads, and the whole row where nothing can clash with it."""
     return docs.select(*columns, F.struct("*").alias("original"))
@@ -93,3 +105,7 @@ def _with_new_text(edited: DataFrame) -> DataFrame:
     if "n_chars" in fields.names:
         row = row.withField("n_chars", F.length("text").cast(fields["n_chars"].dataType))
     return edited.select(row.alias("original")).select("original.*")
+
+
+if __name__ == "__main__":
+    main()
