@@ -99,7 +99,7 @@ def format_segments(
     visitor: PartVisitor = PartVisitor(),
     trained_role: str = "assistant",
 ) -> DataFrame:
-    """``format_conversations`` with a row per ``conv_id, segment``, so that no task holds a long one.
+    """``format_conversations`` with a row per ``conv_id, segment``, so no task holds a long one.
 
     A segment is a range of ``turns_per_segment`` turn numbers, and null for turns without one. The
     texts of the segments, in order and null last, make up that of the conversation. Places count

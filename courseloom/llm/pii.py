@@ -24,7 +24,7 @@ class Recognizer:
     """One kind of personal data.
 
     Its spans are the leftmost non-overlapping matches of ``pattern`` that ``confirm`` accepts.
-    They have ``score``, plus ``SUPPORT`` with one of the ``supporting`` words nearby, less ``DOUBT``
+    They have ``score``, plus ``SUPPORT`` with a ``supporting`` word nearby, less ``DOUBT``
     with one of the ``doubting``. ``sign`` is a cheap pattern that every text with a span matches.
     """
 

@@ -45,8 +45,10 @@ def test_an_edit_gives_the_fingerprint_of_the_edited_text(spark):
 
 def test_likeness_estimates_the_share_of_common_paragraphs(spark):
     shares = [0, 0.25, 0.5, 0.9, 1]
-    pairs = [(paragraphs(range(400)), paragraphs(range(int(400 * it) - 400, int(400 * it)))) for it in shares]
+    ends = [int(400 * share) for share in shares]
+    pairs = [(paragraphs(range(400)), paragraphs(range(end - 400, end))) for end in ends]
     rows = spark.createDataFrame([*pairs, ("", None), ("", "a")], "one string, other string")
-    found = [it for [it] in values_of(rows.select(likeness(fingerprint("one"), fingerprint("other"))))]
+    cosines = rows.select(likeness(fingerprint("one"), fingerprint("other")))
+    found = [it for [it] in values_of(cosines)]
     assert found[:4] == pytest.approx(shares[:4], abs=0.15)
     assert found[4:] == [1, 1, 0]

@@ -30,7 +30,8 @@ def deduplicated(spark, texts, ids=None):
 
 
 def test_later_windows_go_and_overlapping_ones_merge(spark):
-    texts = ["a\nb\nc\nd", "x\na\nb\n\nc\nd\n\ny", "a\nb", "b\nc\nd", "p\nq\nr\nz\np\nq\nr", "a\nb\nC"]
+    texts = ["a\nb\nc\nd", "x\na\nb\n\nc\nd\n\ny", "a\nb", "b\nc\nd"]
+    texts += ["p\nq\nr\nz\np\nq\nr", "a\nb\nC"]
     assert [text for _, text in deduplicated(spark, texts)] == [
         "a\nb\nc\nd",
         "x\n\ny",

@@ -115,7 +115,8 @@ def test_odd_and_repeated_rows_can_be_read_back_from_the_sequences(spark):
 
 
 def test_a_hot_length_is_packed_tightly_whatever_the_row_order(spark):
-    pieces = spark.range(9000).selectExpr("id AS doc_id", "0 AS piece", "if(id % 3 > 0, 2, 3) AS length")
+    columns = ["id AS doc_id", "0 AS piece", "if(id % 3 > 0, 2, 3) AS length"]
+    pieces = spark.range(9000).selectExpr(*columns)
     packed = rows_of(packing.pack(pieces, 7))
     assert assert_gapless(packed, 7) == 3000
     assert_same_rows(packing.pack(pieces.repartition(3), 7), packed)

@@ -35,7 +35,8 @@ def test_unseen_odd_and_repeated_texts_are_scored(spark):
     docs = with_clashing_columns(documents(spark, texts, [None, *range(len(texts))]))
     model = quality_classifier.train(docs.union(docs), max_rows=250)
 
-    unseen = [*map(prose, range(500, 510)), prose(0, 50_000), *map(junk, range(500, 509)), *ODD_TEXTS]
+    unseen = [*map(prose, range(500, 510)), prose(0, 50_000)]
+    unseen += [*map(junk, range(500, 509)), *ODD_TEXTS]
     scored = quality_classifier.score(with_clashing_columns(documents(spark, unseen)), model)
     scores = [score for [score] in values_of(scored.select("score"))]
     assert [score >= 0.5 for score in scores[:20]] == [True] * 11 + [False] * 9
@@ -51,6 +52,7 @@ def test_without_documents_every_score_is_a_half(spark):
 
 def test_the_sample_corpus_is_scored_as_its_unseen_labels_say(spark, larger_dir):
     kept = {it["doc_id"]: it["kept"] for it in rows_of(queries.quality_scores(spark, larger_dir))}
-    outcomes = Counter((it["quality"], kept[it["doc_id"]]) for it in stored_rows(larger_dir, "labels"))
+    labels = stored_rows(larger_dir, "labels")
+    outcomes = Counter((it["quality"], kept[it["doc_id"]]) for it in labels)
     assert outcomes[1, False] < 0.02 * outcomes[1, True]
     assert outcomes[0, True] < 0.05 * outcomes[0, False]

@@ -96,7 +96,8 @@ def test_each_stratum_gets_its_own_cutoff(spark):
     assert chosen == {"prose": 0.3, "code": 1.0, None: 2.0}
     rejected = quality_rules.judge(docs, cutoffs).where("NOT verdict.kept")
     found = values_of(rejected.select("lang", "quality", F.array_join("verdict.failed_rules", "")))
-    assert Counter(found) == {(it, 0, "symbols"): n for it, n in zip(["prose", "code", None], [20, 20, 5])}
+    n_rejected = {"prose": 20, "code": 20, None: 5}
+    assert Counter(found) == {(lang, 0, "symbols"): n for lang, n in n_rejected.items()}
 
 
 def test_more_strata_need_more_evidence_and_repeats_are_none(spark):

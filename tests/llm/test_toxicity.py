@@ -23,7 +23,8 @@ PHRASES = [
 
 @pytest.fixture(scope="module")
 def phrased(spark):
-    rows = [(it, f"{prose(it, 20)} {PHRASES[it % 10][0]}", PHRASES[it % 10][1]) for it in range(2000)]
+    phrases = enumerate(PHRASES * 200)
+    rows = [(it, f"{prose(it, 20)} {phrase}", toxic) for it, (phrase, toxic) in phrases]
     return spark.createDataFrame(rows, "doc_id long, text string, toxic int")
 
 
@@ -79,7 +80,8 @@ def test_every_one_of_thousands_of_insults_is_learnt(spark):
 
 def test_without_labels_every_score_is_a_half(spark, phrased):
     model = toxicity.train(phrased.limit(0), phrased.limit(0))
-    assert values_of(toxicity.score(documents(spark, ["a", None]), model).select("score")) == [(0.5,)] * 2
+    scored = toxicity.score(documents(spark, ["a", None]), model)
+    assert values_of(scored.select("score")) == [(0.5,)] * 2
     assert toxicity.score(documents(spark, []), model).isEmpty()
 
 
