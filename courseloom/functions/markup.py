@@ -120,7 +120,7 @@ class _Outline:
         return "".join(leading) if leading else self.text(index + 1)
 
     def _mixed_tokens(self, html: str) -> Iterator[tuple[str, ...]]:
-        """The tokens of a page with SVG or MathML, where ``/>`` ends an element and no text is raw."""
+        """Tokens of a page with SVG or MathML, where ``/>`` ends an element and no text is raw."""
         position = 0
         while position < len(html):
             is_foreign = self._is_foreign()
@@ -211,7 +211,7 @@ class _Outline:
 
 
 def _decode(text: str) -> str:
-    """Replace entities. ``unescape`` alone would drop control characters and fail on long numbers."""
+    """Replace entities. ``unescape`` alone drops control characters and fails on long numbers."""
     if "&#" not in text:
         return unescape(text)
     parts = _NUMERIC_REFERENCE.split(text)

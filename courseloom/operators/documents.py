@@ -48,7 +48,8 @@ def gather_courses(
 
     records, crowded = split_off(enrollment, REGISTRATION, heavy)
     crowded = stage(crowded)
-    joined = lookup_join(distinct_sections(crowded), meeting_patterns(crowded), REGISTRATION, "left")
+    patterns = meeting_patterns(crowded)
+    joined = lookup_join(distinct_sections(crowded), patterns, REGISTRATION, "left")
     sections = stage(_light_sections(records).unionByName(joined))
     light_sections, heavy_sections = split_off(sections, COURSE_CODE, heavy)
     light_texts, heavy_texts = split_off(course_desc, COURSE_CODE, heavy)
@@ -154,7 +155,8 @@ def _heavy_crns_and_codes(
 ) -> DataFrame | None:
     code = F.xxhash64(*COURSE_CODE)
     hashes = enrollment.select(F.explode(F.array(F.xxhash64(*REGISTRATION), code)).alias("_key"))
-    return heavy_hashes(hashes.union(course_desc.select(code)).withColumn("_weight", F.lit(1)), limit)
+    both = hashes.union(course_desc.select(code))
+    return heavy_hashes(both.withColumn("_weight", F.lit(1)), limit)
 
 
 def _light_sections(records: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Whether a line starts inside a quote depends on all lines before it. But each line's effect on that
 state can be told from the line alone, and effects compose. So stripes of a file work out both
-possibilities side by side, and only one small row per stripe is put in order to choose between them.
+possibilities side by side, and only one small row per stripe is ordered to choose between them.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -38,7 +38,8 @@ def bind_multiline_records(lines: DataFrame) -> DataFrame:
     body = lookup_join(lines, usable.select("file_id", "header_no"), ["file_id"])
     records = _joined_records(_with_record_numbers(body.where("line_no > header_no")))
 
-    split = compute_once(lookup_join(records, usable, ["file_id"]), fields=split_csv_line(F.col("text")))
+    with_header = lookup_join(records, usable, ["file_id"])
+    split = compute_once(with_header, fields=split_csv_line(F.col("text")))
     damage = F.when(F.isnull("text"), "unclosed_quote").when(
         F.expr("size(fields) != width"), "field_count"
     )
@@ -65,7 +66,8 @@ def _with_record_numbers(body: DataFrame) -> DataFrame:
     striped = body.withColumn("stripe", F.expr(f"line_no div {LINES_PER_STRIPE}"))
     repaired = compute_once(deal_out(striped, *_STRIPE), text=repair_csv_quotes(F.col("line")))
     from_each_state = [F.col("text"), F.concat(F.lit('"'), "text")]
-    effect = F.array(*[has_unclosed_quote(split_csv_line(it)).cast("int") for it in from_each_state])
+    ends_open = [has_unclosed_quote(split_csv_line(it)) for it in from_each_state]
+    effect = F.array(*[it.cast("int") for it in ends_open])
     in_stripe = Window.partitionBy(*_STRIPE).orderBy("line_no")
     lines = repaired.select(*_STRIPE, "line_no", "text", effect.alias("effect"))
     lines = _with_states(lines, in_stripe)
@@ -112,7 +114,7 @@ def _with_states(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
 
 
 def _joined_records(lines: DataFrame) -> DataFrame:
-    """``n_lines`` and ``text`` of each record. One that never ends is only counted, not gathered."""
+    """``n_lines`` and ``text`` of each record. One that never ends is counted, not gathered."""
     is_whole = F.expr("line_no = record_no AND ends_record")
     single = lines.where(is_whole & (F.col("text") != "")).withColumn("n_lines", F.lit(1))
     parts = lines.where(~is_whole)

@@ -153,7 +153,8 @@ def shuffle_width(rows: DataFrame) -> int:
 
 
 def _heavy_keys(rows: DataFrame, keys: list[str], weight: Column, limit: int) -> DataFrame | None:
-    return heavy_hashes(rows.select(F.xxhash64(*keys).alias("_key"), weight.alias("_weight")), limit)
+    hashes = rows.select(F.xxhash64(*keys).alias("_key"), weight.alias("_weight"))
+    return heavy_hashes(hashes, limit)
 
 
 def _with_weight(rows: DataFrame, keys: list[str], heavy: DataFrame) -> DataFrame:

@@ -69,7 +69,8 @@ def _extend_indexes(sites: DataFrame, terms: DataFrame, destination: str) -> Non
     whole_sites = sites.selectExpr("site_id", "string(NULL) AS term_id")
     for keys, kind in [(whole_sites, "terms"), (terms, "subjects"), (terms, "catalog")]:
         own = _named(keys.select(*TERM), kind)
-        entries = entries.unionByName(own.withColumns({"kind": F.lit(kind), "format": F.lit("array")}))
+        described = own.withColumns({"kind": F.lit(kind), "format": F.lit("array")})
+        entries = entries.unionByName(described)
     entry = document_json(F.struct("kind", "term_id", "path", "format")).alias("entry")
     listed = materialize(entries.select("site_id", entry).distinct())
     write_files(_named(listed, "index"), destination, "entry", "entry", _ARRAY)

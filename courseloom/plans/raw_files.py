@@ -16,7 +16,9 @@ from courseloom.sinks.stored_table import StoredTable
 from courseloom.sources.files import read_lines, read_pages
 from courseloom.workspace import concurrently, stage
 
-INDEX = "kind string, path string, capture_id bigint, site_id bigint, url string, fetched_at timestamp"
+INDEX = (
+    "kind string, path string, capture_id bigint, site_id bigint, url string, fetched_at timestamp"
+)
 
 
 def absent_files_table(spark: SparkSession, destination: str) -> StoredTable:

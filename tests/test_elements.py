@@ -58,7 +58,7 @@ def find(html, tag):
         ("<svg><title>t</title><g/></svg><title/><a>raw</a></title><a>x</a>", "a", ["x"]),
         ("<math><svg><p><script/><a>raw</a></script><a/>x</a>", "a", ["x"]),
         ("<a>&#1;&#11;&#x80;&#0;&#xD800;&#38;lt;</a>", "a", ["\x01\x0b€\ufffd\ufffd&lt;"]),
-        pytest.param(f"<a>&#{'9' * 5000};&#{'0' * 5000}65</a>", "a", ["\ufffdA"], id="long numbers"),
+        pytest.param(f"<a>&#{'9' * 5000};&#{'0' * 5000}65</a>", "a", ["�A"], id="long codes"),
     ],
 )
 def test_elements_and_their_text(html, tag, texts):

@@ -19,7 +19,8 @@ MIDWAY = datetime(2026, 3, 8, 0, 2, tzinfo=UTC)
 def test_term_ids_are_percent_encoded(spark):
     term_ids = ["202601", "", "a b+*~-._/%7E", "é🙂"]
     rows = spark.createDataFrame([[it] for it in term_ids], "id string")
-    assert values_of(rows.select(percent_encode(F.col("id")))) == [(quote(it, ""),) for it in term_ids]
+    encoded = rows.select(percent_encode(F.col("id")))
+    assert values_of(encoded) == [(quote(it, ""),) for it in term_ids]
 
 
 def test_files_are_found_through_the_index_after_a_rerun(spark, odd_dir, tmp_path):
@@ -52,7 +53,7 @@ def test_every_index_entry_is_counted(spark, data_dir):
         return dict(address, format="array", n_items=len(items), n_sections=n_sections)
 
     crawl = PlainCrawl(data_dir)
-    expected = [entry(site["site_id"], "terms", None, crawl.term_list(site)) for site in crawl.sites]
+    expected = [entry(it["site_id"], "terms", None, crawl.term_list(it)) for it in crawl.sites]
     for term in crawl.sound:
         site_id, n_sections = term.key["site_id"], sum(len(it["sections"]) for it in term.documents)
         expected.append(entry(site_id, "subjects", term.term_id, term.subjects))

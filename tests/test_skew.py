@@ -140,7 +140,8 @@ def test_the_courses_of_one_crn_and_code_are_spread(spark, odd_dir):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
     }
     with session_settings(spark, {**NO_BROADCAST, **small_thresholds}):
-        courses = documents.gather_courses(enrollment, read_table(spark, odd_dir, "course_desc"), 1000)
+        course_desc = read_table(spark, odd_dir, "course_desc")
+        courses = documents.gather_courses(enrollment, course_desc, 1000)
         assert largest_task_share(courses) < 0.5
 
 
