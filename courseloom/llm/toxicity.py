@@ -2,8 +2,8 @@
 
 Besides a weight for each term, the model learns what each two terms mean together, such as an
 insult and the mention of a group, which a sum of weights cannot express. Terms are the lower-case
-words of a whole text and their stems. Only those that go with the label become features, since
-chance pairs among a document's hundreds of other words would drown the pairs that matter.
+words of a whole text and their stems. Only those that go with the label, alone or in a pair, become
+features, since chance pairs among a document's hundreds of other words would drown the true ones.
 """
 
 from string import punctuation
@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courseloom.llm.batches import (
@@ -28,10 +28,14 @@ from courseloom.llm.factorization import FactorizationMachine, SparseRows, fit
 from courseloom.workspace import stage
 
 MAX_TRAINING_ROWS = 50_000
+MAX_PAIR_ROWS = 5000
 RANK = 8
 STEM_CHARS = 5
 # The G statistic that one unrelated term in a thousand exceeds.
 MIN_EVIDENCE = 10.8
+# A pair can be judged if its terms are common enough to meet in so many examples by chance.
+MIN_MEETINGS = 5
+TERMS_PER_PANEL = 128
 _TERM_BITS = 31
 
 
@@ -43,13 +47,18 @@ class ToxicityModel(NamedTuple):
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, rank: int = RANK
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows: int = MAX_TRAINING_ROWS,
+    max_pair_rows: int = MAX_PAIR_ROWS,
+    rank: int = RANK,
 ) -> ToxicityModel:
     """Fit a model to the texts of the documents whose ``toxic`` in ``labels`` is 0 or 1.
 
     At most ``max_rows`` labels are used, chosen by a hash of ``doc_id``, and only the features of
-    those documents are collected. Other labels and null ids are ignored. Rows with one id are one
-    example, toxic if any label says so. Without examples, every score is a half.
+    those documents are collected. At most ``max_pair_rows`` of them are searched for terms that
+    matter only in pairs. Other labels and null ids are ignored. Rows with one id are one example,
+    toxic if any label says so. Without examples, every score is a half.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -57,11 +66,10 @@ def train(
     labelled = docs.select("doc_id", "text").join(sample, "doc_id")
     examples = stage(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
 
-    terms = _telling_terms(examples)
-    features = map_texts("text", lambda texts: _features(texts, terms).pack(), "binary")
-    table = examples.withColumn("features", features).drop("text").toArrow().sort_by("doc_id")
-    rows = SparseRows.unpack(table["features"].combine_chunks())
-    return ToxicityModel(terms, fit(rows, table["toxic"].to_numpy(), len(terms), rank))
+    first = stage(examples.orderBy(F.xxhash64("doc_id")).select("doc_id").limit(max_pair_rows))
+    paired = _paired_terms(examples.join(F.broadcast(first), "doc_id"))
+    terms = np.union1d(_telling_terms(examples), paired)
+    return ToxicityModel(terms, fit(*_collect_features(examples, terms), len(terms), rank))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -77,30 +85,64 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _telling_terms(examples: DataFrame) -> np.ndarray:
-    """The sorted hashes of all terms whose presence tells something about the label."""
+    """The hashes of all terms whose presence tells something about the label."""
+    n_all, n_all_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
+
+    @F.arrow_udf("double")
+    def evidence(n: pa.Array, n_toxic: pa.Array) -> pa.Array:
+        return pa.array(_evidence(n.to_numpy(), n_toxic.to_numpy(), n_all, n_all_toxic))
+
+    telling = _term_counts(examples).where(evidence("n", "n_toxic") >= MIN_EVIDENCE)
+    return telling.select("term").toArrow()["term"].to_numpy()
+
+
+def _paired_terms(examples: DataFrame) -> np.ndarray:
+    """The hashes of the terms that tell more together with another than either does alone."""
+    common = _term_counts(examples).where(F.col("n") ** 2 >= MIN_MEETINGS * examples.count())
+    terms = np.sort(common.select("term").toArrow()["term"].to_numpy())
+    rows, toxic = _collect_features(examples, terms)
+    present = np.zeros((len(terms), rows.n_rows), np.float32)
+    present[rows.feature, rows.row_numbers()] = 1
+    in_toxic, totals = present[:, toxic == 1], (len(toxic), toxic.sum())
+    alone = _evidence(present.sum(axis=1), in_toxic.sum(axis=1), *totals)
+
+    gains = np.zeros(len(terms))
+    for start in range(0, len(terms), TERMS_PER_PANEL):
+        panel = slice(start, start + TERMS_PER_PANEL)
+        together = _evidence(present[panel] @ present.T, in_toxic[panel] @ in_toxic.T, *totals)
+        gains[panel] = (together - np.maximum.outer(alone[panel], alone)).max(axis=1)
+    # Each term had as many tries as there are terms, which raises what chance can gain.
+    return terms[gains >= MIN_EVIDENCE + 2 * np.log1p(len(terms))]
+
+
+def _term_counts(examples: DataFrame) -> DataFrame:
+    """For each ``term``, the ``n`` examples that have it, and ``n_toxic`` among those."""
 
     def term_lists(texts: pa.Array) -> pa.Array:
         terms, offsets = _distinct_terms(texts)
         return pa.ListArray.from_arrays(offsets, terms.astype(np.int32))
 
-    n_all, n_all_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     listed = map_texts("text", term_lists, "array<int>")
     present = examples.select("toxic", F.explode(listed).alias("term"))
-    n, n_toxic = F.count("*"), F.sum("toxic")
-    evidence = 2 * (
-        _log_likelihood(n_toxic, n)
-        + _log_likelihood(n_all_toxic - n_toxic, n_all - n)
-        - _log_likelihood(F.lit(n_all_toxic), F.lit(n_all))
-    )
-    weighed = present.groupBy("term").agg(evidence.alias("evidence"))
-    telling = weighed.where(F.col("evidence") >= MIN_EVIDENCE).select("term")
-    return np.sort(telling.toArrow()["term"].to_numpy())
-
-
-def _log_likelihood(n_toxic: Column, n: Column) -> Column:
-    """That of the labels of ``n`` documents, if each is toxic with the share seen among them."""
-    classes = [n_toxic, n - n_toxic]
-    return sum(F.coalesce(size * F.log(F.try_divide(size, n)), F.lit(0)) for size in classes)
+    return present.groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("n_toxic"))
+
+
+def _evidence(n: np.ndarray, n_toxic: np.ndarray, n_all: int, n_all_toxic: int) -> np.ndarray:
+    """The G statistic: how much better the labels are explained by setting ``n`` examples apart."""
+
+    def log_likelihood(toxic: np.ndarray, size: np.ndarray) -> np.ndarray:
+        parts = [toxic, size - toxic]
+        return sum(part * np.log(np.maximum(part, 1) / np.maximum(size, 1)) for part in parts)
+
+    apart = log_likelihood(n_toxic, n) + log_likelihood(n_all_toxic - n_toxic, n_all - n)
+    return 2 * (apart - log_likelihood(n_all_toxic, n_all))
+
+
+def _collect_features(examples: DataFrame, terms: np.ndarray) -> tuple[SparseRows, np.ndarray]:
+    """Which of the sorted ``terms`` each example has, and its label."""
+    features = map_texts("text", lambda texts: _features(texts, terms).pack(), "binary")
+    table = examples.withColumn("features", features).drop("text").toArrow().sort_by("doc_id")
+    return SparseRows.unpack(table["features"].combine_chunks()), table["toxic"].to_numpy()
 
 
 def _features(texts: pa.Array, terms: np.ndarray) -> SparseRows:

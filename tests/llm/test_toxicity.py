@@ -58,6 +58,19 @@ def test_only_interactions_learn_what_two_terms_mean_together(phrased, rank, is_
     assert held_out.where("int(score >= 0.5) != toxic").isEmpty() is is_perfect
 
 
+def test_terms_that_tell_nothing_alone_are_learnt_in_pairs(spark):
+    # Made up for the test: each of the four words is in as many toxic texts as harmless ones.
+    adjectives, subjects = ["filthy", "clever"], ["zorblings", "parasites"]
+    rows = [
+        (it, f"{adjectives[it % 2]} {prose(it, 40)} {subjects[it // 2 % 2]}", int(it % 4 in (0, 3)))
+        for it in range(600)
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs, docs.where("doc_id < 400"))
+    held_out = toxicity.score(docs.where("doc_id >= 400"), model)
+    assert held_out.where("int(score >= 0.5) != toxic").isEmpty()
+
+
 def test_a_bounded_sample_of_odd_labels_scores_odd_texts(spark, phrased):
     unusable = spark.createDataFrame([(None, "x", 1), (1, None, None), (2, "", 7)], phrased.schema)
     rows = with_clashing_columns(phrased.union(phrased).union(unusable))
