@@ -17,6 +17,19 @@ from courseloom.operators.columns import compute_once
 MIN_SCORE = 0.5
 CONTEXT_CHARS = 40
 SUPPORT, DOUBT = 0.35, 0.2
+# The countries whose IBANs end in a full group of four, by the groups after the check digits. Only
+# the length tells such an IBAN from a short word in capitals that follows it.
+_IBAN_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    7: "LC",
+}
+_IBAN_FORMS = [
+    *[rf"(?:{codes})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{n}}}" for n, codes in _IBAN_GROUPS.items()],
+    r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
+]
 
 
 @dataclass(frozen=True)
@@ -129,7 +142,7 @@ CERTAIN = (
 LIKELY = (
     Recognizer(
         "iban",
-        r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
+        rf"(?<!\w)(?:{'|'.join(_IBAN_FORMS)})(?!\w)",
         sign="[A-Z]{2}[0-9]{2}",
         score=0.6,
         confirm=_is_iban,

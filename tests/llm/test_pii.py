@@ -5,6 +5,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from courseloom.llm import pii, queries
 from tests.llm.support import ODD_TEXTS, assert_native, documents, with_clashing_columns
@@ -102,3 +103,11 @@ def test_the_sample_corpus(spark, sample_dir):
         assert all(found[f"n_{kind}"] == sum(it[0] == kind for it in spans) for kind in PLAIN)
         assert set(listed) <= set(found["spans"].split(","))
     assert not texts
+
+
+def test_an_account_number_ends_before_a_word_in_capitals(spark):
+    # Made up for the test: specimen account numbers with right check digits.
+    accounts = ["ES91 2100 0418 4502 0005 1332", "BE68539007547034", "DE89 3704 0044 0532 0130 00"]
+    docs = documents(spark, [f"{account} BIC ABCDEFGH" for account in accounts])
+    found = docs.select(F.inline(pii.find_spans("text"))).where("kind = 'iban'")
+    assert values_of(found.select("start", "end")) == [(0, len(it)) for it in accounts]
