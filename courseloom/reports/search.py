@@ -16,19 +16,17 @@ def course_search_index(enrollment: DataFrame, course_desc: DataFrame) -> DataFr
     """
     titles = without_nulls(enrollment, "subject", "number").select(*COURSE).distinct()
     described = lookup_join(course_desc, titles, COURSE_CODE, "left_semi")
-    texts = titles.selectExpr(*COURSE_CODE, "title AS text", "true AS is_title").unionByName(
-        described.selectExpr(*COURSE_CODE, "description AS text", "false AS is_title")
-    )
-    words = texts.withColumn("word", F.explode(words_of(F.col("text"))))
-    postings = words.withColumns({"word": F.lower("word"), "course": F.struct("subject", "number")})
+    in_titles = _postings(titles, "title").distinct().withColumn("in_title", F.lit(True))
+    postings = in_titles.unionByName(_postings(described, "description"), allowMissingColumns=True)
     lists = postings.groupBy(*TERM, "word").agg(
         F.sort_array(F.collect_set("course")).alias("courses"),
-        F.expr("collect_set(if(is_title, course, NULL)) AS titled"),
-    )
-    return lists.selectExpr(
-        *TERM,
-        "word",
-        "courses",
-        "bigint(size(courses)) AS n_courses",
-        "bigint(size(titled)) AS n_in_title",
+        F.count("in_title").alias("n_in_title"),
     )
+    n_courses = "bigint(size(courses)) AS n_courses"
+    return lists.selectExpr(*TERM, "word", "courses", n_courses, "n_in_title")
+
+
+def _postings(texts: DataFrame, column: str) -> DataFrame:
+    course = F.struct("subject", "number").alias("course")
+    words = texts.select(*TERM, course, F.explode(words_of(F.col(column))).alias("word"))
+    return words.withColumn("word", F.lower("word"))
