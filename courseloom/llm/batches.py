@@ -11,7 +11,8 @@ import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -23,16 +24,30 @@ class Words(NamedTuple):
 
 
 def map_texts(texts: Column | str, work: Callable[[pa.Array], pa.Array], returns: str) -> Column:
-    """Apply ``work`` to slices of a string or binary column, in which null reads as empty."""
+    """Apply ``work`` to slices of a string or binary column, in which null reads as empty.
+
+    Spark holds several copies of a batch outside its heap. So unless the session has its own
+    ``BATCH_SETTING``, that is set to the size of a slice.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, SLICE_BYTES)
 
     @F.arrow_udf(returns)
     def each_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(work, slices(batch))
+        release_memory()
 
     return each_text(texts)
 
 
+def release_memory() -> None:
+    """Hand freed memory back, which a Python worker would otherwise keep through later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def per_worker(spark: SparkSession, build: Callable[[Any], Any], source: Any) -> Callable[[], Any]:
     """A function that gives a task ``build(source)``, built once in each Python worker.
 

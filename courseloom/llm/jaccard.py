@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from courseloom.llm.batches import release_memory
 from courseloom.llm.incidence import ROWS, count_in_block, grade_stripe, reduce_rows, tile_links
 from courseloom.operators.graphs import components_by_joins
 from courseloom.operators.pruning import sift
@@ -176,7 +177,9 @@ def _reduced_rows(docs: DataFrame, threshold: Fraction, size: int) -> DataFrame:
         return count_in_block(block, size, n_stripes=n_blocks)
 
     def reduce(block: pa.Table, graded: pa.Table) -> pa.Table:
-        return reduce_rows(block, graded, size, threshold)
+        reduced = reduce_rows(block, graded, size, threshold)
+        release_memory()
+        return reduced
 
     def dealt(rows: DataFrame, key: str) -> GroupedData:
         return rows.repartitionById(n_tasks, key).groupBy(key)

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +14,8 @@ from courseloom.llm.batches import as_list, binary_array, flat_bytes
 ID_TYPE = np.dtype("<u4")
 MAX_CACHED_SEGMENTS = 1_200_000
 MAX_CACHED_BYTES = 32
+MAX_CACHE_CHUNKS = 256
+_CACHE = pa.schema({"segment": pa.binary(), "ids": pa.large_binary()})
 
 
 def id_bytes(*ids: int) -> bytes:
@@ -29,7 +32,8 @@ class SegmentEncoder:
     """Encodes texts in segments that no token spans, and each distinct segment only once.
 
     ``cuts`` marks the bytes before which a text may be cut, and ``encode_new`` gives the ids of
-    segments. Words repeat, so few of them reach it. Memory for known segments is bounded.
+    segments. Words repeat, so few of them reach it. Known ones are kept in a bounded Arrow table,
+    which takes a quarter of the memory of a dict.
     """
 
     def __init__(
@@ -39,7 +43,7 @@ class SegmentEncoder:
     ):
         self._cuts = cuts
         self._encode_new = encode_new
-        self._known: dict[bytes, bytes] = {}
+        self._known = _CACHE.empty_table()
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         """The binary ids of each text."""
@@ -48,17 +52,24 @@ class SegmentEncoder:
         is_bound[offsets] = True
         bounds = np.flatnonzero(is_bound)
         segments = binary_array(data, bounds).dictionary_encode()
-        distinct = pa.array(self._ids_of(as_list(segments.dictionary)), pa.large_binary())
-        ids, ends = flat_bytes(distinct.take(segments.indices))
+        ids, ends = flat_bytes(self._ids_of(segments.dictionary).take(segments.indices))
         return binary_array(ids, ends[np.searchsorted(bounds, offsets)])
 
-    def _ids_of(self, segments: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, segments))
-        new = [at for at, ids in enumerate(found) if ids is None]
-        if len(self._known) > MAX_CACHED_SEGMENTS:
-            self._known = {it: ids for it, ids in zip(segments, found) if ids is not None}
-        for at, ids in zip(new, self._encode_new([segments[at].decode() for at in new])):
-            found[at] = id_bytes(*ids)
-            if len(segments[at]) <= MAX_CACHED_BYTES:
-                self._known[segments[at]] = found[at]
-        return found
+    def _ids_of(self, segments: pa.Array) -> pa.Array:
+        place = pc.index_in(self._known["segment"], segments)
+        met, met_places = self._known.filter(place.is_valid()), place.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(segments)), met_places)
+        unknown = segments.take(new_places)
+        encoded = self._encode_new(as_list(unknown.cast(pa.string())))
+        new = pa.table([unknown, [id_bytes(*ids) for ids in encoded]], _CACHE)
+        self._remember(met, new)
+        in_order = np.argsort(np.concatenate([met_places, new_places]))
+        return pa.concat_tables([met, new])["ids"].combine_chunks().take(in_order)
+
+    def _remember(self, met: pa.Table, new: pa.Table) -> None:
+        """Add the short ``new`` segments. A full cache starts again from those just ``met``."""
+        kept = met if len(self._known) > MAX_CACHED_SEGMENTS else self._known
+        if kept["segment"].num_chunks > MAX_CACHE_CHUNKS:
+            kept = kept.combine_chunks()
+        is_short = pc.less_equal(pc.binary_length(new["segment"]), MAX_CACHED_BYTES)
+        self._known = pa.concat_tables([kept, new.filter(is_short)])
