@@ -17,7 +17,7 @@ from courseloom.operators.skew import shuffle_width
 from courseloom.workspace import stage
 
 CAPACITY = 2048
-PIECES_PER_WINDOW = 100_000
+PIECES_PER_SHARD = 20_000
 _PLAN_COLUMNS = ["length", "first_rank", "n_pieces", "per_bin", "first_bin", "first_offset"]
 
 
@@ -57,7 +57,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     schema = pa.schema([(name, pa.int64()) for name in _PLAN_COLUMNS])
     plan = spark.createDataFrame(pa.Table.from_pylist(runs, schema))
     return (
-        _ranked_by_length(pieces, max(histogram.values(), default=0))
+        _ranked_by_length(pieces, sum(histogram.values()))
         .join(F.broadcast(plan), "length")
         .withColumn("rank", F.col("rank") - F.col("first_rank"))
         .where("rank >= 0 AND rank < n_pieces")
@@ -139,19 +139,23 @@ def _runs(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ..
         first_bin += n_bins
 
 
-def _ranked_by_length(pieces: DataFrame, most_of_a_length: int) -> DataFrame:
+def _ranked_by_length(pieces: DataFrame, n_pieces: int) -> DataFrame:
     """``length, row, rank``: a numbering from 0 of the pieces of each length.
 
-    One length may hold most pieces. So they are dealt to shards, which are counted first, and each
-    shard numbers its pieces after those of the shards before it.
+    One length may hold most pieces. So they are dealt to shards, equally many for every task, which
+    are counted first. In a shard, a marker for each length stands for its pieces in earlier shards.
     """
-    n_shards = max(shuffle_width(pieces), most_of_a_length // PIECES_PER_WINDOW)
-    shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_shards)).alias("shard")
-    sharded = pieces.select("length", shard, F.struct("*").alias("row"))
+    n_tasks = shuffle_width(pieces)
+    n_shards = n_tasks * (n_pieces // (n_tasks * PIECES_PER_SHARD) + 1)
+    shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_shards)).cast("int").alias("shard")
+    sharded = pieces.select("length", shard, F.struct("*").alias("row"), F.lit(1).alias("count"))
     through_shard = F.sum("count").over(Window.partitionBy("length").orderBy("shard"))
     counted = sharded.groupBy("length", "shard").count()
-    starts = counted.select("length", "shard", (through_shard - F.col("count")).alias("before"))
-    in_shard = Window.partitionBy("length", "shard").orderBy("row.doc_id", "row.piece")
-    numbered = sharded.withColumn("number", F.row_number().over(in_shard))
-    joined = numbered.join(starts.hint("shuffle_hash"), ["length", "shard"])
-    return joined.selectExpr("length", "row", "before + number - 1 AS rank")
+    markers = counted.withColumn("count", through_shard - F.col("count"))
+
+    marked = sharded.unionByName(markers, allowMissingColumns=True)
+    order = [F.isnotnull("row"), "row.doc_id", "row.piece"]
+    in_shard = Window.partitionBy("shard", "length").orderBy(*order)
+    rank = F.sum("count").over(in_shard.rowsBetween(Window.unboundedPreceding, -1))
+    ranked = marked.repartitionById(n_tasks, "shard").select("length", "row", rank.alias("rank"))
+    return ranked.where("row IS NOT NULL")
