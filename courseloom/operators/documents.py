@@ -53,7 +53,10 @@ def gather_courses(
     sections = stage(_light_sections(records).unionByName(joined))
     light_sections, heavy_sections = split_off(sections, COURSE_CODE, heavy)
     light_texts, heavy_texts = split_off(course_desc, COURSE_CODE, heavy)
-    described = attach_descriptions(nest_sections(heavy_sections), description_counts(heavy_texts))
+    counted = stage(description_counts(heavy_texts))
+    # A join that Spark finds empty only while running is dropped, and its shuffle left unsplit.
+    counted = counted.limit(0) if counted.isEmpty() else counted
+    described = attach_descriptions(nest_sections(heavy_sections), counted)
     return _light_courses(light_sections, light_texts).unionByName(described.fillna({"copies": 1}))
 
 
