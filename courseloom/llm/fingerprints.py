@@ -1,11 +1,13 @@
 """Document fingerprints by a homomorphic multiset hash.
 
-Each paragraph, a non-empty run of characters between line feeds, hashes to a vector of 16-bit
-lanes, and a fingerprint is the sum of those vectors modulo 2**16. So it does not depend on the
-order of the paragraphs, and an edit can be applied to it without the rest of the text.
-
-The first lanes are uniformly random, and make equal fingerprints mean equal multisets. The others
-are 1 or -1, so that the angle between two fingerprints tells how many paragraphs they share.
+Each paragraph, a non-empty run of characters between line feeds, hashes to a vector of lanes, and a
+fingerprint is the sum of those vectors modulo powers of two. So it does not depend on the order of
+the paragraphs, and an edit can be applied to it without the rest of the text.
+
+The first lanes are uniformly random, and make equal fingerprints mean equal multisets. They are
+summed modulo 2**32, more than the copies of a paragraph that a text can hold, so copies never
+cancel. The others are 1 or -1 and summed modulo 2**16, so that the angle between two fingerprints
+tells how many paragraphs they share.
 """
 
 from hashlib import shake_128
@@ -18,12 +20,13 @@ from pyspark.sql import functions as F
 
 from courseloom.llm.batches import as_list, binary_array, flat_bytes, is_first, slices
 
-UNIFORM_LANES = 64
+UNIFORM_LANES = 32
 SIGN_LANES = 192
 LANES = UNIFORM_LANES + SIGN_LANES
-PARAGRAPHS_PER_STEP = 20_000
-_LANE = np.dtype("<u2")
-_EMPTY = bytes(LANES * _LANE.itemsize)
+PARAGRAPHS_PER_STEP = 10_000
+_LANE = np.dtype("<u4")
+_STORED = np.dtype([("uniform", _LANE, UNIFORM_LANES), ("signs", "<u2", SIGN_LANES)])
+_EMPTY = bytes(_STORED.itemsize)
 
 
 def fingerprint(text: Column | str) -> Column:
@@ -52,7 +55,8 @@ def apply_edit(before: Column | str, inserted: Column | str, deleted: Column | s
 def likeness(left: Column | str, right: Column | str) -> Column:
     """From 0 to 1, the estimated cosine of the paragraph counts behind two fingerprints.
 
-    Equal fingerprints give 1. The standard error is at most 0.08. Null is the empty fingerprint.
+    Equal fingerprints give 1. The standard error is at most 0.08 unless a text has some 32,000
+    copies of a few paragraphs, whose counts wrap around. Null is the empty fingerprint.
     """
 
     @F.arrow_udf("double")
@@ -74,7 +78,7 @@ def _sum_paragraphs(texts: pa.Array) -> np.ndarray:
         rows, own = zip(*step)
         rows = np.array(rows)
         starts = np.flatnonzero(is_first(rows))
-        sums[rows[starts]] += np.add.reduceat(_vectors(own), starts, dtype=np.uint16)
+        sums[rows[starts]] += np.add.reduceat(_vectors(own), starts, dtype=np.uint32)
     return sums
 
 
@@ -88,8 +92,11 @@ def _vectors(paragraphs: tuple[bytes, ...]) -> np.ndarray:
 
 def _lanes(fingerprints: pa.Array) -> np.ndarray:
     data, _ = flat_bytes(fingerprints.fill_null(_EMPTY))
-    return data.view(_LANE).reshape(len(fingerprints), LANES)
+    stored = data.view(_STORED)
+    return np.hstack([stored["uniform"], stored["signs"]])
 
 
 def _packed(lanes: np.ndarray) -> pa.BinaryArray:
-    return binary_array(lanes.astype(_LANE).ravel(), np.arange(len(lanes) + 1) * LANES)
+    stored = np.empty(len(lanes), _STORED)
+    stored["uniform"], stored["signs"] = np.hsplit(lanes, [UNIFORM_LANES])
+    return binary_array(stored.view(np.uint8), np.arange(len(lanes) + 1) * _STORED.itemsize)

@@ -23,6 +23,11 @@ def test_order_does_not_count_but_repeats_and_content_do(spark):
     assert len({first, *others}) == 4
 
 
+def test_many_copies_of_a_paragraph_do_not_cancel(spark):
+    texts = ["kept\n" + "spam\n" * copies for copies in (0, 1 << 15, 1 << 16, 1 << 17)]
+    assert len(set(fingerprints_of(spark, *texts))) == len(texts)
+
+
 def test_odd_repeated_and_no_texts(spark):
     found = fingerprints_of(spark, *ODD_TEXTS, *ODD_TEXTS)
     assert found[0] == found[1] == bytes(512)
