@@ -6,6 +6,9 @@ words of a whole text and their stems. Only those that go with the label, alone
 features, since chance pairs among a document's hundreds of other words would drown the true ones.
 """
 
+import math
+from collections.abc import Iterator
+from itertools import pairwise
 from string import punctuation
 from typing import NamedTuple
 
@@ -35,7 +38,7 @@ STEM_CHARS = 5
 MIN_EVIDENCE = 10.8
 # A pair can be judged if its terms are common enough to meet in so many examples by chance.
 MIN_MEETINGS = 5
-TERMS_PER_PANEL = 128
+TERMS_PER_PANEL = 512
 _TERM_BITS = 31
 
 
@@ -84,6 +87,32 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("score", map_texts("text", scores, "double"))
 
 
+def pair_gains(presence: np.ndarray, toxic: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For the terms at ``places``, the most evidence that a pair adds to its better term's.
+
+    ``presence`` has a row of packed bits per term. Two panels of it are unpacked at a time, so the
+    memory for the products does not grow with the vocabulary.
+    """
+    totals = len(toxic), toxic.sum()
+
+    def panels(bits: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        for start in range(0, len(bits), TERMS_PER_PANEL):
+            packed = bits[start : start + TERMS_PER_PANEL]
+            present = np.unpackbits(packed, axis=1, count=len(toxic)).astype(np.float32)
+            in_toxic = present[:, toxic == 1]
+            yield present, in_toxic, _evidence(present.sum(axis=1), in_toxic.sum(axis=1), *totals)
+
+    gains = []
+    for ours, our_toxic, our_evidence in panels(presence[places]):
+        best = np.zeros(len(ours))
+        for theirs, their_toxic, their_evidence in panels(presence):
+            together = _evidence(ours @ theirs.T, our_toxic @ their_toxic.T, *totals)
+            added = together - np.maximum.outer(our_evidence, their_evidence)
+            best = np.maximum(best, added.max(axis=1))
+        gains.extend(best)
+    return np.array(gains)
+
+
 def _telling_terms(examples: DataFrame) -> np.ndarray:
     """The hashes of all terms whose presence tells something about the label."""
     n_all, n_all_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
@@ -97,22 +126,31 @@ def _telling_terms(examples: DataFrame) -> np.ndarray:
 
 
 def _paired_terms(examples: DataFrame) -> np.ndarray:
-    """The hashes of the terms that tell more together with another than either does alone."""
+    """The hashes of the terms that tell more together with another than either does alone.
+
+    Tasks share the search. They get one bit for each common term and example of the sample.
+    """
+    spark = examples.sparkSession
     common = _term_counts(examples).where(F.col("n") ** 2 >= MIN_MEETINGS * examples.count())
     terms = np.sort(common.select("term").toArrow()["term"].to_numpy())
     rows, toxic = _collect_features(examples, terms)
-    present = np.zeros((len(terms), rows.n_rows), np.float32)
-    present[rows.feature, rows.row_numbers()] = 1
-    in_toxic, totals = present[:, toxic == 1], (len(toxic), toxic.sum())
-    alone = _evidence(present.sum(axis=1), in_toxic.sum(axis=1), *totals)
-
-    gains = np.zeros(len(terms))
-    for start in range(0, len(terms), TERMS_PER_PANEL):
-        panel = slice(start, start + TERMS_PER_PANEL)
-        together = _evidence(present[panel] @ present.T, in_toxic[panel] @ in_toxic.T, *totals)
-        gains[panel] = (together - np.maximum.outer(alone[panel], alone)).max(axis=1)
+    presence = spark.sparkContext.broadcast(_presence_bits(rows, len(terms)))
+
+    @F.arrow_udf("double")
+    def gain(places: pa.Array) -> pa.Array:
+        return pa.array(pair_gains(presence.value, toxic, places.to_numpy()))
+
     # Each term had as many tries as there are terms, which raises what chance can gain.
-    return terms[gains >= MIN_EVIDENCE + 2 * np.log1p(len(terms))]
+    needed = MIN_EVIDENCE + 2 * math.log1p(len(terms))
+    return terms[spark.range(len(terms)).where(gain("id") >= needed).toArrow()["id"].to_numpy()]
+
+
+def _presence_bits(rows: SparseRows, n_terms: int) -> np.ndarray:
+    """For each term, a packed bit per example that says whether it has the term."""
+    bits = np.zeros((n_terms, math.ceil(rows.n_rows / 8)), np.uint8)
+    for row, (start, end) in enumerate(pairwise(rows.offsets)):
+        bits[rows.feature[start:end], row // 8] |= 0x80 >> row % 8
+    return bits
 
 
 def _term_counts(examples: DataFrame) -> DataFrame:

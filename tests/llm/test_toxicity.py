@@ -71,6 +71,25 @@ def test_terms_that_tell_nothing_alone_are_learnt_in_pairs(spark):
     assert held_out.where("int(score >= 0.5) != toxic").isEmpty()
 
 
+def test_the_search_in_panels_equals_trying_every_pair(monkeypatch):
+    dice = np.random.default_rng(2)
+    present = dice.random((11, 45)) < 0.5
+    toxic = (present[1] & present[9]).astype(int)
+
+    def g_statistic(has):
+        seen = np.bincount(2 * has + toxic, minlength=4).reshape(2, 2)
+        by_chance = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / len(toxic)
+        return 2 * np.sum(seen[seen > 0] * np.log(seen[seen > 0] / by_chance[seen > 0]))
+
+    def gain(one, other):
+        return g_statistic(one & other) - max(g_statistic(one), g_statistic(other))
+
+    monkeypatch.setattr(toxicity, "TERMS_PER_PANEL", 4)
+    found = toxicity.pair_gains(np.packbits(present, axis=1), toxic, np.arange(1, 11))
+    expected = [max(gain(one, other) for other in present) for one in present[1:]]
+    assert found == pytest.approx(expected, abs=1e-3)
+
+
 def test_a_bounded_sample_of_odd_labels_scores_odd_texts(spark, phrased):
     unusable = spark.createDataFrame([(None, "x", 1), (1, None, None), (2, "", 7)], phrased.schema)
     rows = with_clashing_columns(phrased.union(phrased).union(unusable))
