@@ -17,6 +17,7 @@ from courseloom.operators.columns import compute_once
 MIN_SCORE = 0.5
 CONTEXT_CHARS = 40
 SUPPORT, DOUBT = 0.35, 0.2
+_CARD_WORDS = ["card", "credit", "visa", "mastercard", "karte", "carte", "tarjeta"]
 # The countries whose IBANs end in a full group of four, by the groups after the check digits. Only
 # the length tells such an IBAN from a short word in capitals that follows it.
 _IBAN_GROUPS = {
@@ -126,7 +127,7 @@ CERTAIN = (
         sign="[0-9][ -]?[0-9][ -]?[0-9]",
         score=0.8,
         confirm=_is_card,
-        supporting=["card", "credit", "visa", "mastercard", "karte", "carte", "tarjeta"],
+        supporting=_CARD_WORDS,
         doubting=["order", "tracking", "serial"],
     ),
     Recognizer(
@@ -149,6 +150,16 @@ LIKELY = (
         supporting=["iban", "account", "bank", "konto", "compte", "cuenta"],
         doubting=["order", "tracking", "serial"],
     ),
+    # An expiry date or a security code after a card makes a longer run of digits that fails Luhn.
+    Recognizer(
+        "card_number",
+        r"(?<![0-9])(?:[0-9]{4}[ -]?){3}[0-9]{4}(?=[ -][0-9])",
+        sign="[0-9]{4}[ -][0-9]",
+        score=0.3,
+        confirm=_is_card,
+        supporting=_CARD_WORDS,
+        doubting=["order", "tracking", "serial"],
+    ),
     Recognizer(
         "ssn",
         r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
@@ -233,12 +244,13 @@ def _spans(text: Column, recognizer: Recognizer, rank: int) -> Column:
 
     def scored(matches: Column, gaps: Column) -> Column:
         def span(end: Column, at: Column) -> Column:
+            score = let(_context(gaps[at], gaps[at + 1]), lambda near: _score(recognizer, near))
             found = F.struct(
                 (end - F.length(matches[at])).alias("start"),
                 F.lit(rank).alias("rank"),
                 end.alias("end"),
                 F.lit(recognizer.kind).alias("kind"),
-                _score(recognizer, gaps[at], gaps[at + 1]).alias("score"),
+                score.alias("score"),
             )
             return F.when(recognizer.confirm(matches[at]), found) if recognizer.confirm else found
 
@@ -253,9 +265,22 @@ def _spans(text: Column, recognizer: Recognizer, rank: int) -> Column:
     return F.coalesce(F.when(text.rlike(recognizer.sign), let(matches, placed)), F.array())
 
 
-def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
-    reach = F.lit(CONTEXT_CHARS)
-    context = F.concat_ws(" ", F.right(before, reach), F.left(after, reach))
+def _context(before: Column, after: Column) -> Column:
+    """The whole words within ``CONTEXT_CHARS`` of a span: a cut 'hotel' must not read as 'tel'."""
+
+    def without(cut_word: str, near: Column) -> Column:
+        is_cut = F.length(near) > CONTEXT_CHARS
+        return F.when(is_cut, F.regexp_replace(near, cut_word, "")).otherwise(near)
+
+    reach = F.lit(CONTEXT_CHARS + 1)
+    return F.concat_ws(
+        " ",
+        let(F.right(before, reach), lambda near: without(r"\A\p{L}+", near)),
+        let(F.left(after, reach), lambda near: without(r"\p{L}+\z", near)),
+    )
+
+
+def _score(recognizer: Recognizer, context: Column) -> Column:
     score = F.lit(recognizer.score)
     for words, change in [(recognizer.supporting, SUPPORT), (recognizer.doubting, -DOUBT)]:
         if words:

@@ -111,3 +111,23 @@ def test_an_account_number_ends_before_a_word_in_capitals(spark):
     docs = documents(spark, [f"{account} BIC ABCDEFGH" for account in accounts])
     found = docs.select(F.inline(pii.find_spans("text"))).where("kind = 'iban'")
     assert values_of(found.select("start", "end")) == [(0, len(it)) for it in accounts]
+
+
+def test_a_card_is_masked_although_more_digits_follow_it(spark):
+    # Made up for the test: the first two numbers pass Luhn, but belong to no account.
+    masked = {
+        "Visa 4111 1111 1111 1111 12/27": "Visa [CARD_NUMBER] 12/27",
+        "card 4111111111111111 123": "card [CARD_NUMBER] 123",
+    }
+    harmless = ["card 4111 1111 1111 1112 12/27", "readings 4111 1111 1111 1111 12"]
+    found = pii.redact(documents(spark, [*masked, *harmless])).collect()
+    assert [row.text for row in found] == [*masked.values(), *harmless]
+
+
+def test_only_whole_words_within_reach_are_context(spark):
+    # Made up for the test: a number of the range kept for fiction.
+    number, gap = "202-555-0143", " " * (pii.CONTEXT_CHARS - len("tel"))
+    supported = [f"a tel{gap}{number}", f"tel{gap}{number}", f"{number}{gap}tel."]
+    alone = [f"hotel{gap}{number}", f"{number}{gap}telescope", f"tel {gap}{number}"]
+    found = pii.redact(documents(spark, supported + alone)).collect()
+    assert [len(row.pii_spans) for row in found] == [1, 1, 1, 0, 0, 0]
