@@ -5,6 +5,7 @@ attachment leaves a placeholder such as ``<image/>``. In texts and roles, a back
 ``<`` that could be read as the start of a marker or of such an escape; nothing else changes.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -33,8 +34,8 @@ _TURN = f"(?s){TURN_START}(.*?){ROLE_END}(.*?){TURN_END}"
 class PartVisitor:
     """Turns each type of part into its text, and counts the tokens its placeholder expands to.
 
-    A size that is null or not positive counts as the smallest. Override a ``visit`` method for a
-    model that counts otherwise.
+    A size that is null, not positive or not finite counts as the smallest. Override a ``visit``
+    method for a model that counts otherwise.
     """
 
     patch_pixels: int = 28
@@ -147,7 +148,7 @@ def _format_groups(groups: GroupedData, visitor: PartVisitor, trained_role: str)
 
 
 def _count(size: Column) -> Column:
-    return F.greatest(F.ceil(size), F.lit(1))
+    return F.greatest(F.when(size < math.inf, F.ceil(size)), F.lit(1))
 
 
 def _flat_part(part: Column, text: Column, n_tokens: Column) -> Column:

@@ -79,6 +79,12 @@ def test_missing_sizes_and_unknown_or_null_parts(spark):
     assert found["attachments"] == [{"type": "image", "uri": None, "start": 21, "n_tokens": 1}]
 
 
+def test_audio_of_endless_or_unknown_length_counts_as_the_shortest(spark):
+    parts = [{"type": "audio", "seconds": float(it)} for it in ("inf", "inf", "-inf", "nan")]
+    formatted = chat.format_conversations(typed(spark, (1, 0, "user", parts)))
+    assert formatted.first().n_attachment_tokens == len(parts)
+
+
 def test_a_visitor_can_count_otherwise(spark):
     class FixedImages(chat.PartVisitor):
         def visit_image(self, part):
