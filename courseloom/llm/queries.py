@@ -43,7 +43,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's SentencePiece ids and of the text that they decode to."""
     docs = read_documents(spark, data_dir)
-    return sentence_pieces.round_trip(docs, tokenizer_file(SENTENCE_PIECE_FILE)).select(
+    model_path = tokenizer_file(SENTENCE_PIECE_FILE)
+    return sentence_pieces.round_trip(docs, model_path, check_texts=True).select(
         "doc_id",
         id_count("ids").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -82,7 +82,10 @@ def merge_symbols(segment: str, costs: dict[str, float]) -> list[str]:
 
 
 class PieceCodec:
-    """A vocabulary at work on Arrow arrays. The library reads the model, normalizes and checks."""
+    """A vocabulary at work on Arrow arrays. The library reads the model and checks.
+
+    It also normalizes for a model that rewrites characters or runs of spaces.
+    """
 
     def __init__(self, model: bytes):
         library = self._library = SentencePieceProcessor(model_proto=model)
@@ -108,15 +111,26 @@ class PieceCodec:
         # The space that normalization puts before a text is taken off its first piece again.
         self._loses_space = np.zeros(len(surfaces), bool)
         spaced = [number for piece, number in self._ids.items() if piece[0] == " "]
-        self._loses_space[spaced] = library.normalize("a").startswith(SPACE_MARK)
+        self._prefix = " " if library.normalize("a").startswith(SPACE_MARK) else ""
+        self._loses_space[spaced] = bool(self._prefix)
+        probe = f"  {''.join(map(chr, [*range(0xD800), *range(0xE000, 0x20000)]))}  "
+        self._rewrites = library.normalize(probe) != (self._prefix + probe).replace(" ", SPACE_MARK)
         self._can_cut = _unjoined_byte_pairs(self._ids)
         self._segments = SegmentEncoder(self._cuts, self._encode_new)
 
+    def normalize(self, texts: pa.Array) -> pa.Array:
+        """Texts as they are merged: after the model's prefix, with a space for each space mark."""
+        if self._rewrites:
+            texts = pa.array(map(self._library.normalize, as_list(texts)), pa.large_string())
+        else:
+            prefixed = pc.binary_replace_slice(texts, 0, 0, self._prefix)
+            texts = pc.if_else(pc.equal(texts, ""), texts, prefixed)
+        return pc.replace_substring(texts, SPACE_MARK, " ")
+
     def encode(self, texts: pa.Array, check_texts: bool) -> pa.BinaryArray:
         """The binary ids of each text, with begin and end."""
         library, originals = self._library, as_list(texts)
-        normalized = [library.normalize(text).replace(SPACE_MARK, " ") for text in originals]
-        inner = self._segments.encode(pa.array(normalized, pa.large_string()))
+        inner = self._segments.encode(self.normalize(texts))
         begin, end = id_bytes(library.bos_id()), id_bytes(library.eos_id())
         ids = pc.binary_join_element_wise(begin, inner, end, b"")
 

@@ -91,3 +91,29 @@ def test_the_sample_corpus(spark, sample_dir, library):
             }
         )
     assert_same_rows(queries.sentence_piece_round_trip(spark, sample_dir), expected)
+
+
+def test_texts_are_normalized_without_the_library(codec, library, monkeypatch):
+    texts = ["", " ", "a  b ", "▁a▁", "\n\tﬁ"]
+    expected = [id_bytes(*library.encode(text, add_bos=True, add_eos=True)) for text in texts]
+    monkeypatch.setattr(SentencePieceProcessor, "normalize", None)
+    assert codec.encode(pa.array(texts), check_texts=False).to_pylist() == expected
+
+
+def test_a_model_that_drops_extra_spaces_keeps_its_normalization(model_path):
+    # A normalizer_spec message that turns on remove_extra_whitespaces.
+    codec = sentence_pieces.PieceCodec(model_path.read_bytes() + bytes([0x1A, 2, 0x20, 1]))
+    spaced, plain = codec.encode(pa.array(["  a   b ", "a b"]), check_texts=True)
+    assert spaced == plain
+
+
+def test_the_query_checks_texts_beyond_the_first_of_a_batch(spark, monkeypatch):
+    class CutsTooOften(sentence_pieces.PieceCodec):
+        def _cuts(self, data):
+            return data < 128
+
+    docs = spark.createDataFrame([(1, ""), (2, "the")], "doc_id bigint, text string").coalesce(1)
+    monkeypatch.setattr(queries, "read_documents", lambda *_: docs)
+    monkeypatch.setattr(sentence_pieces, "PieceCodec", CutsTooOften)
+    with pytest.raises(Exception, match="library disagrees"):
+        queries.sentence_piece_round_trip(spark, "").collect()
