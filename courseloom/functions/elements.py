@@ -8,14 +8,18 @@ from operator import or_
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from courseloom.functions import markup
+from courseloom.session import limit_arrow_batches
 
 # The helper travels with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
 
+# Elements as Python objects are many times larger than their HTML, so little is parsed at a time.
+SLICE_CHARACTERS = 1 << 20
+
 _ELEMENTS = "array<struct<tag:string,attrs:map<string,string>,text:string,first_child_text:string>>"
 _ARROW_ELEMENTS = pa.list_(
     pa.struct(
@@ -41,12 +45,19 @@ def html_elements(
     wanted = frozenset(tag.lower() for tag in ([tags] if isinstance(tags, str) else tags))
     container = _container(within) if within else None
     find_elements = markup.find_elements
+    limit_arrow_batches(SparkSession.active())
 
     @F.arrow_udf(_ELEMENTS)
     def elements(pages: pa.Array) -> pa.Array:
-        texts = (page.as_py() for page in pages)
-        found = [find_elements(text, wanted, container, revisit) if text else [] for text in texts]
-        return pa.array(found, _ARROW_ELEMENTS)
+        slices, found, held = [], [], 0
+        for page in pages:
+            text = page.as_py() or ""
+            found.append(find_elements(text, wanted, container, revisit) if text else [])
+            held += len(text)
+            if held >= SLICE_CHARACTERS:
+                slices.append(pa.array(found, _ARROW_ELEMENTS))
+                found, held = [], 0
+        return pa.concat_arrays([*slices, pa.array(found, _ARROW_ELEMENTS)])
 
     return elements(html)
 
