@@ -1,11 +1,13 @@
 """Parsing holds a few megabytes of pages at a time, however many a task is given."""
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from courseloom.functions.elements import html_elements
+from courseloom.operators import navigation
 from courseloom.session import ARROW_BATCH_BYTES, ARROW_BATCH_SETTING
-from tests.support import values_of
+from tests.support import table, values_of
 
 
 def test_pages_reach_the_parser_in_small_batches(spark):
@@ -19,3 +21,15 @@ def test_pages_reach_the_parser_in_small_batches(spark):
     found = values_of(pages.select(html_elements(F.col("html"), "a")["text"], batch_bytes("html")))
     assert [texts for texts, _ in found] == [[str(number)] for number in range(150)]
     assert max(size for _, size in found) < 2 * ARROW_BATCH_BYTES
+
+
+@pytest.fixture
+def is_bounded(spark):
+    spark.conf.unset(ARROW_BATCH_SETTING)
+    return lambda: spark.conf.get(ARROW_BATCH_SETTING) == str(ARROW_BATCH_BYTES)
+
+
+def test_listing_titles_are_parsed_in_bounded_batches(spark, is_bounded):
+    terms = spark.range(1).selectExpr("id AS site_id", "'1' term_id", "array(id) listing_page_ids")
+    navigation.term_descriptions(terms, table(spark, "page_captures", []))
+    assert is_bounded()
