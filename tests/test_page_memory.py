@@ -33,3 +33,8 @@ def test_listing_titles_are_parsed_in_bounded_batches(spark, is_bounded):
     terms = spark.range(1).selectExpr("id AS site_id", "'1' term_id", "array(id) listing_page_ids")
     navigation.term_descriptions(terms, table(spark, "page_captures", []))
     assert is_bounded()
+
+
+def test_the_site_map_is_parsed_in_bounded_batches(spark, is_bounded):
+    navigation.map_sites(table(spark, "page_captures", []))
+    assert is_bounded()
