@@ -18,6 +18,7 @@ from courseloom.operators import (
 )
 from courseloom.schemas import REGISTRATION, ROOM
 from courseloom.sources.tables import read_table
+from courseloom.workspace import stage
 from tests.support import assert_same_rows, final_plan, rows_of, session_settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -170,3 +171,27 @@ def test_one_giant_file_is_parsed_by_all_tasks(spark):
     parsed = enrollment_csv.parse_csv_lines(lines)
     assert parsed.where("fields[1].name = '0'").count() == 38_999
     assert largest_task_share(parsed) < 0.5
+
+
+def at_many_sites(spark, data_dir, name):
+    """A table repeated under other site ids, and once without any."""
+    copies = read_table(spark, data_dir, name).selectExpr("*", "explode(sequence(0, 15)) AS copy")
+    site = F.expr("if(copy = 0, NULL, site_id + 1000 * copy)")
+    return stage(copies.withColumn("site_id", site).drop("copy"))
+
+
+@pytest.mark.parametrize("described", ["true", "description = 'no such text'"])
+def test_many_small_terms_take_one_shuffle_of_each_input(spark, odd_dir, monkeypatch, described):
+    enrollment = at_many_sites(spark, odd_dir, "enrollment")
+    course_desc = at_many_sites(spark, odd_dir, "course_desc").where(described)
+    courses = documents.gather_courses(enrollment, course_desc)
+    assert final_plan(courses).count("Exchange") == (1 if course_desc.isEmpty() else 2)
+    monkeypatch.setattr(documents, "SHARDS_PER_TASK", 10**9)
+    assert_same_rows(courses, documents.gather_courses(enrollment, course_desc))
+
+
+def test_a_larger_catalog_is_sorted_by_more_tasks(spark):
+    catalog = spark.range(999).selectExpr("id % 7 AS site_id", "'' AS term_id", "struct(id) course")
+    ordered = documents.order_catalog(catalog, n_records=9 * skew.ROWS_PER_TASK)
+    assert ordered.rdd.getNumPartitions() == 9
+    assert rows_of(ordered) == rows_of(documents.order_catalog(catalog))
