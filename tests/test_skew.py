@@ -16,6 +16,7 @@ from courseloom.operators import (
     skew,
     timetables,
 )
+from courseloom.queries import catalog as catalog_queries
 from courseloom.schemas import REGISTRATION, ROOM
 from courseloom.sources.tables import read_table
 from courseloom.workspace import stage
@@ -195,3 +196,13 @@ def test_a_larger_catalog_is_sorted_by_more_tasks(spark):
     ordered = documents.order_catalog(catalog, n_records=9 * skew.ROWS_PER_TASK)
     assert ordered.rdd.getNumPartitions() == 9
     assert rows_of(ordered) == rows_of(documents.order_catalog(catalog))
+
+
+def test_blocks_are_nested_where_their_records_were_dealt(spark, odd_dir):
+    enrollment = read_table(spark, odd_dir, "enrollment")
+    sections = normalize.distinct_sections(enrollment)
+    expected = rows_of(documents.nest_blocks(sections, normalize.distinct_blocks(enrollment)))
+    nested = catalog_queries.nest_blocks(spark, odd_dir)
+    assert final_plan(nested).count("Exchange") == 2
+    assert_same_rows(nested, expected)
+    assert_same_rows(documents.daily_blocks(enrollment, records_per_crn=3), expected)
