@@ -1,6 +1,7 @@
 """The models beat their baselines on held-out data, see nothing they must not, and never fail."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from statistics import fmean
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from courseloom.models import forecasts, similarity, subjects, topics
 from courseloom.queries import curriculum, demand, sql
 from courseloom.sources.tables import read_table
-from tests.support import assert_same_rows, record, rows_of, sql_rows, table
+from tests.support import assert_same_rows, final_plan, record, rows_of, sql_rows, table
 
 
 def test_forecast_beats_the_mean_of_earlier_terms(spark, sample_dir):
@@ -209,3 +210,15 @@ def test_similar_courses_are_exactly_those_of_a_full_comparison(spark, threshold
     found = similarity.similar_courses(described(spark, *courses), threshold)
     assert expected
     assert_same_rows(found.select("number_a", "number_b", "similarity"), expected)
+
+
+def test_evidence_is_summed_by_text_and_the_same_for_a_model_of_any_size(spark, monkeypatch):
+    courses = spark.range(1200).selectExpr(
+        *["0L AS site_id", "string(id % 5) AS subject", "string(id) AS number"],
+        "array('the', 'of' || id % 5, 'pair' || (id div 2), 'own' || id) AS words",
+    )
+    model = subjects.learn_subjects(courses)
+    suggested = subjects.predict_subjects(courses, model)
+    assert not re.search(r"hashpartitioning\([^)]*(word|candidate)#", final_plan(suggested))
+    monkeypatch.setattr(subjects, "MAX_BROADCAST_ENTRIES", 20)
+    assert_same_rows(subjects.predict_subjects(courses, model), suggested)
