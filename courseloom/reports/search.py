@@ -1,19 +1,63 @@
 """The keyword index of each term's catalog."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courseloom.functions.text import words_of
+from courseloom.functions.text import LETTERS_AND_DIGITS, distinct_words, words_of
 from courseloom.operators.columns import without_nulls
-from courseloom.operators.skew import lookup_join
+from courseloom.operators.skew import heavy_hashes, lookup_join, split_off, tasks_for
 from courseloom.schemas import COURSE, COURSE_CODE, TERM
 
+TEXTS_PER_TASK = 200_000
 
-def course_search_index(enrollment: DataFrame, course_desc: DataFrame) -> DataFrame:
+
+def course_search_index(
+    enrollment: DataFrame, course_desc: DataFrame, rows_per_term: int = TEXTS_PER_TASK // 2
+) -> DataFrame:
     """Per term and word, the sorted scheduled ``courses`` with it in a title or description.
 
-    Words are runs of letters and digits, lower-cased, without stemming or a stop list.
+    Words are runs of letters and digits, lower-cased, without stemming or a stop list. A term's
+    texts are shuffled once and split into words afterwards. Only a term with more than
+    ``rows_per_term`` is spread word by word. Both inputs are read repeatedly: keep them cheap.
     """
+    terms = enrollment.select(*TERM).union(course_desc.select(*TERM))
+    tasks = tasks_for(terms.sparkSession, terms.count(), TEXTS_PER_TASK)
+    hashes = terms.select(F.xxhash64(*TERM).alias("_key"), F.lit(1).alias("_weight"))
+    heavy = heavy_hashes(hashes, rows_per_term)
+    if heavy is None:
+        return _index_by_term(enrollment, course_desc, tasks)
+    light, crowded = zip(*(split_off(table, TERM, heavy) for table in (enrollment, course_desc)))
+    return _index_by_term(*light, tasks).unionByName(_index_by_word(*crowded))
+
+
+def _index_by_term(enrollment: DataFrame, course_desc: DataFrame, tasks: int) -> DataFrame:
+    def words(column: str) -> Column:
+        return distinct_words(F.array_join(F.collect_set(column), " "), LETTERS_AND_DIGITS)
+
+    titles = without_nulls(enrollment, "subject", "number").selectExpr(*COURSE, "true AS scheduled")
+    descriptions = without_nulls(course_desc, *COURSE_CODE).select(*COURSE_CODE, "description")
+    texts = titles.unionByName(descriptions, allowMissingColumns=True).repartition(tasks, *TERM)
+    courses = texts.groupBy(*COURSE_CODE).agg(
+        F.bool_or("scheduled").alias("scheduled"),
+        words("title").alias("in_title"),
+        words("description").alias("in_description"),
+    )
+    # The union lists the words of the titles first.
+    postings = courses.where("scheduled").select(
+        *COURSE_CODE,
+        F.size("in_title").alias("n_title_words"),
+        F.posexplode(F.array_union("in_title", "in_description")).alias("pos", "word"),
+    )
+    # The word leads the key because it tells a task's rows apart soonest when they are sorted.
+    lists = postings.groupBy("word", *TERM).agg(
+        F.sort_array(F.collect_list(F.struct("subject", "number"))).alias("courses"),
+        F.count("*").alias("n_courses"),
+        F.expr("count_if(pos < n_title_words) AS n_in_title"),
+    )
+    return lists.select(*TERM, "word", "courses", "n_courses", "n_in_title")
+
+
+def _index_by_word(enrollment: DataFrame, course_desc: DataFrame) -> DataFrame:
     titles = without_nulls(enrollment, "subject", "number").select(*COURSE).distinct()
     described = lookup_join(course_desc, titles, COURSE_CODE, "left_semi")
     in_titles = _postings(titles, "title").distinct().withColumn("in_title", F.lit(True))

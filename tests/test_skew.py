@@ -17,6 +17,7 @@ from courseloom.operators import (
     timetables,
 )
 from courseloom.queries import catalog as catalog_queries
+from courseloom.reports.search import course_search_index
 from courseloom.schemas import REGISTRATION, ROOM
 from courseloom.sources.tables import read_table
 from courseloom.workspace import stage
@@ -206,3 +207,11 @@ def test_blocks_are_nested_where_their_records_were_dealt(spark, odd_dir):
     assert final_plan(nested).count("Exchange") == 2
     assert_same_rows(nested, expected)
     assert_same_rows(documents.daily_blocks(enrollment, records_per_crn=3), expected)
+
+
+def test_the_search_index_shuffles_texts_once_and_words_only_for_crowded_terms(spark, odd_dir):
+    tables = [at_many_sites(spark, odd_dir, name) for name in ("enrollment", "course_desc")]
+    index = course_search_index(*tables)
+    assert final_plan(index).count("Exchange") == 1
+    for rows_per_term in (0, 100):
+        assert_same_rows(course_search_index(*tables, rows_per_term), index)
