@@ -65,3 +65,7 @@ def test_results_do_not_depend_on_the_session(spark, odd_dir, query):
     with session_settings(spark, unusual):
         found = rows_of(query(spark, odd_dir))
     assert_same_rows(found, query(spark, odd_dir))
+
+
+def test_the_folders_of_an_exported_table_are_listed_by_tasks(spark, odd_dir):
+    assert catalog.export_table_json(spark, odd_dir).inputFiles() == []
