@@ -20,6 +20,7 @@ from courseloom.queries import catalog as catalog_queries
 from courseloom.reports.search import course_search_index
 from courseloom.schemas import REGISTRATION, ROOM
 from courseloom.sources.tables import read_table
+from courseloom.streaming import catalog as catalog_stream
 from courseloom.workspace import stage
 from tests.support import assert_same_rows, final_plan, rows_of, session_settings
 
@@ -215,3 +216,11 @@ def test_the_search_index_shuffles_texts_once_and_words_only_for_crowded_terms(s
     assert final_plan(index).count("Exchange") == 1
     for rows_per_term in (0, 100):
         assert_same_rows(course_search_index(*tables, rows_per_term), index)
+
+
+def test_a_streamed_batch_of_many_terms_is_rebuilt_by_term(spark, odd_dir, tmp_path, monkeypatch):
+    records, texts = (at_many_sites(spark, odd_dir, it) for it in ("enrollment", "course_desc"))
+    job, plans = catalog_stream.catalog_job(records, lambda: texts, str(tmp_path), 1), []
+    monkeypatch.setattr(job.table, "replace", lambda rows, *_: plans.append(final_plan(rows)))
+    job.apply_batch(records, 0)
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [2]
