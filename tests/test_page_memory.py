@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from courseloom.functions.elements import html_elements
 from courseloom.operators import navigation
 from courseloom.session import ARROW_BATCH_BYTES, ARROW_BATCH_SETTING
-from tests.support import table, values_of
+from tests.support import session_settings, table, values_of
 
 
 def test_pages_reach_the_parser_in_small_batches(spark):
@@ -38,3 +38,11 @@ def test_listing_titles_are_parsed_in_bounded_batches(spark, is_bounded):
 def test_the_site_map_is_parsed_in_bounded_batches(spark, is_bounded):
     navigation.map_sites(table(spark, "page_captures", []))
     assert is_bounded()
+
+
+def test_a_batch_size_chosen_for_the_session_comes_before_the_bound(spark, is_bounded):
+    with session_settings(spark, {ARROW_BATCH_SETTING: "1000000"}):
+        navigation.map_sites(table(spark, "page_captures", []))
+        assert spark.conf.get(ARROW_BATCH_SETTING) == "1000000"
+    navigation.map_sites(table(spark, "page_captures", []))
+    assert is_bounded()
