@@ -224,3 +224,13 @@ def test_a_streamed_batch_of_many_terms_is_rebuilt_by_term(spark, odd_dir, tmp_p
     monkeypatch.setattr(job.table, "replace", lambda rows, *_: plans.append(final_plan(rows)))
     job.apply_batch(records, 0)
     assert [plan.count("Exchange hashpartitioning") for plan in plans] == [2]
+
+
+def test_more_records_are_told_apart_by_more_tasks(spark, odd_dir, monkeypatch):
+    enrollment = read_table(spark, odd_dir, "enrollment")
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", enrollment.count() // 12)
+    blocks = catalog_queries.distinct_blocks(spark, odd_dir)
+    assert blocks.rdd.getNumPartitions() >= 12
+    assert "Aggregate" not in final_plan(blocks).partition("Exchange")[2]
+    assert_same_rows(blocks, normalize.distinct_blocks(enrollment))
+    assert_same_rows(blocks, normalize.block_table(enrollment, records_per_crn=3))
