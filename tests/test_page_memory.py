@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from courseloom.functions.elements import html_elements
 from courseloom.operators import navigation
+from courseloom.reports.changes import listing_changes
 from courseloom.session import ARROW_BATCH_BYTES, ARROW_BATCH_SETTING
 from tests.support import session_settings, table, values_of
 
@@ -46,3 +47,8 @@ def test_a_batch_size_chosen_for_the_session_comes_before_the_bound(spark, is_bo
         assert spark.conf.get(ARROW_BATCH_SETTING) == "1000000"
     navigation.map_sites(table(spark, "page_captures", []))
     assert is_bounded()
+
+
+def test_changed_listings_are_parsed_in_bounded_batches(spark, is_bounded):
+    listing_changes(table(spark, "page_captures", []))
+    assert is_bounded()
