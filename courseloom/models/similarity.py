@@ -7,14 +7,16 @@ words bring candidates together. Courses with the same words are searched for on
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courseloom.functions.text import distinct_words
 from courseloom.models.texts import latest_texts
 from courseloom.operators.columns import compute_once
-from courseloom.operators.skew import fan_out_join, lookup_join
-from courseloom.workspace import materialize
+from courseloom.operators.skew import fan_out_join, lookup_join, split_heavy_keys, tasks_for
+from courseloom.workspace import materialize, stage
+
+WORDS_PER_TASK = 1_000_000
 
 _SET = ["site_id", "set_id"]
 
@@ -28,7 +30,7 @@ def similar_courses(course_desc: DataFrame, threshold: float = 0.6) -> DataFrame
     courses = texts.select("site_id", F.struct("subject", "number").alias("course"), words)
     courses = materialize(courses.withColumn("set_id", F.expr("unhex(sha2(string(words), 256))")))
 
-    sets = courses.groupBy(*_SET, "words").count()
+    sets = stage(courses.groupBy(*_SET, "words").count())
     twins = sets.where("count > 1").selectExpr(
         "site_id", "set_id AS set_a", "set_id AS set_b", "1D AS similarity"
     )
@@ -86,12 +88,28 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _ranked_words(sets: DataFrame) -> DataFrame:
-    """Each set's words that other sets have too, with the number ``remaining`` from it on."""
-    tokens = sets.select(*_SET, F.explode("words").alias("word"))
-    spread = tokens.groupBy("site_id", "word").agg(F.count("*").alias("n_sets"))
+    """Each set's words that other sets have too, with the number ``remaining`` from it on.
+
+    A site's sets are shuffled whole. Only a site too large for one task is spread word by word.
+    """
+
+    def tokens(rows: DataFrame) -> DataFrame:
+        return rows.select(*_SET, F.explode("words").alias("word"))
+
+    light, heavy = split_heavy_keys(sets, ["site_id"], WORDS_PER_TASK, F.size("words"))
+    [n_words] = light.agg(F.sum(F.size("words"))).fillna(0).first()
+    dealt = light.repartition(tasks_for(sets.sparkSession, n_words, WORDS_PER_TASK), "site_id")
+    in_site = F.count("*").over(Window.partitionBy("word", "site_id"))
+    ranked = _rank(tokens(dealt).withColumn("n_sets", in_site))
+    if heavy is None:
+        return ranked
+    spread = tokens(heavy).groupBy("site_id", "word").agg(F.count("*").alias("n_sets"))
+    return ranked.unionByName(_rank(lookup_join(tokens(heavy), spread, ["site_id", "word"])))
+
+
+def _rank(counted: DataFrame) -> DataFrame:
     bit = "shiftleft(1L, hash(word) & 63)"
     if_shared = "if(n_sets > 1, struct(n_sets, word), NULL)"
-    counted = lookup_join(tokens, spread, ["site_id", "word"])
     ranked = counted.groupBy(*_SET).agg(
         F.count("*").alias("size"),
         F.expr(f"bit_or(if(hash(word) < 0, {bit}, 0)) AS low_bits"),

@@ -222,3 +222,15 @@ def test_evidence_is_summed_by_text_and_the_same_for_a_model_of_any_size(spark,
     assert not re.search(r"hashpartitioning\([^)]*(word|candidate)#", final_plan(suggested))
     monkeypatch.setattr(subjects, "MAX_BROADCAST_ENTRIES", 20)
     assert_same_rows(subjects.predict_subjects(courses, model), suggested)
+
+
+def test_words_are_ranked_within_a_site_unless_it_is_crowded(spark, monkeypatch):
+    sets = spark.range(300).selectExpr(
+        "least(id % 10, 2) AS site_id",
+        "id AS set_id",
+        "array('the', 'a' || id % 7, 'b' || id % 11, 'own' || id) AS words",
+    )
+    ranked = similarity._ranked_words(sets)
+    assert final_plan(ranked).count("Exchange") == 1
+    monkeypatch.setattr(similarity, "WORDS_PER_TASK", 200)
+    assert_same_rows(similarity._ranked_words(sets), ranked)
