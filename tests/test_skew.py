@@ -1,5 +1,6 @@
 """The ways for hot keys give what the plain ways give, and really spread the work."""
 
+import re
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -18,7 +19,7 @@ from courseloom.operators import (
 )
 from courseloom.queries import catalog as catalog_queries
 from courseloom.reports.search import course_search_index
-from courseloom.schemas import REGISTRATION, ROOM
+from courseloom.schemas import REGISTRATION, ROOM, TERM
 from courseloom.sources.tables import read_table
 from courseloom.streaming import catalog as catalog_stream
 from courseloom.workspace import stage
@@ -234,3 +235,35 @@ def test_more_records_are_told_apart_by_more_tasks(spark, odd_dir, monkeypatch):
     assert "Aggregate" not in final_plan(blocks).partition("Exchange")[2]
     assert_same_rows(blocks, normalize.distinct_blocks(enrollment))
     assert_same_rows(blocks, normalize.block_table(enrollment, records_per_crn=3))
+
+
+@pytest.mark.parametrize(
+    "described", ["true", "site_id = 1", "site_id != 1", "description = 'no such text'"]
+)
+def test_a_crowded_term_leaves_the_others_their_one_shuffle(spark, odd_dir, monkeypatch, described):
+    site = F.expr("CASE WHEN site_id < 4000 THEN 1 WHEN site_id > 6000 THEN site_id END")
+    records, texts = (
+        stage(at_many_sites(spark, odd_dir, name).withColumn("site_id", site))
+        for name in ("enrollment", "course_desc")
+    )
+    texts = texts.where(described)
+    sizes = records.select(*TERM).union(texts.select(*TERM)).groupBy(*TERM).count()
+    [limit] = sizes.where("site_id > 1").agg(F.max("count")).first()
+    courses = documents.gather_courses(records, texts, limit)
+    shuffles = re.sub(r"#\d+L?|, \d+(?=\))", "", final_plan(courses))
+    assert "hashpartitioning(site_id, term_id)" in shuffles
+    assert "hashpartitioning(site_id, term_id, crn, sec)" in shuffles
+    monkeypatch.setattr(documents, "SHARDS_PER_TASK", 10**9)
+    assert_same_rows(courses, documents.gather_courses(records, texts))
+
+
+@pytest.mark.parametrize("max_keys", [0, 1000])
+def test_matching_rows_are_not_shuffled_however_many_keys_are_wanted(spark, monkeypatch, max_keys):
+    monkeypatch.setattr(pruning, "MAX_BROADCAST_KEYS", max_keys)
+    monkeypatch.setattr(pruning, "MAX_BLOOM_WORDS", 8)
+    rows = hot_rows(spark, 900).selectExpr("key", "nullif(value % 7, 0) AS value")
+    wanted = rows.where("value IS DISTINCT FROM 1")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5k"}):
+        found = pruning.matching(rows, wanted, ["key", "value"])
+        assert "hashpartitioning" not in final_plan(found)
+    assert_same_rows(found, rows.where("key IS NOT NULL AND value != 1"))
